@@ -70,7 +70,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(base, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
 class Warehouse:
