@@ -173,7 +173,7 @@ def intraday_period_aggregate(intraday_facts: DataFrame, coin_versions: DataFram
         F.max("last_time").alias("last_time"),
         F.min("_low").alias("_low"),
         F.max("_high").alias("_high"),
-        (F.sum("_sum") / F.sum("_n")).alias("_avg_price"),
+        (F.sum("_sum").cast("double") / F.sum("_n")).alias("_avg_price"),
         F.sum("_n").alias("observation_count"),
     )
 
