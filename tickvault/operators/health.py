@@ -124,6 +124,6 @@ def run_audit(pipeline_runs: DataFrame) -> DataFrame:
     """The current state of each run with its load marker and duration."""
     return pipeline_runs.select(
         "run_id", "pipeline_name", "status", "started_at", "finished_at", "rows_processed", "error_message",
-        "loaded_at", F.col("loaded_at").isNotNull().alias("is_loaded"),
+        F.col("loaded_at").isNotNull().alias("is_loaded"),
         ((F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6).alias("duration_seconds"),
     )

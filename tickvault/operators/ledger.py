@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.metrics import dbl, seq_key, symbol_key, utc_date
+from tickvault.functions.metrics import dbl, symbol_key, utc_date
 from tickvault.operators.fold import KeyFold, ordered_fold
 
 CENT = Decimal("0.01")
@@ -213,8 +213,10 @@ def final_cash(ledger: DataFrame, paper_accounts: DataFrame) -> DataFrame:
     """Cash per account after its last order; the initial cash when it has none."""
     last = ledger.groupBy("account_id").agg(F.max_by("cash_after", "seq").alias("_cash"))
     accounts = paper_accounts.select(F.col("id").alias("account_id"), "initial_cash")
-    return accounts.join(last, "account_id", "left").select(
-        "account_id", "initial_cash", F.coalesce("_cash", "initial_cash").alias("cash"))
+    # Orders of an account missing from the account table were settled from the default cash.
+    initial = F.coalesce("initial_cash", F.lit(DEFAULT_INITIAL_CASH).cast("decimal(20,2)"))
+    return accounts.join(last, "account_id", "full").select(
+        "account_id", initial.alias("initial_cash"), F.coalesce("_cash", initial).alias("cash"))
 
 
 def realized_pnl(ledger: DataFrame) -> DataFrame:
@@ -280,7 +282,8 @@ def account_figures(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFr
     realized = realized_pnl(ledger).select("account_id", dbl("realized_profit").alias("realized_profit"))
     best = _ranked_symbol(valued, "unrealized_percent", True, "best_symbol")
     worst = _ranked_symbol(valued, "unrealized_percent", False, "worst_symbol")
-    cash = final_cash(ledger, paper_accounts)
+    cash = final_cash(ledger, paper_accounts).join(
+        paper_accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
     joined = (
         cash.join(sums, "account_id", "left").join(realized, "account_id", "left")
         .join(best, "account_id", "left").join(worst, "account_id", "left")
@@ -308,8 +311,3 @@ ACCOUNT_SUMMARY_COLUMNS = ["account_id", "cash", "invested", "holdings_value", "
 
 def account_summary(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFrame) -> DataFrame:
     return account_figures(ledger, paper_accounts, prices).select(*ACCOUNT_SUMMARY_COLUMNS)
-
-
-def with_seq_order(df: DataFrame) -> DataFrame:
-    """Order key for rows carrying (placed_at, order_id)."""
-    return df.withColumn("_seq", seq_key("placed_at", "order_id"))

@@ -388,7 +388,8 @@ def intraday_from_staging(staged_quotes: DataFrame, coin_versions: DataFrame, in
         F.lit("snapshot").alias("source"), "run_id",
     )
     existing = intraday_facts.filter(F.col("observation_timestamp") == ts).select("coin_key", "observation_timestamp")
-    return points.join(existing, ["coin_key", "observation_timestamp"], "left_anti")
+    return points.join(existing, ["coin_key", "observation_timestamp"], "left_anti").select(
+        "coin_id", "coin_key", "observation_timestamp", "price_usd", "market_cap_usd", "volume_24h_usd", "source", "run_id")
 
 
 def chart_points(landings: DataFrame) -> DataFrame:

@@ -394,7 +394,7 @@ FROM l, generate_series(l.latest + 1, DATE '2026-04-02', INTERVAL 1 DAY) t(d)
 WHERE l.latest IS NOT NULL"""
 
 RUN_AUDIT = """
-SELECT run_id, pipeline_name, status, started_at, finished_at, rows_processed, error_message, loaded_at,
+SELECT run_id, pipeline_name, status, started_at, finished_at, rows_processed, error_message,
        loaded_at IS NOT NULL AS is_loaded, epoch(finished_at) - epoch(started_at) AS duration_seconds
 FROM pipeline_runs"""
 
