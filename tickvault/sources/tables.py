@@ -74,16 +74,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """Lazy access to the tables under one base folder: ``wh.daily_facts``."""
+    """Lazy access to the tables of a warehouse: ``wh.daily_facts``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``base`` is one folder or a list of folders; a table is read from the first
+    folder that has it, so a job's output folder can be laid over the folder it
+    read without rewriting unchanged tables.
+    """
+
+    def __init__(self, spark: SparkSession, base):
         self.spark = spark
-        self.base = base
+        self.bases = [base] if isinstance(base, str) else list(base)
+        self.base = self.bases[0]
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            for folder in self.bases:
+                if os.path.exists(table_path(folder, name)):
+                    self._cache[name] = read_table(self.spark, folder, name)
+                    break
+            else:
+                self._cache[name] = read_table(self.spark, self.bases[-1], name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
