@@ -41,3 +41,15 @@ def test_seq_key_orders_by_time_then_tiebreak(spark):
 def test_symbol_key_trims_all_white_space(spark):
     df = spark.createDataFrame([(" btc\t",), ("Eth\n",)], "s string")
     assert [r.k for r in df.select(symbol_key("s").alias("k")).collect()] == ["BTC", "ETH"]
+
+
+def test_global_position_matches_a_single_sort(spark):
+    from pyspark.sql import Window
+
+    from tickvault.operators.ordering import global_position
+
+    df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id"))
+    order = [F.col("k").desc(), F.col("id").asc()]
+    got = {r.id: r.position for r in global_position(df, order).collect()}
+    want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
+    assert got == want

@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column following ``order``, which must be a total order."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    """Add a 1-based ``name`` column following ``order``, which must be a total order.
+
+    The range partitioning has an explicit partition count, so adaptive
+    execution never coalesces it and both uses of it see the same partitions.
+    Inside a sorted partition ``monotonically_increasing_id`` counts rows in
+    order (its low 33 bits are the row index), so no second shuffle is needed.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
+    )
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running count before it is that partition's offset.
     offsets = counts.select(
         "_part",
@@ -25,7 +36,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         ).alias("_offset"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        ranged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_part", "_local", "_offset")
     )

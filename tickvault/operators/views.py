@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.metrics import date_from_key, seq_key, symbol_key, text_trim, ts_lit, utc_date
+from tickvault.functions.metrics import date_from_key, symbol_key, ts_lit
 from tickvault.operators.ordering import global_position, top_k
 
 HISTORY_COLUMNS = [
@@ -65,10 +65,13 @@ def daily_observations(daily_facts: DataFrame, coin_versions: DataFrame) -> Data
 
 
 def latest_rows(observations: DataFrame) -> DataFrame:
-    """Each coin's own newest observation (dates may differ between coins)."""
-    key = seq_key("snapshot_date", is_date=True)
-    latest = observations.groupBy("coin_id").agg(F.max_by("fact_key", key).alias("fact_key"))
-    return observations.join(latest, ["coin_id", "fact_key"], "left_semi")
+    """Each coin's own newest observation (dates may differ between coins).
+
+    A row-number-1 filter lets Spark keep only each partition's newest row per
+    coin before the shuffle (a window group limit).
+    """
+    w = Window.partitionBy("coin_id").orderBy(F.col("snapshot_date").desc())
+    return observations.withColumn("_latest", F.row_number().over(w)).filter("_latest = 1").drop("_latest")
 
 
 def latest_snapshot(daily_facts: DataFrame, coin_versions: DataFrame) -> DataFrame:
@@ -253,14 +256,9 @@ def daily_close_history(daily_facts: DataFrame, coin_versions: DataFrame) -> Dat
     )
 
 
-def newest_run_date(staged_quotes: DataFrame) -> DataFrame:
-    """UTC date of the newest staged ingest (one row)."""
-    return staged_quotes.agg(F.max(utc_date("ingested_at")).alias("d"))
-
-
 __all__ = [
     "market_history", "market_intraday", "daily_observations", "latest_rows", "latest_snapshot",
     "market_overview", "top_market_cap", "top_volume", "live_market", "live_overview", "live_top",
     "symbol_prices", "best_per_symbol", "symbol_status", "coin_history", "coin_intraday", "coin_search",
-    "daily_close_history", "text_trim",
+    "daily_close_history",
 ]
