@@ -607,3 +607,26 @@ def refresh_report(landings, staged_quotes, pipeline_runs, coin_versions, daily_
         .crossJoin(r["pruned"])
         .crossJoin(r["actions"].agg(F.count_if(F.col("action").isin("inserted", "updated")).alias("coins_updated")))
     )
+
+
+# ----------------------------------------------------- batch forms of streams
+
+def daily_load_batch(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame,
+                     pipeline_runs: DataFrame) -> DataFrame:
+    """Stage every valid market-list payload and load it, in one batch: what the daily-load stream produces."""
+    ingested = snapshot_ingest(landings)
+    staged = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "staging_id").withColumn(
+        "staging_id", F.col("staging_id").cast("bigint"))
+    rows = staged.join(pipeline_runs.select("run_id", "started_at"), "run_id", "inner").withColumn(
+        "snapshot_date", utc_date("started_at"))
+    versioned, dimension = version_staged_rows(coin_versions, rows)
+    return new_daily_facts(rows, versioned, dimension, daily_facts, coin_versions)
+
+
+def first_seen_points(landings: DataFrame, coin_versions: DataFrame) -> DataFrame:
+    """Chart points of tracked coins, each (coin, timestamp) once from the earliest fetched landing."""
+    current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
+    points = chart_points(landings).join(current, "coin_id", "inner")
+    w = Window.partitionBy("coin_id", "observation_timestamp").orderBy("fetched_at", "landing_id", "position")
+    first = points.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    return first.select("coin_id", "observation_timestamp", "coin_key", *_intraday_values())
