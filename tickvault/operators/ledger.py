@@ -270,9 +270,14 @@ def _ranked_symbol(valued: DataFrame, column: str, highest: bool, name: str) ->
     )
 
 
-def account_figures(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per account: cash, invested cost, holdings value, equity, profits, return and best and worst symbols."""
-    valued = value_positions(ledger, paper_accounts, prices)
+def account_figures(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFrame,
+                    valued: DataFrame | None = None) -> DataFrame:
+    """Per account: cash, invested cost, holdings value, equity, profits, return and best and worst symbols.
+
+    ``valued`` (the output of ``value_positions``) can be passed in when it is already computed.
+    """
+    if valued is None:
+        valued = value_positions(ledger, paper_accounts, prices)
     sums = valued.groupBy("account_id").agg(
         F.sum("cost").alias("invested"),
         F.sum("current_value").alias("holdings_value"),

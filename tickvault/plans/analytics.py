@@ -19,7 +19,7 @@ from tickvault.operators import risk as R
 from tickvault.operators import screener as S
 from tickvault.operators import signals as M
 from tickvault.operators import views as V
-from tickvault.session import ensure_checkpoint_dir, ship_package
+from tickvault.session import materialize, ship_package
 from tickvault.sources.tables import Warehouse
 
 # Default request parameters.
@@ -366,12 +366,14 @@ def trade_history(spark, base) -> DataFrame:
 
 
 def _valued(wh: Warehouse):
-    # The settled ledger feeds several aggregates of one plan; checkpointing it
-    # to the shared checkpoint folder runs the fold once and cuts the lineage.
-    ensure_checkpoint_dir(wh.spark)
-    ledger = _ledger(wh).checkpoint(eager=True)
+    # The settled ledger and the valued positions feed several aggregates of one
+    # plan; writing them once to the shared checkpoint folder runs the fold once
+    # and cuts the lineage.
+    ledger = materialize(_ledger(wh), "ledger")
     prices = _prices(wh)
-    return ledger, L.value_positions(ledger, wh.paper_accounts, prices), L.account_figures(ledger, wh.paper_accounts, prices)
+    valued = materialize(L.value_positions(ledger, wh.paper_accounts, prices), "valued-positions")
+    figures = materialize(L.account_figures(ledger, wh.paper_accounts, prices, valued), "account-figures")
+    return ledger, valued, figures
 
 
 def value_positions(spark, base) -> DataFrame:
@@ -468,4 +470,4 @@ def run_audit(spark, base) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "ensure_checkpoint_dir", "ship_package", "H", "L", "P", "PF", "R", "S", "M", "V", "Warehouse"}]
+    "annotations", "DataFrame", "SparkSession", "F", "materialize", "ship_package", "H", "L", "P", "PF", "R", "S", "M", "V", "Warehouse"}]

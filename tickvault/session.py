@@ -83,3 +83,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable checkpoint of an unpersisted plan runs it twice), and the
+    table survives the loss of any executor. Each call writes a new folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
