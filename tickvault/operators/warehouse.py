@@ -417,13 +417,21 @@ def intraday_ingest(landings: DataFrame, coin_versions: DataFrame, intraday_fact
     highest landing_id, then the last-listed pair). A point is new when no
     version of the coin already has that timestamp.
     """
-    points = chart_points(landings)
+    from tickvault.session import materialize
+
+    points = materialize(chart_points(landings), "chart-points")
     current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
     tracked = points.join(current, "coin_id", "inner")
     w = Window.partitionBy("coin_id", "observation_timestamp").orderBy(
         F.col("fetched_at").desc(), F.col("landing_id").desc(), F.col("position").desc())
     latest = tracked.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    stored = intraday_facts.select("coin_key", "observation_timestamp").join(
+    # Only stored points inside the landed charts' time range can collide. The two bounds are
+    # scalars, so the range reaches the intraday scan as pushed filters instead of a full read.
+    lo, hi = points.agg(F.min("observation_timestamp"), F.max("observation_timestamp")).first()
+    stored_rows = intraday_facts
+    if lo is not None:
+        stored_rows = intraday_facts.filter(F.col("observation_timestamp").between(F.lit(lo), F.lit(hi)))
+    stored = stored_rows.select("coin_key", "observation_timestamp").join(
         coin_versions.select("coin_key", "coin_id"), "coin_key").select("coin_id", "observation_timestamp").distinct()
     new = latest.join(stored, ["coin_id", "observation_timestamp"], "left_anti").select(
         "coin_id", "observation_timestamp", "coin_key", *_intraday_values(), "landing_id", "run_id")
