@@ -23,7 +23,7 @@ from tickvault.functions.metrics import (
     as_date, as_datetime, chg, date_key_of, date_lit, dbl, midnight_utc, seq_key, ts_lit,
 )
 from tickvault.operators.ordering import top_k
-from tickvault.operators.views import daily_observations, latest_rows, market_history
+from tickvault.operators.views import daily_observations, latest_rows
 
 
 # ---------------------------------------------------------------- daily periods
@@ -343,5 +343,5 @@ def intraday_count_today(intraday_facts: DataFrame, as_of) -> DataFrame:
 __all__ = [
     "period_stats", "history_summary", "daily_movers", "intraday_summary", "intraday_movers", "leaderboard",
     "leader_highlights", "leaders_summary", "leaders_coverage", "history_coverage", "intraday_count_today",
-    "daily_period_aggregate", "intraday_period_aggregate", "observations_between", "market_history",
+    "daily_period_aggregate", "intraday_period_aggregate", "observations_between",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import ts_lit, as_datetime
-from tickvault.operators.ledger import account_figures, trades, value_positions
+from tickvault.operators.ledger import trades
 
 # Health levels from best to worst.
 HEALTH_LEVELS = ["excellent", "good", "balanced", "concentrated", "high_risk", "very_high_risk"]
@@ -175,5 +175,5 @@ def account_review(valued: DataFrame, figures: DataFrame, paper_accounts: DataFr
 
 __all__ = [
     "diversification", "risk_level", "allocation", "position_extremes", "health_score", "account_milestones",
-    "account_review", "account_figures", "value_positions",
+    "account_review",
 ]

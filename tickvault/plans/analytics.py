@@ -9,7 +9,6 @@ thresholds, limits and the ``as_of`` instant). Every function takes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickvault.operators import health as H
 from tickvault.operators import ledger as L
@@ -470,4 +469,4 @@ def run_audit(spark, base) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "materialize", "ship_package", "H", "L", "P", "PF", "R", "S", "M", "V", "Warehouse"}]
+    "annotations", "DataFrame", "SparkSession", "materialize", "ship_package", "H", "L", "P", "PF", "R", "S", "M", "V", "Warehouse"}]

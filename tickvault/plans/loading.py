@@ -8,7 +8,6 @@ runs the same transforms and writes the results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickvault.operators import health as H
 from tickvault.operators import warehouse as W
@@ -117,5 +116,5 @@ def run_audit(spark, base) -> DataFrame:
     return H.run_audit(_wh(spark, base).pipeline_runs)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in {"DataFrame", "F"}
+__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in {"DataFrame"}
            and globals()[n].__module__ == __name__]
