@@ -109,6 +109,21 @@ def screen_filters(
     return stats.filter(cond)
 
 
+def analysis_matches(stats: DataFrame, metric: str, condition: str, threshold: float | None = None,
+                     top_n: int = 25) -> tuple[DataFrame, list[Column]]:
+    """The rows one analysis keeps, unnumbered, with the analysis order (field direction, then coin_id).
+
+    Top-N analyses keep at most N rows (a distributed top-k).
+    """
+    analysis = resolve_analysis(metric, condition, threshold)
+    field = F.col(analysis.field)
+    order = [field.asc() if analysis.ascending else field.desc(), F.col("coin_id").asc()]
+    matches = stats.filter(analysis.predicate(threshold))
+    if analysis.comparison is None:
+        matches = matches.orderBy(*order).limit(top_n)
+    return matches, order
+
+
 def run_analysis(stats: DataFrame, metric: str, condition: str, threshold: float | None = None,
                  top_n: int = 25) -> DataFrame:
     """Apply one analysis. Thresholded analyses return all matches; top-N lists return at most N rows.
@@ -116,19 +131,18 @@ def run_analysis(stats: DataFrame, metric: str, condition: str, threshold: float
     Matches are numbered by the analysis field in its direction, ties by coin_id.
     """
     analysis = resolve_analysis(metric, condition, threshold)
-    field = F.col(analysis.field)
-    order = [field.asc() if analysis.ascending else field.desc(), F.col("coin_id").asc()]
-    matches = stats.filter(analysis.predicate(threshold))
+    matches, order = analysis_matches(stats, metric, condition, threshold, top_n)
     if analysis.comparison is None:
-        return top_k(matches, order, top_n)
+        return matches.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return global_position(matches, order)
 
 
 def screen_page(matches: DataFrame, sort_by: str | None = None, sort_order: str = "desc",
-                limit: int = 25, offset: int = 0) -> DataFrame:
+                limit: int = 25, offset: int = 0, analysis_order: list[Column] | None = None) -> DataFrame:
     """One page of matches, re-sorted by ``sort_by`` (NULLs last either way, ties by coin_id).
 
-    Without ``sort_by`` the analysis order (``position``) is kept and ``sort_order`` is ignored.
+    Without ``sort_by`` the analysis order is kept (``analysis_order``, or the
+    ``position`` column of numbered matches) and ``sort_order`` is ignored.
     """
     if not 1 <= limit <= 200:
         raise ValueError("limit must be between 1 and 200")
@@ -142,7 +156,7 @@ def screen_page(matches: DataFrame, sort_by: str | None = None, sort_order: str
         c = F.col(SORT_FIELDS[sort_by])
         order = [c.asc_nulls_last() if sort_order == "asc" else c.desc_nulls_last(), F.col("coin_id").asc()]
     else:
-        order = [F.col("position").asc()]
+        order = analysis_order or [F.col("position").asc()]
     page = matches.orderBy(*order).offset(offset).limit(limit)
     return page.withColumn("page_position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -173,9 +187,9 @@ def screener_query(stats: DataFrame, metric: str, condition: str, threshold: flo
                    limit: int = 25, offset: int = 0) -> DataFrame:
     """A full request: bounds, one analysis, re-sort, page, and the match count before paging."""
     analysis_input = screen_filters(stats, **(filters or {}))
-    matches = run_analysis(analysis_input, metric, condition, threshold, top_n=limit)
+    matches, order = analysis_matches(analysis_input, metric, condition, threshold, top_n=limit)
     count = matches.agg(F.count(F.lit(1)).alias("match_count"))
-    page = screen_page(matches, sort_by, sort_order, limit, offset)
+    page = screen_page(matches, sort_by, sort_order, limit, offset, analysis_order=order)
     return page.crossJoin(count).select(
         F.col("page_position").alias("position"), "coin_id", "symbol", "percent_change", "avg_volume",
         "market_cap_usd", "end_rank", "match_count",

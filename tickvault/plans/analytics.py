@@ -239,13 +239,13 @@ def screen_least_volatile(spark, base) -> DataFrame:
 
 
 def screen_page(spark, base) -> DataFrame:
-    matches = S.run_analysis(_stats(_wh(spark, base)), "price", "increased_by_percent", PERCENT_THRESHOLD)
-    return S.screen_page(matches, "avg_volume", "asc", 25, 0).select(
+    matches, order = S.analysis_matches(_stats(_wh(spark, base)), "price", "increased_by_percent", PERCENT_THRESHOLD)
+    return S.screen_page(matches, "avg_volume", "asc", 25, 0, analysis_order=order).select(
         "page_position", "coin_id", "avg_volume", "percent_change")
 
 
 def screen_summary(spark, base) -> DataFrame:
-    matches = S.run_analysis(_stats(_wh(spark, base)), "price", "increased_by_percent", PERCENT_THRESHOLD)
+    matches, _ = S.analysis_matches(_stats(_wh(spark, base)), "price", "increased_by_percent", PERCENT_THRESHOLD)
     return S.screen_summary(matches)
 
 
