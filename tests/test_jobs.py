@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickvault.operators import warehouse as W
 from tickvault.plans import jobs
-from tickvault.sources.tables import Warehouse, table_path
+from tickvault.sources.tables import Warehouse, appended_path, table_path
 
 
 def _rows(spark, path):
@@ -20,8 +20,9 @@ def test_warehouse_load_is_repeatable_and_complete(spark, data_dir, tmp_path):
     first, second = str(tmp_path / "a"), str(tmp_path / "b")
     counts = jobs.warehouse_load_job(spark, base, first, "2026-03-31T18:00:00Z")
     jobs.warehouse_load_job(spark, base, second, "2026-03-31T18:00:00Z")
-    for table in ("daily_facts", "coin_versions", "pipeline_runs"):
+    for table in ("coin_versions", "pipeline_runs"):
         assert _rows(spark, table_path(first, table)) == _rows(spark, table_path(second, table))
+    assert _rows(spark, appended_path(first, "daily_facts")) == _rows(spark, appended_path(second, "daily_facts"))
     after = Warehouse(spark, [first, base])
     assert W.pending_runs(after.pipeline_runs).count() == 0
     assert after.daily_facts.count() == Warehouse(spark, base).daily_facts.count() + counts["facts_inserted"]
@@ -64,3 +65,19 @@ def test_history_backfill_rerun_loads_nothing(spark, data_dir, tmp_path):
     rerun = W.history_backfill(after.payload_landings, after.coin_versions, after.daily_facts, "2026-01-01", "2026-03-30")
     assert rerun.filter("outcome = 'loaded'").count() == 0
     assert summary["status"] in ("succeeded", "failed")
+
+
+def test_appended_rows_are_read_with_the_table(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "i")
+    counts = jobs.intraday_ingest_job(spark, base, out, "2026-03-31T00:00:00Z")
+    loaded = sum(r.loaded for r in counts.collect())
+    after = Warehouse(spark, [out, base])
+    assert after.intraday_facts.count() == Warehouse(spark, base).intraday_facts.count() + loaded
+    again = W.intraday_ingest(after.payload_landings, after.coin_versions, after.intraday_facts)["points"]
+    assert again.count() == 0
+    staged_out = str(tmp_path / "s")
+    jobs.snapshot_ingest_job(spark, base, staged_out)
+    rerun = Warehouse(spark, [staged_out, base])
+    new = W.snapshot_ingest(rerun.payload_landings).join(rerun.staged_quotes.select("run_id").distinct(), "run_id", "left_anti")
+    assert new.count() == 0

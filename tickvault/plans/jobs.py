@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.functions.metrics import ts_lit
+from tickvault.functions.metrics import ts_lit, utc_date
 from tickvault.operators import ledger as L
 from tickvault.operators import portfolio as PF
 from tickvault.operators import screener as S
@@ -25,7 +25,7 @@ from tickvault.operators.ordering import global_position
 from tickvault.plans.analytics import _prices
 from tickvault.session import ship_package
 from tickvault.sources import payloads as PL
-from tickvault.sources.tables import SCHEMAS, Warehouse, table_path
+from tickvault.sources.tables import SCHEMAS, Warehouse, appended_path, has_rows, table_path
 
 
 def _write(df: DataFrame, out: str, name: str, partition_by: str | None = None) -> None:
@@ -35,6 +35,11 @@ def _write(df: DataFrame, out: str, name: str, partition_by: str | None = None)
     writer.parquet(table_path(out, name))
 
 
+def _append(df: DataFrame, out: str, name: str, partition_by: str) -> None:
+    """Write only the new rows of an append-only table, partitioned for pruning."""
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(appended_path(out, name))
+
+
 def _typed(df: DataFrame, name: str) -> DataFrame:
     """Columns of a stored table in its declared order and types."""
     cols = [f.strip().split(" ", 1) for f in _split_ddl(SCHEMAS[name])]
@@ -73,10 +78,11 @@ def snapshot_ingest_job(spark: SparkSession, base, out: str) -> dict[str, int]:
     counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     runs = W.runs_with_new_staging(wh.pipeline_runs, staged).join(counts, "run_id", "left").withColumn(
         "rows_processed", F.coalesce(F.col("_rows").cast("int"), F.col("rows_processed"))).drop("_rows")
-    _write(_typed(wh.staged_quotes.unionByName(staged), "staged_quotes"), out, "staged_quotes")
+    _append(_typed(staged, "staged_quotes"), out, "staged_quotes", "run_id")
     _write(quarantine, out, "payload_quarantine")
     _write(_typed(runs, "pipeline_runs"), out, "pipeline_runs")
-    return {"rows_staged": spark.read.parquet(table_path(out, "staged_quotes")).count() - wh.staged_quotes.count()}
+    written = appended_path(out, "staged_quotes")
+    return {"rows_staged": spark.read.parquet(written).count() if has_rows(written) else 0}
 
 
 # ----------------------------------------------------------- warehouse load
@@ -91,7 +97,6 @@ def warehouse_load_job(spark: SparkSession, base, out: str, as_of) -> dict[str,
         (F.col("_top") + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
         "market_cap_usd", "volume_24h_usd", "circulating_supply", "market_cap_rank",
         ts_lit(as_of).alias("dw_loaded_at"))
-    facts = wh.daily_facts.unionByName(new_facts)
     dimension = load["dimension"].select(*[c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS["coin_versions"])])
     loaded = W.pending_runs(wh.pipeline_runs).select("run_id", F.lit(True).alias("_loaded"))
     actions = load["actions"].agg(
@@ -105,7 +110,7 @@ def warehouse_load_job(spark: SparkSession, base, out: str, as_of) -> dict[str,
     # The dimension and the facts go first; marking runs loaded comes last, so a crash in between
     # leaves the runs pending and a rerun recomputes the same tables.
     _write(_typed(dimension, "coin_versions"), out, "coin_versions")
-    _write(_typed(facts, "daily_facts"), out, "daily_facts")
+    _append(_typed(new_facts, "daily_facts"), out, "daily_facts", "date_key")
     _write(load["dates"], out, "dim_date")
     _write(_typed(runs.unionByName(audit), "pipeline_runs"), out, "pipeline_runs")
     row = counts.first()
@@ -138,7 +143,7 @@ def history_backfill_job(spark: SparkSession, base, out: str, start_date, end_da
     _write(W.stage_history(PL.parse_history(wh.payload_landings)), out, "staged_history")
     _write(_typed(dimension.select(*[c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS["coin_versions"])]), "coin_versions"),
            out, "coin_versions")
-    _write(_typed(wh.daily_facts.unionByName(new_facts), "daily_facts"), out, "daily_facts")
+    _append(_typed(new_facts, "daily_facts"), out, "daily_facts", "date_key")
     _write(_typed(wh.pipeline_runs.unionByName(audit), "pipeline_runs"), out, "pipeline_runs")
     return summary.first().asDict()
 
@@ -168,7 +173,8 @@ def intraday_ingest_job(spark: SparkSession, base, out: str, as_of) -> DataFrame
         (F.col("_top") + F.col("_n")).cast("bigint").alias("intraday_key"), "coin_key", "observation_timestamp",
         "price_usd", "market_cap_usd", "volume_24h_usd", F.lit("market_chart").alias("source"),
         ts_lit(as_of).alias("loaded_at"), "run_id")
-    _write(_typed(wh.intraday_facts.unionByName(points), "intraday_facts"), out, "intraday_facts")
+    _append(_typed(points, "intraday_facts").withColumn("observation_date", utc_date("observation_timestamp")),
+            out, "intraday_facts", "observation_date")
     return result["counts"]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -73,12 +74,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def appended_path(base: str, name: str) -> str:
+    """Rows a job added to an append-only table, kept beside the table in the job's output folder."""
+    return os.path.join(base, f"{name}.appended.parquet")
+
+
+def has_rows(path: str) -> bool:
+    """A written folder holds data files (a job that added nothing leaves only its success marker)."""
+    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
+
+
 class Warehouse:
     """Lazy access to the tables of a warehouse: ``wh.daily_facts``.
 
-    ``base`` is one folder or a list of folders; a table is read from the first
-    folder that has it, so a job's output folder can be laid over the folder it
-    read without rewriting unchanged tables.
+    ``base`` is one folder or a list of folders, newest first. A table is the
+    newest folder's full copy (``<table>.parquet``) plus every newer folder's
+    appended rows (``<table>.appended.parquet``). Jobs therefore write only
+    what they change: a replaced dimension-sized table, or the new rows of an
+    append-only fact or staging table, never a rewrite of the whole history.
     """
 
     def __init__(self, spark: SparkSession, base):
@@ -89,12 +102,20 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
+            appended: list[DataFrame] = []
+            full = None
             for folder in self.bases:
+                if has_rows(appended_path(folder, name)):
+                    rows = self.spark.read.parquet(appended_path(folder, name))
+                    appended.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields]))
                 if os.path.exists(table_path(folder, name)):
-                    self._cache[name] = read_table(self.spark, folder, name)
+                    full = read_table(self.spark, folder, name)
                     break
-            else:
-                self._cache[name] = read_table(self.spark, self.bases[-1], name)
+            if full is None:
+                full = read_table(self.spark, self.bases[-1], name)
+            for extra in appended:
+                full = full.unionByName(extra)
+            self._cache[name] = full
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
