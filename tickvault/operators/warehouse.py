@@ -467,7 +467,7 @@ def pruned_count(intraday_facts: DataFrame, as_of, retention_days: int | None =
 def date_range_plan(coins: DataFrame, start_date, end_date) -> DataFrame:
     """Every coin with every date of an inclusive range (none when the range is inverted)."""
     if as_date(start_date) > as_date(end_date):
-        return coins.select("coin_id", F.lit(None).cast("date").alias("snapshot_date")).limit(0)
+        return coins.select("coin_id", F.lit(None).cast("date").alias("snapshot_date")).filter(F.lit(False))
     return coins.select("coin_id", F.explode(F.sequence(date_lit(start_date), date_lit(end_date))).alias("snapshot_date"))
 
 
@@ -585,18 +585,20 @@ def refresh_cycle(landings: DataFrame, staged_quotes: DataFrame, pipeline_runs:
     A payload whose run already has staged rows is not staged again, so a rerun
     stages nothing new; a same-day rerun adds intraday points but no daily facts.
     """
+    from tickvault.session import materialize
+
     ingested = snapshot_ingest(landings)
     new_rows = ingested.join(staged_quotes.select("run_id").distinct(), "run_id", "left_anti")
-    new_staged = as_staged_rows(new_rows, staged_quotes)
+    # The new staging rows feed the run audit, the load and the intraday points; write them once.
+    new_staged = materialize(as_staged_rows(new_rows, staged_quotes), "refresh-staged")
     staging = staged_quotes.unionByName(new_staged)
     runs = runs_with_new_staging(pipeline_runs, new_staged)
     load = warehouse_load(coin_versions, staging, runs, daily_facts)
     dimension = load["dimension"].select(
         "coin_key", "coin_id", "symbol", "name", "valid_from", "valid_to", "is_current", "image_url")
-    if insert_intraday:
-        points = intraday_from_staging(staging, dimension, intraday_facts, as_of)
-    else:
-        points = intraday_from_staging(staging, dimension, intraday_facts, as_of).limit(0)
+    points = intraday_from_staging(staging, dimension, intraday_facts, as_of)
+    if not insert_intraday:
+        points = points.filter(F.lit(False))
     after = intraday_facts.select("observation_timestamp").unionByName(points.select("observation_timestamp"))
     return {"staged": new_staged, "runs": runs, "facts": load["facts"], "dimension": dimension,
             "actions": load["actions"], "dates": load["dates"], "intraday": points,
