@@ -6,6 +6,7 @@ LANDINGS = ("landing_id bigint, run_id bigint, fetched_at timestamp, endpoint st
 
 
 def landings(spark, rows):
+    # The payload bodies in these tests are made up for the test, shaped like vendor responses.
     import datetime as dt
     full = [(i + 1, 1, dt.datetime(2026, 1, 1, 0, i), ep, "usd", coin, None, None, body, None)
             for i, (ep, coin, body) in enumerate(rows)]
