@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import text_trim
+from tickvault.functions.scalars import with_scalars
 from tickvault.sources.payloads import json_kind
 
 # Required sections of each response kind, in order.
@@ -54,7 +55,7 @@ def market_prompts(breadth: DataFrame, movers: DataFrame, active: DataFrame) ->
     gainers = listed(movers.filter(F.col("side") == "gainers"), "_gainers")
     losers = listed(movers.filter(F.col("side") == "losers"), "_losers")
     most = listed(active, "_active")
-    j = breadth.crossJoin(gainers).crossJoin(losers).crossJoin(most)
+    j = with_scalars(breadth, gainers, losers, most)
     payload = F.struct(
         "coin_count", "gainers", "losers", "unchanged", "mean_change", "total_market_cap", "total_volume", "direction",
         F.transform("_gainers", lambda x: x["e"]).alias("top_gainers"),
@@ -160,8 +161,7 @@ def market_fallback(breadth: DataFrame, movers: DataFrame, active: DataFrame) ->
     gain = top.filter(F.col("side") == "gainers").select(F.upper("symbol").alias("_g"), F.col("price_change_percentage_24h").alias("_gc"))
     lose = top.filter(F.col("side") == "losers").select(F.upper("symbol").alias("_l"), F.col("price_change_percentage_24h").alias("_lc"))
     act = active.filter(F.col("position") == 1).select(F.upper("symbol").alias("_a"), F.col("volume_share_percent").alias("_as"))
-    slot = breadth.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    j = breadth.crossJoin(slot.join(gain, F.lit(True), "left").join(lose, F.lit(True), "left").join(act, F.lit(True), "left"))
+    j = with_scalars(breadth, gain, lose, act)
     sections = F.create_map(
         F.lit("market_overview"), _bullets(
             F.format_string("%d coins rose, %d fell and %d were unchanged over 24 hours.",

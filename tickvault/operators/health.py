@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import as_date, as_datetime, date_from_key, date_lit, ts_lit
+from tickvault.functions.scalars import with_scalars
 
 STALE_AFTER_DAYS = 3
 RECENT_FAILURE_DAYS = 7
@@ -23,7 +24,7 @@ def warehouse_counts(daily_facts: DataFrame, intraday_facts: DataFrame, coin_ver
                                   F.max("observation_timestamp").alias("latest_intraday_at"))
     versions = coin_versions.agg(F.count_if(F.col("is_current")).alias("current_versions"),
                                  F.count_if(~F.col("is_current")).alias("historical_versions"))
-    return daily.crossJoin(intraday).crossJoin(versions).select(
+    return with_scalars(daily, intraday, versions).select(
         "daily_rows", "intraday_rows", "current_versions", "historical_versions", "latest_daily_date",
         "latest_intraday_at")
 
@@ -62,15 +63,15 @@ def duplicate_keys(daily_facts: DataFrame, intraday_facts: DataFrame) -> DataFra
 def stale_coins(daily_facts: DataFrame, coin_versions: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
     """Current coins with no fact under any version, or whose newest fact lags the warehouse's newest date."""
     facts = daily_facts.select("coin_key", date_from_key("date_key").alias("d"))
-    newest = facts.agg(F.max("d").alias("_w"))
+    newest = facts.agg(F.max("d").alias("_w")).scalar()
     per_key = facts.groupBy("coin_key").agg(F.max("d").alias("_last"))
     per_coin = per_key.join(coin_versions.select("coin_key", "coin_id"), "coin_key").groupBy("coin_id").agg(
         F.max("_last").alias("last_date"))
     current = coin_versions.filter(F.col("is_current")).select("coin_id", "symbol")
-    joined = current.join(per_coin, "coin_id", "left").crossJoin(F.broadcast(newest))
-    behind = F.datediff(F.col("_w"), F.col("last_date"))
+    joined = current.join(per_coin, "coin_id", "left")
+    behind = F.datediff(newest, F.col("last_date"))
     return joined.filter(
-        F.col("_w").isNotNull() & (F.col("last_date").isNull() | (behind > stale_after))
+        newest.isNotNull() & (F.col("last_date").isNull() | (behind > stale_after))
     ).select("coin_id", "symbol", "last_date", behind.cast("int").alias("days_behind"))
 
 
@@ -97,7 +98,7 @@ def health_report(
     gaps = missing_dates(daily_facts, today).agg(F.count(F.lit(1)).alias("_n"))
 
     def check(name, count_df, presence_df, bad_status, label):
-        j = count_df.crossJoin(presence_df)
+        j = with_scalars(count_df, presence_df)
         status = (F.when(F.col("_rows") == 0, "unknown")
                   .when(F.col("_n") > 0, bad_status).otherwise("healthy"))
         message = (F.when(F.col("_rows") == 0, F.lit(f"no data to check for {label}"))
@@ -105,7 +106,7 @@ def health_report(
                    .otherwise(F.lit(f"no {label}")))
         return j.select(F.lit(name).alias("check"), status.alias("status"), message.alias("message"))
 
-    both_facts = facts_present.crossJoin(intraday_present.withColumnRenamed("_rows", "_r2")).select(
+    both_facts = with_scalars(facts_present, intraday_present.withColumnRenamed("_rows", "_r2")).select(
         (F.col("_rows") + F.col("_r2")).alias("_rows"))
     checks = (
         check("recent_failures", failures, runs_present, "warning", "failed runs in the last 7 days")

@@ -80,14 +80,14 @@ def price_orders(trade_orders: DataFrame, staged_quotes: DataFrame, pipeline_run
     then the lowest coin_id.
     """
     runs = staged_runs(staged_quotes, pipeline_runs)
-    last_order_day = trade_orders.agg(F.max(utc_date("placed_at")).alias("_last_day"))
+    last_order_day = trade_orders.agg(F.max(utc_date("placed_at")).alias("_last_day")).scalar()
     # Each run interval [started_at, next_started_at) is listed once per UTC day it touches.
-    by_day = runs.crossJoin(F.broadcast(last_order_day)).select(
+    by_day = runs.select(
         "run_id", "started_at", "next_started_at",
         F.explode(F.sequence(
             utc_date("started_at"),
             F.greatest(utc_date("started_at"),
-                       F.coalesce(utc_date("next_started_at"), F.col("_last_day"))),
+                       F.coalesce(utc_date("next_started_at"), last_order_day)),
         )).alias("_day"),
     )
     orders = trade_orders.select(

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Add a 1-based ``name`` column following ``order``, which must be a total order.
 
+    ``dtype`` is the type of the position: ``int`` for page and report
+    positions, ``bigint`` where positions number stored keys.
+
     The range partitioning has an explicit partition count, so adaptive
     execution never coalesces it and both uses of it see the same partitions.
     Inside a sorted partition ``monotonically_increasing_id`` counts rows in
@@ -37,7 +40,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     )
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype))
         .drop("_part", "_local", "_offset")
     )
 
@@ -46,3 +49,17 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     """The first ``k`` rows in ``order``, numbered 1..k. A distributed top-k; only k rows meet."""
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def pick_first(value: Column, keys: list[Column], where: Column | None = None) -> Column:
+    """Aggregate: ``value`` of the row with the smallest ``keys``, compared left to right.
+
+    For a descending key pass its negation. Rows where ``where`` is not true are
+    skipped; with no rows left the result is NULL. This is one hash aggregate
+    with map-side partial results, so a large group is reduced before any
+    shuffle and no sort is needed.
+    """
+    key = F.struct(*keys)
+    if where is not None:
+        key = F.when(where, key)
+    return F.min_by(value, key)

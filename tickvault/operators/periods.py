@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import (
     as_date, as_datetime, chg, date_key_of, date_lit, dbl, midnight_utc, seq_key, ts_lit,
 )
-from tickvault.operators.ordering import top_k
+from tickvault.functions.scalars import with_scalars
+from tickvault.operators.ordering import pick_first, top_k
 from tickvault.operators.views import daily_observations, latest_rows
 
 
@@ -235,14 +236,17 @@ def leaderboard(movers: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
+def _picked(value_col: str, highest: bool) -> Column:
+    """The (coin_id, symbol, value) of the row with the highest (or lowest) non-NULL value, ties by coin_id."""
+    value = F.col(value_col)
+    return pick_first(F.struct("coin_id", "symbol", dbl(value_col).alias("value")),
+                      [-value if highest else value, F.col("coin_id")], value.isNotNull())
+
+
 def _pick(df: DataFrame, label: str, value_col: str, highest: bool) -> DataFrame:
     """One row naming the row with the highest (or lowest) non-NULL value, ties by coin_id; NULLs when none."""
-    spark = df.sparkSession
-    candidates = df.filter(F.col(value_col).isNotNull())
-    order = [F.col(value_col).desc() if highest else F.col(value_col).asc(), F.col("coin_id").asc()]
-    best = top_k(candidates, order, 1).select("coin_id", "symbol", dbl(value_col).alias("value"))
-    slot = spark.range(1).select(F.lit(label).alias("highlight"))
-    return slot.join(best, F.lit(True), "left").select("highlight", "coin_id", "symbol", "value")
+    return df.agg(_picked(value_col, highest).alias("_p")).select(
+        F.lit(label).alias("highlight"), "_p.coin_id", "_p.symbol", "_p.value")
 
 
 def leader_highlights(movers: DataFrame) -> DataFrame:
@@ -266,13 +270,13 @@ def leaders_summary(
     ).agg(F.max("finished_at").alias("latest_update_at"))
     movers = intraday_movers(intraday_facts, coin_versions, daily_facts, window_start, window_end)
     moved = movers.filter(F.col("percent_change").isNotNull())
-    best = _pick(moved, "best", "percent_change", True).select(
-        F.col("coin_id").alias("best_coin_id"), F.col("value").alias("best_change"))
-    worst = _pick(moved, "worst", "percent_change", False).select(
-        F.col("coin_id").alias("worst_coin_id"), F.col("value").alias("worst_change"))
-    mean = moved.agg(F.avg("percent_change").alias("mean_change"))
+    # Best, worst and mean change in one pass over the movers.
+    changes = moved.agg(_picked("percent_change", True).alias("_best"), _picked("percent_change", False).alias("_worst"),
+                        F.avg("percent_change").alias("mean_change")).select(
+        F.col("_best.coin_id").alias("best_coin_id"), F.col("_best.value").alias("best_change"),
+        F.col("_worst.coin_id").alias("worst_coin_id"), F.col("_worst.value").alias("worst_change"), "mean_change")
     return (
-        coin_count.crossJoin(last_load).crossJoin(best).crossJoin(worst).crossJoin(mean)
+        with_scalars(coin_count, last_load, changes)
         .select("coin_count", "latest_update_at", "best_coin_id", "best_change", "worst_coin_id",
                 "worst_change", "mean_change")
     )

@@ -257,13 +257,12 @@ def resulting_holdings(
         portfolio_edits.select("edit_id", "changed_at"), "edit_id").groupBy(
         "portfolio_id", F.col("coin_symbol").alias("symbol")).agg(F.max("changed_at").alias("_changed_at"))
     untouched = base.join(last, ["portfolio_id", "symbol"], "left_anti").drop("symbol")
-    max_id = portfolio_holdings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
+    max_id = portfolio_holdings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).scalar()
     edited = (
         last.filter(F.col("_exists")).join(base, ["portfolio_id", "symbol"], "left")
         .join(firsts, ["portfolio_id", "symbol"], "left").join(times, ["portfolio_id", "symbol"], "left")
-        .crossJoin(F.broadcast(max_id))
         .select(
-            F.coalesce(F.col("id"), F.col("_max_id") + F.col("_insert_edit")).alias("id"), "portfolio_id",
+            F.coalesce(F.col("id"), max_id + F.col("_insert_edit")).alias("id"), "portfolio_id",
             F.col("symbol").alias("coin_symbol"), F.col("_quantity").alias("quantity"),
             F.col("_price").alias("average_buy_price"),
             F.coalesce("created_at", "_changed_at").alias("created_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import ts_lit, as_datetime
 from tickvault.operators.ledger import trades
+from tickvault.operators.ordering import pick_first
 
 # Health levels from best to worst.
 HEALTH_LEVELS = ["excellent", "good", "balanced", "concentrated", "high_risk", "very_high_risk"]
@@ -78,28 +79,27 @@ def allocation(valued: DataFrame, figures: DataFrame) -> DataFrame:
     return ranked.withColumn("is_top", F.col("position") <= 5).unionByName(cash.withColumn("is_top", F.lit(False)))
 
 
-def _pick_symbol(valued: DataFrame, column: str, highest: bool, name: str) -> DataFrame:
+def _pick_symbol(column: str, highest: bool, name: str):
+    """Aggregate: the symbol with the highest (or lowest) non-NULL ``column``, ties by symbol."""
     c = F.col(column)
-    w = Window.partitionBy("account_id").orderBy(c.desc() if highest else c.asc(), F.col("symbol").asc())
-    return (valued.filter(c.isNotNull()).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("account_id", F.col("symbol").alias(name)))
+    return pick_first(F.col("symbol"), [-c if highest else c, F.col("symbol")], c.isNotNull()).alias(name)
 
 
 def position_extremes(valued: DataFrame, figures: DataFrame) -> DataFrame:
     """Position count (unpriced included), cash share, largest and smallest allocation, top winner and loser."""
-    picks = [
-        _pick_symbol(valued, "allocation_percent", True, "largest_symbol"),
-        _pick_symbol(valued, "allocation_percent", False, "smallest_symbol"),
-        _pick_symbol(valued, "unrealized_percent", True, "top_winner"),
-        _pick_symbol(valued, "unrealized_percent", False, "top_loser"),
-    ]
+    # All four picks in one aggregate per account.
+    picks = valued.groupBy("account_id").agg(
+        _pick_symbol("allocation_percent", True, "largest_symbol"),
+        _pick_symbol("allocation_percent", False, "smallest_symbol"),
+        _pick_symbol("unrealized_percent", True, "top_winner"),
+        _pick_symbol("unrealized_percent", False, "top_loser"),
+    )
     out = figures.select(
         "account_id", "position_count",
         F.when(F.col("equity") <= 0, F.lit(None).cast("double"))
         .otherwise(F.col("cash") / F.col("equity") * 100.0).alias("cash_percent"),
     )
-    for p in picks:
-        out = out.join(p, "account_id", "left")
+    out = out.join(picks, "account_id", "left")
     return out.select("account_id", "position_count", "cash_percent", "largest_symbol", "smallest_symbol",
                       "top_winner", "top_loser")
 

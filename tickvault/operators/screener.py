@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.operators.ordering import global_position, top_k
+from tickvault.operators.ordering import global_position, pick_first, top_k
 
 SCREEN_COLUMNS = [
     "coin_id", "symbol", "start_price", "end_price", "dollar_change", "percent_change", "avg_volume",
@@ -163,20 +163,19 @@ def screen_page(matches: DataFrame, sort_by: str | None = None, sort_order: str
 
 def screen_summary(matches: DataFrame) -> DataFrame:
     """One row over all matches before paging: count, mean change, extremes with symbols, mean volume."""
+    change = F.col("percent_change")
+    picked = F.struct(change.alias("change"), F.col("symbol").alias("symbol"))
     stats = matches.agg(
         F.count(F.lit(1)).alias("match_count"),
         F.avg("percent_change").alias("mean_percent_change"),
         F.avg("avg_volume").alias("mean_avg_volume"),
+        pick_first(picked, [-change, F.col("coin_id")], change.isNotNull()).alias("_largest"),
+        pick_first(picked, [change, F.col("coin_id")], change.isNotNull()).alias("_smallest"),
     )
-    changed = matches.filter(F.col("percent_change").isNotNull())
-    spark = matches.sparkSession
-    slot = spark.range(1).select(F.lit(1).alias("_one"))
-    largest = top_k(changed, [F.col("percent_change").desc(), F.col("coin_id").asc()], 1).select(
-        F.col("percent_change").alias("largest_change"), F.col("symbol").alias("largest_symbol"))
-    smallest = top_k(changed, [F.col("percent_change").asc(), F.col("coin_id").asc()], 1).select(
-        F.col("percent_change").alias("smallest_change"), F.col("symbol").alias("smallest_symbol"))
     return (
-        stats.crossJoin(slot.join(largest, F.lit(True), "left").join(smallest, F.lit(True), "left"))
+        stats.select("*", F.col("_largest.change").alias("largest_change"), F.col("_largest.symbol").alias("largest_symbol"),
+                     F.col("_smallest.change").alias("smallest_change"),
+                     F.col("_smallest.symbol").alias("smallest_symbol"))
         .select("match_count", "mean_percent_change", "largest_change", "largest_symbol", "smallest_change",
                 "smallest_symbol", "mean_avg_volume")
     )
@@ -188,11 +187,11 @@ def screener_query(stats: DataFrame, metric: str, condition: str, threshold: flo
     """A full request: bounds, one analysis, re-sort, page, and the match count before paging."""
     analysis_input = screen_filters(stats, **(filters or {}))
     matches, order = analysis_matches(analysis_input, metric, condition, threshold, top_n=limit)
-    count = matches.agg(F.count(F.lit(1)).alias("match_count"))
+    count = matches.agg(F.count(F.lit(1)).alias("match_count")).scalar()
     page = screen_page(matches, sort_by, sort_order, limit, offset, analysis_order=order)
-    return page.crossJoin(count).select(
+    return page.select(
         F.col("page_position").alias("position"), "coin_id", "symbol", "percent_change", "avg_volume",
-        "market_cap_usd", "end_rank", "match_count",
+        "market_cap_usd", "end_rank", count.alias("match_count"),
     )
 
 

@@ -27,9 +27,8 @@ def live_signals_input(live: DataFrame) -> DataFrame:
         dbl("volume_24h_usd").alias("volume_24h_usd"),
         dbl("market_cap_usd").alias("market_cap_usd"),
     )
-    total = live.agg(F.sum(dbl("volume_24h_usd")).alias("_total_volume"))
-    return typed.crossJoin(F.broadcast(total)).withColumn(
-        "volume_share_percent", pct("volume_24h_usd", "_total_volume"))
+    total = live.agg(F.sum(dbl("volume_24h_usd")).alias("_total_volume")).scalar()
+    return typed.withColumn("volume_share_percent", pct("volume_24h_usd", total))
 
 
 def _tie_order(primary):
@@ -89,11 +88,9 @@ def exact_median(values: DataFrame, column: str, tie: str) -> DataFrame:
     the one or two middle rows are kept.
     """
     present = values.filter(F.col(column).isNotNull())
-    n = present.agg(F.count(F.lit(1)).alias("_n"))
-    numbered = global_position(present, [F.col(column).asc(), F.col(tie).asc()], "_pos").crossJoin(F.broadcast(n))
-    middle = numbered.filter(
-        (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor((F.col("_n") + 2) / 2))
-    )
+    n = present.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    numbered = global_position(present, [F.col(column).asc(), F.col(tie).asc()], "_pos", "bigint")
+    middle = numbered.filter((F.col("_pos") == F.floor((n + 1) / 2)) | (F.col("_pos") == F.floor((n + 2) / 2)))
     return middle.agg(F.avg(column).alias("median"))
 
 
@@ -102,7 +99,7 @@ def positive_momentum(live: DataFrame, limit: int = 3) -> DataFrame:
     rows = live_signals_input(live)
     median = exact_median(rows, "volume_24h_usd", "staging_id")
     change = F.col("price_change_percentage_24h")
-    candidates = rows.crossJoin(F.broadcast(median)).filter((change > 0) & (F.col("volume_24h_usd") >= F.col("median")))
+    candidates = rows.filter((change > 0) & (F.col("volume_24h_usd") >= median.scalar()))
     return top_k(candidates, _tie_order(change.desc()), limit).select(*SIGNAL_COLUMNS, "position")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.metrics import (
     as_date, as_datetime, date_from_key, date_key_of, date_lit, ts_lit, utc_date,
 )
+from tickvault.functions.scalars import scalar_columns, with_scalars
 from tickvault.operators.ordering import global_position
 from tickvault.sources import payloads as PL
 
@@ -145,10 +146,9 @@ SNAPSHOT_INGEST_COLUMNS = [
 
 def as_staged_rows(ingested: DataFrame, staged_quotes: DataFrame) -> DataFrame:
     """Number newly ingested rows after the highest staging_id already stored, in (landing, position) order."""
-    top = staged_quotes.agg(F.coalesce(F.max("staging_id"), F.lit(0)).alias("_top"))
-    numbered = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "_n")
-    return numbered.crossJoin(F.broadcast(top)).withColumn(
-        "staging_id", (F.col("_top") + F.col("_n")).cast("bigint")).select(*STAGED_COLUMNS)
+    top = staged_quotes.agg(F.coalesce(F.max("staging_id"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "_n", "bigint")
+    return numbered.withColumn("staging_id", (top + F.col("_n")).cast("bigint")).select(*STAGED_COLUMNS)
 
 
 def stage_history(parsed_history: DataFrame) -> DataFrame:
@@ -528,7 +528,7 @@ def backfill_run_summary(outcomes: DataFrame, max_listed: int = 20) -> DataFrame
         F.count_if(F.col("outcome") == "loaded").alias("loaded"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
         F.count_if(F.col("outcome") == "failed").alias("failed"))
-    return counts.crossJoin(listed).select(
+    return with_scalars(counts, listed).select(
         "loaded", "skipped", "failed",
         F.when((F.col("loaded") == 0) & (F.col("failed") > 0), "failed").otherwise("succeeded").alias("status"),
         F.when(F.col("failed") > 0, F.concat(F.lit("failed pairs: "), F.array_join("_listed", ", "))).alias("error_message"))
@@ -542,8 +542,8 @@ def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: Dat
         F.min("missing_date").alias("_first"), F.max("missing_date").alias("_last"))
     coins = coin_versions.filter(F.col("is_current")).select("coin_id").distinct()
     # One bounds row (NULLs when nothing is missing) expands to each coin's dates.
-    plan = coins.crossJoin(F.broadcast(bounds)).filter(F.col("_first").isNotNull()).select(
-        "coin_id", F.explode(F.sequence("_first", "_last")).alias("snapshot_date"))
+    first, last = scalar_columns(bounds)
+    plan = coins.filter(first.isNotNull()).select("coin_id", F.explode(F.sequence(first, last)).alias("snapshot_date"))
     outcomes = history_outcomes(plan, landings, daily_facts, coin_versions)
     per_date = outcomes.groupBy("snapshot_date").agg(
         F.count_if(F.col("outcome") == "loaded").alias("loaded"),
@@ -551,7 +551,7 @@ def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: Dat
         F.count_if(F.col("outcome") == "failed").alias("failed"),
     ).withColumn("complete", (F.col("loaded") > 0) | (F.col("failed") == 0))
     overall = per_date.agg(F.bool_and("complete").alias("_all"))
-    return per_date.crossJoin(overall).select(
+    return with_scalars(per_date, overall).select(
         "snapshot_date", "loaded", "skipped", "failed", "complete",
         F.when(F.col("_all"), "completed").otherwise("partial_failure").alias("status"))
 
@@ -610,12 +610,12 @@ def refresh_report(landings, staged_quotes, pipeline_runs, coin_versions, daily_
     """One row of refresh counts: rows staged, daily and intraday rows inserted, rows pruned, coins updated."""
     r = refresh_cycle(landings, staged_quotes, pipeline_runs, coin_versions, daily_facts, intraday_facts, as_of,
                       retention_days, insert_intraday)
-    return (
-        r["staged"].agg(F.count(F.lit(1)).alias("rows_staged"))
-        .crossJoin(r["facts"].agg(F.count(F.lit(1)).alias("daily_rows_inserted")))
-        .crossJoin(r["intraday"].agg(F.count(F.lit(1)).alias("intraday_rows_inserted")))
-        .crossJoin(r["pruned"])
-        .crossJoin(r["actions"].agg(F.count_if(F.col("action").isin("inserted", "updated")).alias("coins_updated")))
+    return with_scalars(
+        r["staged"].agg(F.count(F.lit(1)).alias("rows_staged")),
+        r["facts"].agg(F.count(F.lit(1)).alias("daily_rows_inserted")),
+        r["intraday"].agg(F.count(F.lit(1)).alias("intraday_rows_inserted")),
+        r["pruned"],
+        r["actions"].agg(F.count_if(F.col("action").isin("inserted", "updated")).alias("coins_updated")),
     )
 
 
@@ -625,8 +625,7 @@ def daily_load_batch(landings: DataFrame, coin_versions: DataFrame, daily_facts:
                      pipeline_runs: DataFrame) -> DataFrame:
     """Stage every valid market-list payload and load it, in one batch: what the daily-load stream produces."""
     ingested = snapshot_ingest(landings)
-    staged = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "staging_id").withColumn(
-        "staging_id", F.col("staging_id").cast("bigint"))
+    staged = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "staging_id", "bigint")
     rows = staged.join(pipeline_runs.select("run_id", "started_at"), "run_id", "inner").withColumn(
         "snapshot_date", utc_date("started_at"))
     versioned, dimension = version_staged_rows(coin_versions, rows)

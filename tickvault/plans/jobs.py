@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import ts_lit, utc_date
+from tickvault.functions.scalars import with_scalars
 from tickvault.operators import ledger as L
 from tickvault.operators import portfolio as PF
 from tickvault.operators import screener as S
@@ -56,7 +57,7 @@ def _audit_row(spark: SparkSession, runs: DataFrame, pipeline: str, as_of, statu
                rows: DataFrame) -> DataFrame:
     """One audit row for a job run: the next run_id, started and finished at ``as_of``."""
     next_id = runs.agg((F.coalesce(F.max("run_id"), F.lit(0)) + 1).alias("run_id"))
-    return next_id.crossJoin(status).crossJoin(rows).select(
+    return with_scalars(next_id, status, rows).select(
         "run_id", F.lit(pipeline).alias("pipeline_name"), ts_lit(as_of).alias("started_at"),
         ts_lit(as_of).alias("finished_at"), "status", F.col("rows_processed").cast("int"), "error_message",
         F.lit(None).cast("timestamp").alias("loaded_at"))
@@ -91,10 +92,10 @@ def warehouse_load_job(spark: SparkSession, base, out: str, as_of) -> dict[str,
     """Load all pending runs: new dimension, appended facts, new calendar dates, runs marked loaded, audit row."""
     wh = Warehouse(spark, base)
     load = W.warehouse_load(wh.coin_versions, wh.staged_quotes, wh.pipeline_runs, wh.daily_facts)
-    top_fact = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top"))
-    numbered = global_position(load["facts"], [F.col("run_id").asc(), F.col("staging_id").asc()], "_n")
-    new_facts = numbered.crossJoin(F.broadcast(top_fact)).select(
-        (F.col("_top") + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
+    top_fact = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(load["facts"], [F.col("run_id").asc(), F.col("staging_id").asc()], "_n", "bigint")
+    new_facts = numbered.select(
+        (top_fact + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
         "market_cap_usd", "volume_24h_usd", "circulating_supply", "market_cap_rank",
         ts_lit(as_of).alias("dw_loaded_at"))
     dimension = load["dimension"].select(*[c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS["coin_versions"])])
@@ -102,7 +103,7 @@ def warehouse_load_job(spark: SparkSession, base, out: str, as_of) -> dict[str,
     actions = load["actions"].agg(
         F.count_if(F.col("action") == "inserted").alias("coins_inserted"),
         F.count_if(F.col("action") == "updated").alias("coins_updated"))
-    counts = new_facts.agg(F.count(F.lit(1)).alias("rows_processed")).crossJoin(actions)
+    counts = with_scalars(new_facts.agg(F.count(F.lit(1)).alias("rows_processed")), actions)
     status = counts.select(F.lit("succeeded").alias("status"), F.lit(None).cast("string").alias("error_message"))
     runs = wh.pipeline_runs.join(loaded, "run_id", "left").withColumn(
         "loaded_at", F.when(F.col("_loaded"), ts_lit(as_of)).otherwise(F.col("loaded_at"))).drop("_loaded")
@@ -132,10 +133,10 @@ def history_backfill_job(spark: SparkSession, base, out: str, start_date, end_da
         "market_cap_rank", "snapshot_date")
     versioned, dimension = W.version_staged_rows(wh.coin_versions, rows)
     facts = W.new_daily_facts(rows, versioned, dimension, wh.daily_facts, wh.coin_versions)
-    top = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top"))
-    numbered = global_position(facts, [F.col("coin_id").asc(), F.col("date_key").asc()], "_n").crossJoin(F.broadcast(top))
+    top = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(facts, [F.col("coin_id").asc(), F.col("date_key").asc()], "_n", "bigint")
     new_facts = numbered.select(
-        (F.col("_top") + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
+        (top + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
         "market_cap_usd", "volume_24h_usd", "circulating_supply", "market_cap_rank", ts_lit(as_of).alias("dw_loaded_at"))
     summary = W.backfill_run_summary(outcomes)
     audit = _audit_row(spark, wh.pipeline_runs, "history_backfill", as_of,
@@ -167,10 +168,11 @@ def intraday_ingest_job(spark: SparkSession, base, out: str, as_of) -> DataFrame
     """Append new chart points to intraday facts; return the per-coin loaded, skipped and status counts."""
     wh = Warehouse(spark, base)
     result = W.intraday_ingest(wh.payload_landings, wh.coin_versions, wh.intraday_facts)
-    top = wh.intraday_facts.agg(F.coalesce(F.max("intraday_key"), F.lit(0)).alias("_top"))
-    numbered = global_position(result["points"], [F.col("coin_id").asc(), F.col("observation_timestamp").asc()], "_n")
-    points = numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("_n")).cast("bigint").alias("intraday_key"), "coin_key", "observation_timestamp",
+    top = wh.intraday_facts.agg(F.coalesce(F.max("intraday_key"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(result["points"], [F.col("coin_id").asc(), F.col("observation_timestamp").asc()], "_n",
+                               "bigint")
+    points = numbered.select(
+        (top + F.col("_n")).cast("bigint").alias("intraday_key"), "coin_key", "observation_timestamp",
         "price_usd", "market_cap_usd", "volume_24h_usd", F.lit("market_chart").alias("source"),
         ts_lit(as_of).alias("loaded_at"), "run_id")
     _append(_typed(points, "intraday_facts").withColumn("observation_date", utc_date("observation_timestamp")),
