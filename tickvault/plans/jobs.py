@@ -26,7 +26,8 @@ from tickvault.operators.ordering import global_position
 from tickvault.plans.analytics import _prices
 from tickvault.session import ship_package
 from tickvault.sources import payloads as PL
-from tickvault.sources.tables import SCHEMAS, Warehouse, appended_path, has_rows, table_path
+from tickvault.sources.storage import has_rows
+from tickvault.sources.tables import SCHEMAS, Warehouse, appended_path, table_path
 
 
 def _write(df: DataFrame, out: str, name: str, partition_by: str | None = None) -> None:
@@ -83,7 +84,7 @@ def snapshot_ingest_job(spark: SparkSession, base, out: str) -> dict[str, int]:
     _write(quarantine, out, "payload_quarantine")
     _write(_typed(runs, "pipeline_runs"), out, "pipeline_runs")
     written = appended_path(out, "staged_quotes")
-    return {"rows_staged": spark.read.parquet(written).count() if has_rows(written) else 0}
+    return {"rows_staged": spark.read.parquet(written).count() if has_rows(spark, written) else 0}
 
 
 # ----------------------------------------------------------- warehouse load

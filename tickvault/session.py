@@ -39,14 +39,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there. Only when the setting is absent (a
-    local run or a test) does this create a private scratch folder for it.
+    A cluster names a shared folder there (or sets one on the SparkContext).
+    Only a local session without the setting (a laptop run or a test) gets a
+    private scratch folder; a cluster session without it is an error, because
+    a folder on one machine does not survive the loss of that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tickvault-ckpt-")
+        configured = sc.getCheckpointDir()
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+            configured = tempfile.mkdtemp(prefix="tickvault-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured
 
 

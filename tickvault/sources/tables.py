@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickvault.sources import storage
+
 SCHEMAS: dict[str, str] = {
     "payload_landings": (
         "landing_id bigint, run_id bigint, fetched_at timestamp, endpoint string, vs_currency string, "
@@ -79,11 +81,6 @@ def appended_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.appended.parquet")
 
 
-def has_rows(path: str) -> bool:
-    """A written folder holds data files (a job that added nothing leaves only its success marker)."""
-    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
-
-
 class Warehouse:
     """Lazy access to the tables of a warehouse: ``wh.daily_facts``.
 
@@ -105,10 +102,10 @@ class Warehouse:
             appended: list[DataFrame] = []
             full = None
             for folder in self.bases:
-                if has_rows(appended_path(folder, name)):
+                if storage.has_rows(self.spark, appended_path(folder, name)):
                     rows = self.spark.read.parquet(appended_path(folder, name))
                     appended.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields]))
-                if os.path.exists(table_path(folder, name)):
+                if storage.exists(self.spark, table_path(folder, name)):
                     full = read_table(self.spark, folder, name)
                     break
             if full is None:
