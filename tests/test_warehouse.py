@@ -96,3 +96,25 @@ def test_stale_boundary(spark):
     facts = spark.createDataFrame([(20260110, 1), (20260107, 2), (20260106, 3)], "date_key int, coin_key bigint")
     got = {r.coin_id: r.days_behind for r in H.stale_coins(facts, versions).collect()}
     assert got == {"c": 4, "d": None}
+
+
+OUTCOMES = "coin_id string, snapshot_date date, outcome string"
+
+
+def test_backfill_run_record_lists_first_twenty_failures(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(25)]
+    failed = [("c", d, "failed") for d in days]
+    record = W.backfill_run_summary(spark.createDataFrame(failed + [("a", days[0], "skipped")], OUTCOMES)).collect()
+    assert len(record) == 1
+    r = record[0]
+    assert (r.loaded, r.skipped, r.failed, r.status) == (0, 1, 25, "failed")
+    listed = r.error_message.removeprefix("failed pairs: ").split(", ")
+    assert listed == [f"c@{d.isoformat()}" for d in days[:20]]
+
+
+def test_backfill_run_record_succeeds_when_anything_loaded(spark):
+    rows = [("a", dt.date(2026, 1, 1), "loaded"), ("b", dt.date(2026, 1, 1), "failed")]
+    r = W.backfill_run_summary(spark.createDataFrame(rows, OUTCOMES)).collect()[0]
+    assert (r.loaded, r.failed, r.status, r.error_message) == (1, 1, "succeeded", "failed pairs: b@2026-01-01")
+    empty = W.backfill_run_summary(spark.createDataFrame([], OUTCOMES)).collect()[0]
+    assert (empty.loaded, empty.skipped, empty.failed, empty.status, empty.error_message) == (0, 0, 0, "succeeded", None)

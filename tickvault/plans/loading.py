@@ -94,6 +94,13 @@ def history_backfill(spark, base) -> DataFrame:
                               BACKFILL_END).select(*W.HISTORY_BACKFILL_COLUMNS)
 
 
+def backfill_run_record(spark, base) -> DataFrame:
+    """The run record of the history backfill: loaded, skipped and failed counts, status and the first failed pairs."""
+    wh = _wh(spark, base)
+    outcomes = W.history_backfill(wh.payload_landings, wh.coin_versions, wh.daily_facts, BACKFILL_START, BACKFILL_END)
+    return W.backfill_run_summary(outcomes)
+
+
 def gap_recovery(spark, base) -> DataFrame:
     wh = _wh(spark, base)
     return W.gap_recovery(wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
