@@ -31,3 +31,43 @@ def test_health_score_all_cash(spark):
     figures = spark.createDataFrame([(1, 1000.0, 1000.0, 0)], FIGURES)
     row = R.health_score(valued, figures).first()
     assert (row.f_count, row.f_concentration, row.f_cash, row.f_profit, row.f_breadth, row.score) == (0.0, 25.0, 0.0, 0.0, 0.0, 25)
+
+
+def test_position_extremes_ties_nulls_and_negatives(spark):
+    rows = [
+        (1, "BBB", 1.0, 50.0, 40.0, 10.0, 25.0, 50.0),
+        (1, "AAA", 1.0, 50.0, 60.0, -10.0, -16.0, 50.0),    # same allocation as BBB: AAA wins the tie
+        (1, "CCC", None, None, 5.0, None, None, None),      # unpriced: never picked
+        (2, "ZZZ", 1.0, 10.0, 20.0, -10.0, -50.0, 100.0),
+    ]
+    valued = spark.createDataFrame(rows, VALUED)
+    figures = spark.createDataFrame([(1, 0.0, 100.0, 3), (2, 0.0, 10.0, 1), (3, 10.0, 10.0, 0)], FIGURES)
+    got = {r.account_id: (r.largest_symbol, r.smallest_symbol, r.top_winner, r.top_loser)
+           for r in R.position_extremes(valued, figures).collect()}
+    assert got == {1: ("AAA", "AAA", "BBB", "AAA"), 2: ("ZZZ", "ZZZ", "ZZZ", "ZZZ"), 3: (None, None, None, None)}
+
+
+def test_best_and_worst_symbols_match_brute_force(spark, data_dir):
+    import os
+
+    from tickvault.plans import analytics
+
+    base = os.path.join(data_dir, "sf0.01")
+    wh = analytics._wh(spark, base)
+    _, valued, figures = analytics._valued(wh)
+    expected = {}
+    for r in valued.collect():
+        if r.unrealized_percent is None:
+            continue
+        best, worst = expected.get(r.account_id, (None, None))
+        key = (r.unrealized_percent, r.symbol)
+        if best is None or (-key[0], key[1]) < (-best[0], best[1]):
+            best = key
+        if worst is None or key < worst:
+            worst = key
+        expected[r.account_id] = (best, worst)
+    got = {r.account_id: (r.best_symbol, r.worst_symbol) for r in figures.collect()}
+    for account, (best_symbol, worst_symbol) in got.items():
+        best, worst = expected.get(account, (None, None))
+        assert best_symbol == (best[1] if best else None)
+        assert worst_symbol == (worst[1] if worst else None)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import dbl, symbol_key, utc_date
 from tickvault.operators.fold import KeyFold, ordered_fold
+from tickvault.operators.ordering import pick_first
 
 CENT = Decimal("0.01")
 DEFAULT_INITIAL_CASH = Decimal("100000.00")
@@ -261,13 +262,10 @@ def value_positions(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFr
     return out
 
 
-def _ranked_symbol(valued: DataFrame, column: str, highest: bool, name: str) -> DataFrame:
+def _ranked_symbol(column: str, highest: bool, name: str):
+    """Aggregate: the symbol with the highest (or lowest) non-NULL ``column``, ties by symbol."""
     c = F.col(column)
-    w = Window.partitionBy("account_id").orderBy(c.desc() if highest else c.asc(), F.col("symbol").asc())
-    return (
-        valued.filter(c.isNotNull()).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-        .select("account_id", F.col("symbol").alias(name))
-    )
+    return pick_first(F.col("symbol"), [-c if highest else c, F.col("symbol")], c.isNotNull()).alias(name)
 
 
 def account_figures(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFrame,
@@ -283,15 +281,14 @@ def account_figures(ledger: DataFrame, paper_accounts: DataFrame, prices: DataFr
         F.sum("current_value").alias("holdings_value"),
         F.sum(F.when(F.col("current_price").isNotNull(), F.col("unrealized_profit"))).alias("unrealized_profit"),
         F.count(F.lit(1)).alias("position_count"),
+        _ranked_symbol("unrealized_percent", True, "best_symbol"),
+        _ranked_symbol("unrealized_percent", False, "worst_symbol"),
     )
     realized = realized_pnl(ledger).select("account_id", dbl("realized_profit").alias("realized_profit"))
-    best = _ranked_symbol(valued, "unrealized_percent", True, "best_symbol")
-    worst = _ranked_symbol(valued, "unrealized_percent", False, "worst_symbol")
     cash = final_cash(ledger, paper_accounts).join(
         paper_accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
     joined = (
         cash.join(sums, "account_id", "left").join(realized, "account_id", "left")
-        .join(best, "account_id", "left").join(worst, "account_id", "left")
     )
     holdings = F.coalesce("holdings_value", F.lit(0.0))
     equity = dbl("cash") + holdings
