@@ -8,7 +8,7 @@ and splits skewed partitions when it cannot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import date_from_key, symbol_key, ts_lit
@@ -227,6 +227,19 @@ def coin_intraday(intraday_facts: DataFrame, coin_versions: DataFrame, since, sy
     )
 
 
+def _search_order() -> list[Column]:
+    """Ranked coins by rank, then unranked coins by name; ties by coin_id and staging_id."""
+    return [
+        F.col("market_cap_rank").isNull().asc(), F.col("market_cap_rank").asc(),
+        F.when(F.col("market_cap_rank").isNull(), F.col("name")).asc_nulls_first(),
+        F.col("coin_id").asc(), F.col("staging_id").asc(),
+    ]
+
+
+def _matches(needle: Column) -> Column:
+    return F.lower("name").contains(needle) | F.lower("symbol").contains(needle)
+
+
 def coin_search(live: DataFrame, term: str = "", symbols: list[str] | None = None) -> DataFrame:
     """Live coins whose name or symbol contains the trimmed term (case ignored); ranked coins first."""
     needle = term.strip().lower()
@@ -234,17 +247,32 @@ def coin_search(live: DataFrame, term: str = "", symbols: list[str] | None = Non
     if symbols:
         rows = rows.filter(symbol_key("symbol").isin([s.strip().upper() for s in symbols]))
     if needle:
-        rows = rows.filter(F.lower("name").contains(needle) | F.lower("symbol").contains(needle))
-    order = [
-        F.col("market_cap_rank").isNull().asc(), F.col("market_cap_rank").asc(),
-        F.when(F.col("market_cap_rank").isNull(), F.col("name")).asc_nulls_first(),
-        F.col("coin_id").asc(), F.col("staging_id").asc(),
-    ]
-    return global_position(rows, order, "position").select(
+        rows = rows.filter(_matches(F.lit(needle)))
+    return global_position(rows, _search_order(), "position").select(
         "position", "staging_id", "coin_id", "symbol", "name", "market_cap_rank"
     )
 
 
+def coin_search_terms(live: DataFrame, terms: list[str]) -> DataFrame:
+    """The search for several terms at once: one row per (term, matching live coin), numbered within each term.
+
+    Each live row is paired with the requested terms (a list of parameters, not
+    data) and kept where it matches. Matches are numbered over all terms in
+    (term, search order) and shifted by each term's first number, so a term that
+    matches most coins is still numbered across many tasks. A blank term
+    matches every coin, as in the single search.
+    """
+    needles = F.array(*[F.lit(t.strip().lower()) for t in terms]) if terms else F.array().cast("array<string>")
+    paired = live.select("*", F.explode(F.array_distinct(needles)).alias("term"))
+    matched = paired.filter((F.col("term") == "") | _matches(F.col("term")))
+    numbered = global_position(matched, [F.col("term").asc(), *_search_order()], "_n", "bigint")
+    # One row per requested term: bounded by the parameter list, never by the data.
+    firsts = numbered.groupBy("term").agg(F.min("_n").alias("_first"))
+    return numbered.join(F.broadcast(firsts), "term").select(
+        "term", (F.col("_n") - F.col("_first") + 1).cast("int").alias("position"),
+        "staging_id", "coin_id", "symbol", "name", "market_cap_rank")
+
+
 def daily_close_history(daily_facts: DataFrame, coin_versions: DataFrame) -> DataFrame:
     """Per coin and date, the kept daily quote labelled with the coin's current symbol and name."""
     obs = daily_observations(daily_facts, coin_versions).select(
@@ -259,6 +287,6 @@ def daily_close_history(daily_facts: DataFrame, coin_versions: DataFrame) -> Dat
 __all__ = [
     "market_history", "market_intraday", "daily_observations", "latest_rows", "latest_snapshot",
     "market_overview", "top_market_cap", "top_volume", "live_market", "live_overview", "live_top",
-    "symbol_prices", "best_per_symbol", "symbol_status", "coin_history", "coin_intraday", "coin_search",
+    "symbol_prices", "best_per_symbol", "symbol_status", "coin_history", "coin_intraday", "coin_search", "coin_search_terms",
     "daily_close_history",
 ]

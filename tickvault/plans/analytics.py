@@ -31,6 +31,8 @@ RANGE_TO = "2026-03-28"
 MOVER_DAYS = 7
 SUMMARY_DAYS = 30
 SEARCH_TERM = " Ka "
+# Several searches answered in one plan: a substring, a symbol fragment, a word and a blank (every coin).
+SEARCH_TERMS = [" Ka ", "sv", "chain", ""]
 PERCENT_THRESHOLD = 5.0
 AMOUNT_THRESHOLD = 1.0
 RANK_THRESHOLD = 3
@@ -115,6 +117,10 @@ def coin_search(spark, base) -> DataFrame:
     return V.coin_search(_live(_wh(spark, base)), SEARCH_TERM)
 
 
+def coin_search_terms(spark, base) -> DataFrame:
+    return V.coin_search_terms(_live(_wh(spark, base)), SEARCH_TERMS)
+
+
 def daily_close_history(spark, base) -> DataFrame:
     wh = _wh(spark, base)
     return V.daily_close_history(wh.daily_facts, wh.coin_versions)

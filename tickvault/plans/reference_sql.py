@@ -130,6 +130,19 @@ SELECT CAST(row_number() OVER (ORDER BY market_cap_rank IS NULL, market_cap_rank
        staging_id, coin_id, symbol, name, market_cap_rank
 FROM live WHERE contains(lower(name), 'ka') OR contains(lower(symbol), 'ka')"""
 
+COIN_SEARCH_TERMS = "WITH " + LIVE_CTE + """,
+terms(term) AS (VALUES ('ka'), ('sv'), ('chain'), ('')),
+m AS (
+  SELECT t.term, l.* FROM live l
+  JOIN terms t ON t.term = '' OR contains(lower(l.name), t.term) OR contains(lower(l.symbol), t.term)
+)
+SELECT term,
+       CAST(row_number() OVER (PARTITION BY term ORDER BY market_cap_rank IS NULL, market_cap_rank,
+                               CASE WHEN market_cap_rank IS NULL THEN name END NULLS FIRST, coin_id, staging_id)
+            AS INTEGER) AS position,
+       staging_id, coin_id, symbol, name, market_cap_rank
+FROM m"""
+
 DAILY_CLOSE_HISTORY = "WITH " + HISTORY_CTE + """
 SELECT o.coin_id, o.snapshot_date, c.symbol, c.name, o.price_usd, o.market_cap_usd, o.volume_24h_usd
 FROM obs o LEFT JOIN (SELECT coin_id, symbol, name FROM coin_versions WHERE is_current) c ON c.coin_id = o.coin_id"""
@@ -464,6 +477,7 @@ ORACLE_SQL = {
     "coin_history": COIN_HISTORY,
     "coin_intraday": COIN_INTRADAY,
     "coin_search": COIN_SEARCH,
+    "coin_search_terms": COIN_SEARCH_TERMS,
     "daily_close_history": DAILY_CLOSE_HISTORY,
     "history_summary": HISTORY_SUMMARY,
     "intraday_summary": INTRADAY_SUMMARY,
