@@ -114,11 +114,12 @@ def top_volume(daily_facts: DataFrame, coin_versions: DataFrame, limit: int = 10
 def live_market(staged_quotes: DataFrame, coin_versions: DataFrame) -> DataFrame:
     """Staged quotes of the highest run_id, loaded or not, with the current version's image.
 
-    The newest run id is a one-row aggregate; filtering by it lets a table
-    partitioned by run_id prune to one partition.
+    The newest run id is a scalar subquery. Spark evaluates it first and pushes
+    ``run_id = <value>`` into the Parquet scan, so row groups and partitions of
+    older runs are skipped instead of read and joined.
     """
-    newest = staged_quotes.agg(F.max("run_id").alias("run_id"))
-    rows = staged_quotes.join(F.broadcast(newest), "run_id", "left_semi")
+    newest = staged_quotes.agg(F.max("run_id")).scalar()
+    rows = staged_quotes.filter(F.col("run_id") == newest)
     current = coin_versions.filter(F.col("is_current")).select("coin_id", F.col("image_url").alias("_dim_image"))
     return rows.join(current, "coin_id", "left").select(
         "staging_id", "run_id", "ingested_at", "coin_id", "symbol", "name",

@@ -371,11 +371,9 @@ def load_daily_facts(coin_versions: DataFrame, staged_quotes: DataFrame, pipelin
 def intraday_from_staging(staged_quotes: DataFrame, coin_versions: DataFrame, intraday_facts: DataFrame,
                           observation_timestamp, run_id: int | None = None) -> DataFrame:
     """One intraday point per coin staged in a run (default: the newest), stamped with one observation time."""
-    if run_id is None:
-        run = staged_quotes.agg(F.max("run_id").alias("run_id"))
-    else:
-        run = staged_quotes.sparkSession.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"))
-    rows = staged_quotes.join(F.broadcast(run), "run_id", "left_semi")
+    # Either way the run is one value, so the filter reaches the Parquet scan.
+    run = staged_quotes.agg(F.max("run_id")).scalar() if run_id is None else F.lit(run_id).cast("bigint")
+    rows = staged_quotes.filter(F.col("run_id") == run)
     w = Window.partitionBy("coin_id").orderBy("staging_id")
     firsts = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
