@@ -371,13 +371,15 @@ def trade_history(spark, base) -> DataFrame:
 
 
 def _valued(wh: Warehouse):
-    # The settled ledger and the valued positions feed several aggregates of one
-    # plan; writing them once to the shared checkpoint folder runs the fold once
-    # and cuts the lineage.
+    # The settled ledger feeds several aggregates of one plan. Its fold runs in
+    # Python above the shuffle, so shuffle reuse would still repeat it; writing
+    # it once to the shared checkpoint folder runs the fold once and cuts the
+    # lineage. The valued positions feed every account figure and are written
+    # once too; the per-account figures are one aggregate over them and stay lazy.
     ledger = materialize(_ledger(wh), "ledger")
     prices = _prices(wh)
     valued = materialize(L.value_positions(ledger, wh.paper_accounts, prices), "valued-positions")
-    figures = materialize(L.account_figures(ledger, wh.paper_accounts, prices, valued), "account-figures")
+    figures = L.account_figures(ledger, wh.paper_accounts, prices, valued)
     return ledger, valued, figures
 
 
