@@ -118,3 +118,38 @@ def test_backfill_run_record_succeeds_when_anything_loaded(spark):
     assert (r.loaded, r.failed, r.status, r.error_message) == (1, 1, "succeeded", "failed pairs: b@2026-01-01")
     empty = W.backfill_run_summary(spark.createDataFrame([], OUTCOMES)).collect()[0]
     assert (empty.loaded, empty.skipped, empty.failed, empty.status, empty.error_message) == (0, 0, 0, "succeeded", None)
+
+
+def test_recovery_status_matches_outcomes(spark, data_dir):
+    import os
+
+    from tickvault.plans import analytics
+    from tickvault.plans.loading import HEALTH_TODAY
+
+    wh = analytics._wh(spark, os.path.join(data_dir, "sf0.01"))
+    args = (wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
+    status = W.recovery_status(*args).collect()
+    assert len(status) == 1
+    s = status[0]
+    missing = sorted(r.missing_date for r in H.missing_dates(wh.daily_facts, HEALTH_TODAY).collect())
+    outcomes = W.gap_outcomes(*args).collect()
+    loaded = {d: sum(1 for o in outcomes if o.snapshot_date == d and o.outcome == "loaded") for d in missing}
+    failed = {d: sorted(o.coin_id for o in outcomes if o.snapshot_date == d and o.outcome == "failed") for d in missing}
+    completed = [d for d in missing if loaded[d] > 0 or not failed[d]]
+    assert s.missing_dates == missing and s.dates_completed == completed
+    assert s.status == ("completed" if completed == missing else "partial_failure")
+    assert s.errors == [f"{d.isoformat()}: {len(failed[d])} coin(s) failed after retries: {', '.join(failed[d][:10])}"
+                        for d in missing if failed[d]]
+    assert s.expected_latest_daily_date == H.as_date(HEALTH_TODAY) - dt.timedelta(days=1)
+
+
+def test_recovery_status_of_an_empty_warehouse(spark):
+    facts = spark.createDataFrame([], "fact_key bigint, date_key int, coin_key bigint, price_usd decimal(20,8), "
+                                      "dw_loaded_at timestamp")
+    versions = spark.createDataFrame([], VERSIONS)
+    landings = spark.createDataFrame([], "landing_id bigint, run_id bigint, fetched_at timestamp, endpoint string, "
+                                         "vs_currency string, coin_id string, request_date date, days int, body string, "
+                                         "fetch_error string")
+    s = W.recovery_status(landings, versions, facts, "2026-03-31").collect()[0]
+    assert (s.status, s.last_daily_snapshot_date, s.expected_latest_daily_date) == ("completed", None, None)
+    assert (s.missing_dates, s.dates_completed, s.errors) == ([], [], [])

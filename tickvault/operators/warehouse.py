@@ -532,8 +532,8 @@ def backfill_run_summary(outcomes: DataFrame, max_listed: int = 20) -> DataFrame
         F.when(F.col("failed") > 0, F.concat(F.lit("failed pairs: "), F.array_join("_listed", ", "))).alias("error_message"))
 
 
-def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
-    """Backfill the trailing missing dates for every current coin and report each date's outcome counts."""
+def gap_outcomes(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
+    """The backfill outcome of every current coin on every trailing missing date."""
     from tickvault.operators.health import missing_dates
 
     bounds = missing_dates(daily_facts, today).agg(
@@ -542,7 +542,56 @@ def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: Dat
     # One bounds row (NULLs when nothing is missing) expands to each coin's dates.
     first, last = scalar_columns(bounds)
     plan = coins.filter(first.isNotNull()).select("coin_id", F.explode(F.sequence(first, last)).alias("snapshot_date"))
-    outcomes = history_outcomes(plan, landings, daily_facts, coin_versions)
+    return history_outcomes(plan, landings, daily_facts, coin_versions)
+
+
+# Failed coins named per date in the recovery status; the count covers all of them.
+RECOVERY_LISTED_COINS = 10
+
+
+def recovery_status(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
+    """One row of the trailing-gap recovery: newest loaded date, expected date, missing and completed dates, errors.
+
+    A missing date is completed when some coin loaded or none failed (a date
+    without coins to backfill counts as completed). The status is
+    ``completed`` when every missing date is, else ``partial_failure``. Each
+    date with failures gives one error naming its first failed coins by id.
+    The arrays grow with the number of missing days, not with the data.
+    """
+    from tickvault.operators.health import missing_dates
+
+    outcomes = gap_outcomes(landings, coin_versions, daily_facts, today)
+    per_date = outcomes.groupBy("snapshot_date").agg(
+        F.count_if(F.col("outcome") == "loaded").alias("_loaded"),
+        F.count_if(F.col("outcome") == "failed").alias("_failed"))
+    dates = missing_dates(daily_facts, today).select(F.col("missing_date").alias("snapshot_date")).join(
+        per_date, "snapshot_date", "left").withColumn(
+        "_complete", (F.coalesce("_loaded", F.lit(0)) > 0) | (F.coalesce("_failed", F.lit(0)) == 0))
+    first_failed = Window.partitionBy("snapshot_date").orderBy("coin_id")
+    listed = (outcomes.filter(F.col("outcome") == "failed").select("snapshot_date", "coin_id")
+              .withColumn("_rn", F.row_number().over(first_failed)).filter(F.col("_rn") <= RECOVERY_LISTED_COINS)
+              .groupBy("snapshot_date").agg(F.array_join(F.sort_array(F.collect_list("coin_id")), ", ").alias("_coins")))
+    errors = dates.filter(F.col("_failed") > 0).join(listed, "snapshot_date", "left").select(
+        "snapshot_date",
+        F.format_string("%s: %d coin(s) failed after retries: %s", F.date_format("snapshot_date", "yyyy-MM-dd"),
+                        F.col("_failed"), F.col("_coins")).alias("_error"))
+    summary = dates.agg(
+        F.sort_array(F.collect_list("snapshot_date")).alias("missing_dates"),
+        F.sort_array(F.collect_list(F.when(F.col("_complete"), F.col("snapshot_date")))).alias("dates_completed"),
+        F.count_if(~F.col("_complete")).alias("_incomplete"))
+    error_list = errors.agg(F.transform(F.sort_array(F.collect_list(F.struct("snapshot_date", "_error"))),
+                                        lambda e: e["_error"]).alias("errors"))
+    newest = daily_facts.agg(F.max(date_from_key("date_key")).alias("last_daily_snapshot_date"))
+    expected = F.when(F.col("last_daily_snapshot_date").isNotNull(), date_lit(as_date(today) - _dt.timedelta(days=1)))
+    return with_scalars(newest, summary, error_list).select(
+        F.when(F.col("_incomplete") == 0, "completed").otherwise("partial_failure").alias("status"),
+        "last_daily_snapshot_date", expected.alias("expected_latest_daily_date"), "missing_dates",
+        "dates_completed", "errors")
+
+
+def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
+    """Backfill the trailing missing dates for every current coin and report each date's outcome counts."""
+    outcomes = gap_outcomes(landings, coin_versions, daily_facts, today)
     per_date = outcomes.groupBy("snapshot_date").agg(
         F.count_if(F.col("outcome") == "loaded").alias("loaded"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),

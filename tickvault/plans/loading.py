@@ -106,6 +106,11 @@ def gap_recovery(spark, base) -> DataFrame:
     return W.gap_recovery(wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
 
 
+def recovery_status(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return W.recovery_status(wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
+
+
 def missing_dates(spark, base) -> DataFrame:
     from tickvault.plans.analytics import GAP_TODAY
 
