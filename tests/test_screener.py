@@ -76,3 +76,19 @@ def test_export_text_is_spreadsheet_safe(spark):
     assert row.dollar_change == "-10" and row.percent_change == "-10"
     assert row.start_price == "0.00000001" and row.end_price == "50000000"
     assert row.avg_price == "" and row.end_rank == "" and row.market_cap_usd == "150000000000"
+
+
+@pytest.mark.parametrize("sort_order", ["asc", "desc"])
+def test_pages_at_any_offset_follow_the_full_sort(spark, sort_order):
+    # 60 matches: volumes with ties and NULLs, so coin_id breaks ties and NULLs go last either way.
+    rows = [(f"c{i:02d}", f"s{i}", f"n{i}", 1.0, 1.0, 0, None if i % 7 == 0 else float(i % 5)) for i in range(60)]
+    matches = stats(spark, rows)
+    present = [r for r in rows if r[6] is not None]
+    present.sort(key=lambda r: r[0])
+    present.sort(key=lambda r: r[6], reverse=sort_order == "desc")
+    expected = [r[0] for r in present] + sorted(r[0] for r in rows if r[6] is None)
+    for offset in (0, 25, 50, 59):
+        page = S.screen_page(matches, "avg_volume", sort_order, 25, offset).collect()
+        got = [r.coin_id for r in sorted(page, key=lambda r: r.page_position)]
+        assert got == expected[offset:offset + 25]
+        assert sorted(r.page_position for r in page) == list(range(1, len(got) + 1))

@@ -157,8 +157,15 @@ def screen_page(matches: DataFrame, sort_by: str | None = None, sort_order: str
         order = [c.asc_nulls_last() if sort_order == "asc" else c.desc_nulls_last(), F.col("coin_id").asc()]
     else:
         order = analysis_order or [F.col("position").asc()]
-    page = matches.orderBy(*order).offset(offset).limit(limit)
-    return page.withColumn("page_position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if offset == 0:
+        # The first page is a top-k of at most 200 rows.
+        page = matches.orderBy(*order).limit(limit)
+        return page.withColumn("page_position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    # A deeper page numbers all matches across partitions and keeps its window, so no task holds
+    # the ``offset`` rows before it.
+    numbered = global_position(matches, order, "_n", "bigint")
+    page = numbered.filter((F.col("_n") > offset) & (F.col("_n") <= offset + limit))
+    return page.withColumn("page_position", (F.col("_n") - offset).cast("int")).drop("_n")
 
 
 def screen_summary(matches: DataFrame) -> DataFrame:
