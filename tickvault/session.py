@@ -70,15 +70,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark application).
 
-    Executors unpickle fold and UDF code by module reference. Deployments that
-    install the package on every node need nothing; otherwise the package is
-    zipped into a fresh scratch folder and added with ``addPyFile``.
+    Executors unpickle fold and UDF code by module reference. On a cluster the
+    package is installed on every node or passed with ``--py-files``, so
+    nothing is done there. A local session zips the package into a fresh
+    scratch folder and adds it with ``addPyFile``, so its Python workers find it
+    wherever the code was started from.
     """
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
