@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import chg, date_from_key, date_key_of, pct, seq_key, symbol_key, ts_lit, utc_date
+from tickvault.operators.ordering import global_position
 
 
 def test_pct_and_chg(spark):
@@ -46,10 +47,16 @@ def test_symbol_key_trims_all_white_space(spark):
 def test_global_position_matches_a_single_sort(spark):
     from pyspark.sql import Window
 
-    from tickvault.operators.ordering import global_position
-
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id"))
     order = [F.col("k").desc(), F.col("id").asc()]
     got = {r.id: r.position for r in global_position(df, order).collect()}
     want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
     assert got == want
+
+
+def test_global_position_of_many_rows_with_further_columns(spark):
+    df = spark.range(400_000, numPartitions=6).select(
+        (F.col("id") * 7919 % 400_009).alias("k"), F.col("id"), F.concat(F.lit("row "), F.col("id")).alias("text"))
+    numbered = global_position(df, [F.col("k").asc()], "n", "bigint")
+    rows = numbered.select("k", "n").toPandas().sort_values("k")
+    assert rows["n"].tolist() == list(range(1, 400_001))

@@ -138,8 +138,9 @@ def test_recovery_status_matches_outcomes(spark, data_dir):
     completed = [d for d in missing if loaded[d] > 0 or not failed[d]]
     assert s.missing_dates == missing and s.dates_completed == completed
     assert s.status == ("completed" if completed == missing else "partial_failure")
-    assert s.errors == [f"{d.isoformat()}: {len(failed[d])} coin(s) failed after retries: {', '.join(failed[d][:10])}"
-                        for d in missing if failed[d]]
+    assert s.failed_pairs == sum(map(len, failed.values()))
+    pairs = sorted((r.snapshot_date, r.coin_id) for r in W.recovery_failures(*args).collect())
+    assert pairs == [(d, c) for d in missing for c in failed[d]]
     assert s.expected_latest_daily_date == H.as_date(HEALTH_TODAY) - dt.timedelta(days=1)
 
 
@@ -152,4 +153,12 @@ def test_recovery_status_of_an_empty_warehouse(spark):
                                          "fetch_error string")
     s = W.recovery_status(landings, versions, facts, "2026-03-31").collect()[0]
     assert (s.status, s.last_daily_snapshot_date, s.expected_latest_daily_date) == ("completed", None, None)
-    assert (s.missing_dates, s.dates_completed, s.errors) == ([], [], [])
+    assert (s.missing_dates, s.dates_completed, s.failed_pairs) == ([], [], 0)
+
+
+def test_another_payload_of_a_staged_run_is_added(spark):
+    early, late = dt.datetime(2026, 1, 1, 10), dt.datetime(2026, 1, 1, 11)
+    ingested = spark.createDataFrame([(1, 7, early, "a"), (2, 7, late, "b")], "landing_id bigint, run_id bigint, ingested_at timestamp, coin_id string")
+    staged = spark.createDataFrame([(7, early, "a")], "run_id bigint, ingested_at timestamp, coin_id string")
+    assert [r.landing_id for r in W.not_staged(ingested, staged).collect()] == [2]
+    assert W.not_staged(ingested, ingested).count() == 0

@@ -156,23 +156,22 @@ def _r(c: Column) -> Column:
 
 
 def market_fallback(breadth: DataFrame, movers: DataFrame, active: DataFrame) -> DataFrame:
-    """Rule-based market bullets: breadth, mean change, top gainer, top loser and most active coin."""
-    top = movers.filter(F.col("position") == 1)
-    gain = top.filter(F.col("side") == "gainers").select(F.upper("symbol").alias("_g"), F.col("price_change_percentage_24h").alias("_gc"))
-    lose = top.filter(F.col("side") == "losers").select(F.upper("symbol").alias("_l"), F.col("price_change_percentage_24h").alias("_lc"))
-    act = active.filter(F.col("position") == 1).select(F.upper("symbol").alias("_a"), F.col("volume_share_percent").alias("_as"))
-    j = with_scalars(breadth, gain, lose, act)
+    """Market bullets from our own figures: share of rising coins, turnover, spread of changes and volume concentration."""
+    edges = movers.agg(
+        F.max_by(F.upper("symbol"), "price_change_percentage_24h").alias("_best"), F.max("price_change_percentage_24h").alias("_high"),
+        F.min_by(F.upper("symbol"), "price_change_percentage_24h").alias("_worst"), F.min("price_change_percentage_24h").alias("_low"))
+    busy = active.agg(F.sum("volume_share_percent").alias("_share"), F.count(F.lit(1)).alias("_busy"))
+    j = with_scalars(breadth, edges, busy)
+    turnover = F.try_divide(F.col("total_volume") * 100.0, F.col("total_market_cap"))
+    rising = F.try_divide(F.col("gainers") * 100.0, F.col("coin_count"))
     sections = F.create_map(
         F.lit("market_overview"), _bullets(
-            F.format_string("%d coins rose, %d fell and %d were unchanged over 24 hours.",
-                            F.col("gainers"), F.col("losers"), F.col("unchanged")),
-            F.when(F.col("mean_change").isNotNull(),
-                   _fmt("The mean 24h change was %.2f%%, so the market looks %s.", _r(F.col("mean_change")), F.col("direction")))),
+            F.when(rising.isNotNull(), _fmt("Advancing coins: %.1f%% of %d quoted.", F.round(rising, 1), F.col("coin_count"))),
+            F.when(turnover.isNotNull(), _fmt("Turnover: %.2f%% of market value changed hands in a day.", _r(turnover)))),
         F.lit("what_stands_out"), _bullets(
-            F.when(F.col("_g").isNotNull(), _fmt("%s led the gainers at %+.2f%%.", F.col("_g"), _r(F.col("_gc")))),
-            F.when(F.col("_l").isNotNull(), _fmt("%s led the losers at %+.2f%%.", F.col("_l"), _r(F.col("_lc")))),
-            F.when(F.col("_a").isNotNull(), _fmt("%s was the most traded coin with %.2f%% of volume.",
-                                                 F.col("_a"), _r(F.coalesce(F.col("_as"), F.lit(0.0)))))),
+            F.when(F.col("_high") > F.col("_low"), _fmt("%.2f points lie between the day's extremes, %s and %s.",
+                                                        _r(F.col("_high") - F.col("_low")), F.col("_best"), F.col("_worst"))),
+            F.when(F.col("_share").isNotNull(), _fmt("The %d busiest coins take %.1f%% of all volume.", F.col("_busy"), F.round("_share", 1)))),
         F.lit("risk_and_caution"), _bullets(F.lit(DISCLAIMER)),
     )
     return j.select(F.lit("market").alias("kind"), F.lit("market").alias("subject_id"), sections.alias("sections"))
@@ -202,20 +201,20 @@ def coin_fallback(profiles: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def account_fallback(review: DataFrame, extremes: DataFrame) -> DataFrame:
-    """Rule-based account bullets from diversification, concentration, health level and the top winner."""
+    """Account bullets from our own figures: return, share of cash, number of positions and health score."""
     j = review.join(extremes.drop("position_count"), "account_id", "left")
-    score, conc = F.col("diversification_score"), F.col("concentration")
+    gain, cash, score = F.col("return_percent"), F.col("cash_percent"), F.col("health_score")
     sections = F.create_map(
         F.lit("strengths"), _bullets(
-            F.when(score >= 6, F.format_string("Holdings are well spread (diversification %d of 10).", score)),
-            F.when(conc == "low", F.lit("No single position dominates the account."))),
+            F.when(gain > 0, _fmt("Equity has grown by %.2f%% since the account was opened.", _r(gain))),
+            F.when(cash >= 20, _fmt("%.1f%% of equity is cash and can absorb a fall in prices.", F.round(cash, 1)))),
         F.lit("weaknesses"), _bullets(
-            F.when(score <= 3, F.format_string("Holdings are concentrated (diversification %d of 10).", score)),
-            F.when(conc.isin("medium", "high"), F.format_string("Concentration risk is %s.", conc))),
+            F.when(gain < 0, _fmt("Equity has shrunk by %.2f%% since the account was opened.", _r(-gain))),
+            F.when(cash < 5, _fmt("Only %.1f%% of equity is cash.", F.round(cash, 1)))),
         F.lit("interesting_observations"), _bullets(
-            F.format_string("Overall health is %s.", F.regexp_replace(F.col("health"), "_", " ")),
-            F.when(F.col("top_winner").isNotNull(), F.format_string("%s is the best performer.", F.col("top_winner")))),
-        F.lit("risk_factors"), _bullets(F.when(conc != "unknown", F.format_string("Concentration: %s.", conc))),
+            F.when(F.col("largest_symbol").isNotNull(),
+                   _fmt("Open positions: %d, the largest of them %s.", F.col("position_count"), F.col("largest_symbol")))),
+        F.lit("risk_factors"), _bullets(F.when(score.isNotNull(), _fmt("Health score: %d out of 100.", score))),
         F.lit("educational_notes"), _bullets(F.lit(DISCLAIMER)),
     )
     return j.select(F.lit("account").alias("kind"), F.col("account_id").cast("string").alias("subject_id"),

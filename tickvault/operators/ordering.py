@@ -18,18 +18,19 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     ``dtype`` is the type of the position: ``int`` for page and report
     positions, ``bigint`` where positions number stored keys.
 
-    The range partitioning has an explicit partition count, so adaptive
-    execution never coalesces it and both uses of it see the same partitions.
-    Inside a sorted partition ``monotonically_increasing_id`` counts rows in
-    order (its low 33 bits are the row index), so no second shuffle is needed.
+    Range boundaries come from a sample, so planning the same range partitioning
+    twice can deal the rows differently. The dealt rows are therefore written once,
+    with their partition and their number in it, and the partition sizes are counted
+    from what was written. Inside a sorted partition ``monotonically_increasing_id``
+    counts rows in order (its low 33 bits are the row index).
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    from tickvault.session import materialize
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
         df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
-    )
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1), "numbered")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running count before it is that partition's offset.
     offsets = counts.select(
@@ -55,9 +56,9 @@ def pick_first(value: Column, keys: list[Column], where: Column | None = None) -
     """Aggregate: ``value`` of the row with the smallest ``keys``, compared left to right.
 
     For a descending key pass its negation. Rows where ``where`` is not true are
-    skipped; with no rows left the result is NULL. This is one hash aggregate
-    with map-side partial results, so a large group is reduced before any
-    shuffle and no sort is needed.
+    skipped; with no rows left the result is NULL. Partial results are made before
+    the shuffle, so a large group is reduced first; the ordering struct makes Spark
+    sort the rows of each partition by group.
     """
     key = F.struct(*keys)
     if where is not None:

@@ -144,6 +144,12 @@ SNAPSHOT_INGEST_COLUMNS = [
 ]
 
 
+def not_staged(ingested: DataFrame, staged_quotes: DataFrame) -> DataFrame:
+    """Rows of payloads that are not staged yet: none of the run's stored rows has the payload's fetch time."""
+    known = staged_quotes.select("run_id", "ingested_at").distinct()
+    return ingested.join(known, ["run_id", "ingested_at"], "left_anti").select(*ingested.columns)
+
+
 def as_staged_rows(ingested: DataFrame, staged_quotes: DataFrame) -> DataFrame:
     """Number newly ingested rows after the highest staging_id already stored, in (landing, position) order."""
     top = staged_quotes.agg(F.coalesce(F.max("staging_id"), F.lit(0)).alias("_top")).scalar()
@@ -545,48 +551,39 @@ def gap_outcomes(landings: DataFrame, coin_versions: DataFrame, daily_facts: Dat
     return history_outcomes(plan, landings, daily_facts, coin_versions)
 
 
-# Failed coins named per date in the recovery status; the count covers all of them.
-RECOVERY_LISTED_COINS = 10
-
-
 def recovery_status(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
-    """One row of the trailing-gap recovery: newest loaded date, expected date, missing and completed dates, errors.
+    """One row of the trailing-gap recovery: newest loaded date, expected date, missing and completed dates, failed pairs.
 
     A missing date is completed when some coin loaded or none failed (a date
-    without coins to backfill counts as completed). The status is
-    ``completed`` when every missing date is, else ``partial_failure``. Each
-    date with failures gives one error naming its first failed coins by id.
-    The arrays grow with the number of missing days, not with the data.
+    without coins to backfill counts as completed). The status is ``completed``
+    when every missing date is, else ``partial_failure``. The arrays grow with the
+    number of missing days, not with the data; ``recovery_failures`` lists the pairs.
     """
     from tickvault.operators.health import missing_dates
 
-    outcomes = gap_outcomes(landings, coin_versions, daily_facts, today)
-    per_date = outcomes.groupBy("snapshot_date").agg(
+    per_date = gap_outcomes(landings, coin_versions, daily_facts, today).groupBy("snapshot_date").agg(
         F.count_if(F.col("outcome") == "loaded").alias("_loaded"),
         F.count_if(F.col("outcome") == "failed").alias("_failed"))
     dates = missing_dates(daily_facts, today).select(F.col("missing_date").alias("snapshot_date")).join(
         per_date, "snapshot_date", "left").withColumn(
         "_complete", (F.coalesce("_loaded", F.lit(0)) > 0) | (F.coalesce("_failed", F.lit(0)) == 0))
-    first_failed = Window.partitionBy("snapshot_date").orderBy("coin_id")
-    listed = (outcomes.filter(F.col("outcome") == "failed").select("snapshot_date", "coin_id")
-              .withColumn("_rn", F.row_number().over(first_failed)).filter(F.col("_rn") <= RECOVERY_LISTED_COINS)
-              .groupBy("snapshot_date").agg(F.array_join(F.sort_array(F.collect_list("coin_id")), ", ").alias("_coins")))
-    errors = dates.filter(F.col("_failed") > 0).join(listed, "snapshot_date", "left").select(
-        "snapshot_date",
-        F.format_string("%s: %d coin(s) failed after retries: %s", F.date_format("snapshot_date", "yyyy-MM-dd"),
-                        F.col("_failed"), F.col("_coins")).alias("_error"))
     summary = dates.agg(
         F.sort_array(F.collect_list("snapshot_date")).alias("missing_dates"),
         F.sort_array(F.collect_list(F.when(F.col("_complete"), F.col("snapshot_date")))).alias("dates_completed"),
+        F.coalesce(F.sum("_failed"), F.lit(0)).alias("failed_pairs"),
         F.count_if(~F.col("_complete")).alias("_incomplete"))
-    error_list = errors.agg(F.transform(F.sort_array(F.collect_list(F.struct("snapshot_date", "_error"))),
-                                        lambda e: e["_error"]).alias("errors"))
     newest = daily_facts.agg(F.max(date_from_key("date_key")).alias("last_daily_snapshot_date"))
     expected = F.when(F.col("last_daily_snapshot_date").isNotNull(), date_lit(as_date(today) - _dt.timedelta(days=1)))
-    return with_scalars(newest, summary, error_list).select(
+    return with_scalars(newest, summary).select(
         F.when(F.col("_incomplete") == 0, "completed").otherwise("partial_failure").alias("status"),
         "last_daily_snapshot_date", expected.alias("expected_latest_daily_date"), "missing_dates",
-        "dates_completed", "errors")
+        "dates_completed", "failed_pairs")
+
+
+def recovery_failures(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
+    """Every coin and date that the trailing-gap recovery could not load."""
+    outcomes = gap_outcomes(landings, coin_versions, daily_facts, today)
+    return outcomes.filter(F.col("outcome") == "failed").select("snapshot_date", "coin_id")
 
 
 def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, today) -> DataFrame:
@@ -629,13 +626,12 @@ def refresh_cycle(landings: DataFrame, staged_quotes: DataFrame, pipeline_runs:
                   insert_intraday: bool = True) -> dict[str, DataFrame]:
     """One refresh: stage new market payloads, load pending runs, add intraday points, prune old ones.
 
-    A payload whose run already has staged rows is not staged again, so a rerun
-    stages nothing new; a same-day rerun adds intraday points but no daily facts.
+    A payload that is staged already is left out, so a rerun stages nothing new; a same-day rerun adds intraday points but no daily facts.
     """
     from tickvault.session import materialize
 
     ingested = snapshot_ingest(landings)
-    new_rows = ingested.join(staged_quotes.select("run_id").distinct(), "run_id", "left_anti")
+    new_rows = not_staged(ingested, staged_quotes)
     # The new staging rows feed the run audit, the load and the intraday points; write them once.
     new_staged = materialize(as_staged_rows(new_rows, staged_quotes), "refresh-staged")
     staging = staged_quotes.unionByName(new_staged)

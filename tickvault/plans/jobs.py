@@ -69,11 +69,11 @@ def _audit_row(spark: SparkSession, runs: DataFrame, pipeline: str, as_of, statu
 def snapshot_ingest_job(spark: SparkSession, base, out: str) -> dict[str, int]:
     """Append valid market-list payloads to staging, quarantine rejected ones, count staged rows per run.
 
-    A payload is skipped when its run already has staged rows, so a rerun stages nothing twice.
+    A payload that is staged already is skipped, so a rerun stages nothing twice; another payload of its run is added.
     """
     wh = Warehouse(spark, base)
     ingested = W.snapshot_ingest(wh.payload_landings)
-    new_rows = ingested.join(wh.staged_quotes.select("run_id").distinct(), "run_id", "left_anti")
+    new_rows = W.not_staged(ingested, wh.staged_quotes)
     staged = W.as_staged_rows(new_rows, wh.staged_quotes)
     parsed = PL.parse_snapshots(wh.payload_landings)
     quarantine = W.quarantine(W.validate_quotes(parsed), parsed)

@@ -111,6 +111,11 @@ def recovery_status(spark, base) -> DataFrame:
     return W.recovery_status(wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
 
 
+def recovery_failures(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return W.recovery_failures(wh.payload_landings, wh.coin_versions, wh.daily_facts, HEALTH_TODAY)
+
+
 def missing_dates(spark, base) -> DataFrame:
     from tickvault.plans.analytics import GAP_TODAY
 
