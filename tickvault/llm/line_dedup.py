@@ -17,7 +17,7 @@ COMMON = (4096, 32_768)  # a word bucket with over 1/4096 or 1/32768 of all word
 
 
 def _bucket(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(BUCKETS - 1)
+    return F.shiftrightunsigned(F.xxhash64(word), 9).bitwiseAND(BUCKETS - 1)
 
 
 def common_buckets(docs: DataFrame) -> list[list[int]]:
@@ -40,16 +40,17 @@ def word_keys(line: Column, common: list[list[int]]) -> Column:
     bits are the word's hash, so equal numbers mean equal words.
     """
 
-    def key(word: Column) -> Column:
-        bucket = _bucket(word)
-        tier = F.when(~bucket.isin(common[1]), 0).when(~bucket.isin(common[0]), 1).otherwise(2)
+    def number(word: Column) -> Column:
         short = F.lit(63) - F.least(F.length(word), F.lit(63))
-        return (
-            F.shiftleft(tier.cast("bigint"), 61).bitwiseOR(F.shiftleft(short.cast("bigint"), 55))
-            .bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 9))
-        )
+        return F.shiftleft(short.cast("bigint"), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 9))
 
-    return F.sort_array(F.transform(F.array_distinct(F.array_remove(F.split(line, " "), "")), key))
+    def ranked(value: Column) -> Column:
+        bucket = value.bitwiseAND(BUCKETS - 1)
+        tier = F.when(~bucket.isin(common[1]), F.lit(0)).when(~bucket.isin(common[0]), F.lit(1 << 61)).otherwise(F.lit(1 << 62))
+        return value.bitwiseOR(tier.cast("bigint"))
+
+    words = F.array_distinct(F.array_remove(F.split(line, " "), ""))
+    return F.sort_array(F.transform(F.transform(words, number), ranked))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -107,11 +108,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     sets = step(
         texts.select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("text", i).alias("words")))).alias("own"))
         .select(F.struct("doc_id", "own.line").alias("place"), word_keys(F.col("own.words"), common).alias("keys")), "sets")
-    pairs = candidates.join(sets.select(F.col("place").alias("later"), F.col("keys").alias("x")), "later").join(
-        sets.select(F.col("place").alias("earlier"), F.col("keys").alias("y")), "earlier")
-    shared = F.size(F.array_intersect("x", "y"))
-    similar = pairs.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9)
-    return step(copies.union(similar.select("later.*")).distinct(), "removed")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.select(F.col("place").alias("later"), F.col("keys").alias("x")), "later").join(
+            sets.select(F.col("place").alias("earlier"), F.col("keys").alias("y")), "earlier")
+        shared = F.size(F.array_intersect("x", "y"))
+        return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select("later").distinct()
+
+    # Most lines match the first of their candidates; only the others need all of theirs.
+    matched = step(similar(candidates.groupBy("later").agg(F.min("earlier").alias("earlier"))), "matched")
+    others = step(similar(candidates.join(matched, "later", "left_anti")), "others")
+    return step(copies.union(matched.union(others).select("later.*")).distinct(), "removed")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
