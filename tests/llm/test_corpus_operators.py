@@ -138,3 +138,9 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([abs(graded[i].expected_grade - i % 3) for i in held]) < 0.5 and len(graded) == 902
     nothing = marks.where("toxic > 5")
     assert toxicity.score_documents(docs, toxicity.fit_tagger(docs, nothing)).where("score >= 0.5").count() == 0
+
+
+def test_long_runs_of_common_words(spark):
+    text = "the of " * 200_000 + "old house stands"
+    row = spark.createDataFrame([(text,)], "text string").select(spots.spot_signatures(F.col("text")).alias("s")).first()
+    assert len(row.s) > 0

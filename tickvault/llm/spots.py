@@ -25,8 +25,9 @@ def spot_signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = 2)
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     words = F.regexp_replace(words, " {2,}", " ")
-    # " the old man of the sea " becomes " ^old man ^sea ".
-    marked = F.regexp_replace(words, rf"(?<= )(?:(?:{'|'.join(anchors)}) )+", "^")
+    # " the old man of the sea " becomes " ^old man ^sea ". Each word is replaced on its
+    # own: a repeated group would recurse once for each word of a long run.
+    marked = F.regexp_replace(F.regexp_replace(words, rf"(?<= )(?:{'|'.join(anchors)}) ", "^"), r"\^+", "^")
     chains = F.regexp_extract_all(marked, F.lit(r"\^(?=([^ ]+(?: [^ ]+){%d}) )" % (chain - 1)), F.lit(1))
     chains = F.when(F.size(chains) >= 4, chains).otherwise(F.split(F.trim(words), " "))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.xxhash64(F.translate(c, "^", "")).bitwiseAND(0xFFFFFFFF))))
