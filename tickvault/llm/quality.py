@@ -67,7 +67,7 @@ class Grader:
 
 def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grade: np.ndarray, grades: int, width: int, rounds: int = 300, rate: float = 0.5, decay: float = 1e-5) -> Grader:
     """Fit weights and ordered thresholds by gradient steps on the likelihood of ``grade`` (0 to ``grades`` - 1)."""
-    row = np.repeat(np.arange(len(rows)), [len(p) for p, _ in rows])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(p) for p, _ in rows])
     place, share = np.concatenate([p for p, _ in rows]), np.concatenate([s for _, s in rows])
     weights = np.zeros(width)
     below = np.array([(grade <= k).mean() for k in range(grades - 1)]).clip(1e-3, 1 - 1e-3)
@@ -90,9 +90,10 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grade: np.ndarray, gra
     return Grader(weights, thresholds)
 
 
-def fit_grader(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 8000, width: int = 1 << 16) -> Grader:
+def fit_grader(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4000, width: int = 1 << 16) -> Grader:
     """Fit on the graded ratings (doc_id, ``label`` from 0 up) of at most ``max_rows`` documents.
 
+    The driver holds the sample's hashed words, so ``max_rows`` bounds its memory.
     Any number of grades is allowed; with fewer than two, every document gets the grade seen.
     """
     sample = Scratch(docs.sparkSession, "quality").save(labelled_sample(docs, labels, label, max_rows), "sample")
@@ -103,11 +104,11 @@ def fit_grader(docs: DataFrame, labels: DataFrame, label: str = "quality", max_r
             rows = [blank.features(t) for t in batch["text"]]
             yield pd.DataFrame({"places": [p for p, _ in rows], "shares": [s for _, s in rows], "label": batch["label"].clip(lower=0)})
 
-    rows = sample.mapInPandas(run, "places array<int>, shares array<double>, label int").toPandas()
+    rows = sample.mapInPandas(run, "places array<int>, shares array<float>, label int").toPandas()
     grades = int(rows["label"].max()) + 1 if len(rows) else 1
     if grades < 2:
         return blank
-    pairs = [(np.asarray(p, int), np.asarray(s, float)) for p, s in zip(rows["places"], rows["shares"])]
+    pairs = [(np.asarray(p, np.int32), np.asarray(s, np.float32)) for p, s in zip(rows["places"], rows["shares"])]
     return fit_grades(pairs, rows["label"].to_numpy(int), grades, width)
 
 
