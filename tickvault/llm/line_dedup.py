@@ -7,50 +7,50 @@ these are joined. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.common import Scratch, release_shuffles
 
 BUCKETS = 1 << 18
-COMMON = (4096, 32_768)  # a word bucket with over 1/4096 or 1/32768 of all words is common
 
 
-def _bucket(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 9).bitwiseAND(BUCKETS - 1)
+def _bucket(key: Column) -> Column:
+    return key.bitwiseAND(BUCKETS - 1)
 
 
-def common_buckets(docs: DataFrame) -> list[list[int]]:
-    """The hash buckets of very common and common words.
+def _hash(word: Column) -> Column:
+    """57 bits of a word's hash."""
+    return F.shiftrightunsigned(F.xxhash64(word), 7)
 
-    Every word of the corpus is counted. At most n buckets can hold over 1/n of
-    all words each, so the lists have at most 4096 and 32768 entries.
+
+def rarity(docs: DataFrame) -> bytes:
+    """One byte for each hash bucket of words: four times the binary logarithm of its count, at most 63.
+
+    Every word of the corpus is counted; the table has ``BUCKETS`` bytes whatever its size.
     """
-    words = docs.select(F.explode(F.split(F.regexp_replace("text", "\n", " "), " ")).alias("word")).where("word <> ''")
-    counts = words.groupBy(_bucket(F.col("word")).alias("bucket")).count()
-    rows = counts.collect()
-    total = sum(r["count"] for r in rows)
-    return [[r.bucket for r in rows if r["count"] * share > total] for share in COMMON]
+    words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word <> ''")
+    counts = words.groupBy(_bucket(_hash(F.col("word"))).alias("bucket")).count().toPandas()
+    table = np.zeros(BUCKETS, np.uint8)
+    top = np.log2(max(2, counts["count"].max())) if len(counts) else 1.0
+    table[counts["bucket"].to_numpy(int)] = np.log2(counts["count"].to_numpy(float)) * (63 / top)
+    return table.tobytes()
 
 
-def word_keys(line: Column, common: list[list[int]]) -> Column:
-    """A line's distinct words as sorted numbers, rarest first.
+def word_keys(line: Column, ranks: bytes) -> Column:
+    """A line's distinct words as sorted numbers, rarest first; equal numbers mean equal words."""
+    table = F.lit(ranks)
 
-    Common words come last; among the others longer words count as rarer. The low 55
-    bits are the word's hash, so equal numbers mean equal words.
-    """
+    def ranked(key: Column) -> Column:
+        rank = F.ascii(F.substring(table, _bucket(key).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(rank.cast("bigint"), 57).bitwiseOR(key)
 
-    def number(word: Column) -> Column:
-        short = F.lit(63) - F.least(F.length(word), F.lit(63))
-        return F.shiftleft(short.cast("bigint"), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 9))
+    return F.sort_array(F.transform(F.transform(distinct_words(line), _hash), ranked))
 
-    def ranked(value: Column) -> Column:
-        bucket = value.bitwiseAND(BUCKETS - 1)
-        tier = F.when(~bucket.isin(common[1]), F.lit(0)).when(~bucket.isin(common[0]), F.lit(1 << 61)).otherwise(F.lit(1 << 62))
-        return value.bitwiseOR(tier.cast("bigint"))
 
-    words = F.array_distinct(F.array_remove(F.split(line, " "), ""))
-    return F.sort_array(F.transform(F.transform(words, number), ranked))
+def distinct_words(line: Column) -> Column:
+    return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -69,14 +69,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
         return saved
 
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    common = common_buckets(docs)
+    ranks = rarity(docs)
     bits = F.aggregate("keys", F.lit(0).cast("bigint"), lambda found, key: found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))))
     rare = F.slice("keys", 1, F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1)
     lines = step(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-        .select("doc_id", "line", word_keys(F.col("words"), common).alias("keys"))
-        .withColumn("n", F.size("keys")).where(F.col("n") >= min_words)
-        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), bits.alias("bits"), rare.alias("rare")), "lines")
+        .select("doc_id", "line", word_keys(F.col("words"), ranks).alias("keys"))
+        .withColumn("n", F.size("keys"))
+        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), bits.alias("bits"), rare.alias("rare")), "lines").where(F.col("n") >= min_words)
 
     place = F.struct("doc_id", "line")
     equal = step(lines.groupBy("same", "n", "bits").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
@@ -88,37 +88,52 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
         .select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word")), "posted")
     scratch.drop("lines")
 
-    a, b = posted.alias("a"), posted.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    overlap = threshold / (1 + threshold) * total - 1e-9  # words that similar lines share at least
-    candidates = a.join(b, (
-        (F.col("a.word") == F.col("b.word"))
-        & ((F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line"))))
-        # Length, position, and words found in one line only (by their hash modulo 64).
-        & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-9)
-        & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= overlap)
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total - 2 * overlap)
-    )).select(F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")).distinct()
-    candidates = step(candidates, "candidates")
+    def alike(a: str, b: str) -> Column:
+        """Whether line ``b`` is earlier than ``a`` and may be similar, given a common word at their places ``at``."""
+        def of(side: str, name: str) -> Column:
+            return F.col(f"{side}.{name}")
+
+        total = of(a, "n") + of(b, "n")
+        overlap = threshold / (1 + threshold) * total - 1e-9  # words that similar lines share at least
+        return (
+            ((of(b, "doc_id") < of(a, "doc_id")) | ((of(b, "doc_id") == of(a, "doc_id")) & (of(b, "line") < of(a, "line"))))
+            # Length, position, and words found in one line only (by their hash modulo 64).
+            & (F.least(of(a, "n"), of(b, "n")) >= threshold * F.greatest(of(a, "n"), of(b, "n")) - 1e-9)
+            & (F.least(of(a, "n") - of(a, "at"), of(b, "n") - of(b, "at")) >= overlap)
+            & (F.bit_count(of(a, "bits").bitwiseXOR(of(b, "bits"))) <= total - 2 * overlap)
+        )
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        """The later lines of those ``pairs`` (later, earlier) whose whole word sets are similar."""
+        ends = pairs.select("later.*").union(pairs.select("earlier.*"))
+        needed = ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+        texts = docs.join(needed.hint("shuffle_hash"), "doc_id").withColumn("text", F.split("text", "\n"))
+        sets = step(
+            texts.select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("text", i).alias("words")))).alias("own"))
+            .select(F.struct("doc_id", "own.line").alias("place"), "own.words", F.size(distinct_words(F.col("own.words"))).alias("n")), f"{name}-sets")
+        both = pairs.join(sets.select(F.col("place").alias("later"), F.col("words").alias("x"), F.col("n").alias("nx")), "later").join(
+            sets.select(F.col("place").alias("earlier"), F.col("words").alias("y"), F.col("n").alias("ny")), "earlier")
+        # Jaccard similarity, written so that the common words are found once for each pair.
+        shared = F.size(F.array_intersect(F.array_remove(F.split("x", " "), ""), F.split("y", " ")))
+        found = step(both.where(shared * (1 + threshold) >= threshold * (F.col("nx") + F.col("ny")) - 1e-9).select("later.*").distinct(), name)
+        scratch.drop(f"{name}-sets")
+        return found
+
+    later, earlier = F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")
+    # Most lines with a match are similar to the first line of their length that has the
+    # same rare word. This settles large groups of near copies at no more pairs than rare words.
+    heads = posted.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line", "at", "bits")).alias("head"), F.count(F.lit(1)).alias("lines"))
+    heads = heads.where("lines > 1").select("word", "n", "head.*")
+    same = (F.col("a.word") == F.col("b.word")) & (F.col("a.n") == F.col("b.n"))
+    guesses = posted.alias("a").join(heads.alias("b"), same & alike("a", "b")).select(later, earlier)
+    matched = similar(step(guesses.distinct(), "guesses"), "matched")
+
+    # The others are compared with every earlier line that may be similar.
+    open_lines = posted.join(matched, ["doc_id", "line"], "left_anti")
+    candidates = open_lines.alias("a").join(posted.alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b"))
+    others = similar(step(candidates.select(later, earlier).distinct(), "candidates"), "others")
     scratch.drop("posted")
-
-    # Verify on the whole word sets of the lines that are candidates.
-    needed = candidates.select("later.*").union(candidates.select("earlier.*")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    texts = docs.join(needed.hint("shuffle_hash"), "doc_id").withColumn("text", F.split("text", "\n"))
-    sets = step(
-        texts.select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("text", i).alias("words")))).alias("own"))
-        .select(F.struct("doc_id", "own.line").alias("place"), word_keys(F.col("own.words"), common).alias("keys")), "sets")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("place").alias("later"), F.col("keys").alias("x")), "later").join(
-            sets.select(F.col("place").alias("earlier"), F.col("keys").alias("y")), "earlier")
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select("later").distinct()
-
-    # Most lines match the first of their candidates; only the others need all of theirs.
-    matched = step(similar(candidates.groupBy("later").agg(F.min("earlier").alias("earlier"))), "matched")
-    others = step(similar(candidates.join(matched, "later", "left_anti")), "others")
-    return step(copies.union(matched.union(others).select("later.*")).distinct(), "removed")
+    return step(copies.union(matched).union(others).distinct(), "removed")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
