@@ -71,3 +71,38 @@ def test_history_no_data_and_missing_text(spark):
     assert rows[1].has_data is False and rows[1].symbol == "" and rows[1].name == ""
     assert rows[2].current_price == 2.5 and rows[2].market_cap == 10.0 and rows[2].name == ""
     assert rows[3].parsed is False and rows[3].coin_id is None
+
+
+def test_each_payload_is_staged_or_quarantined(spark):
+    def coin(**changes):
+        import json
+        return json.dumps([{"id": "a", "symbol": "a", "name": "A", "current_price": 1} | changes])
+
+    bodies = {
+        coin(): None,
+        '[{"id": "a", "id": "b", "symbol": "b", "name": "B", "current_price": 2}]': None,  # the last id counts
+        coin(market_cap_rank="3"): None,
+        coin(current_price=True): ["missing_price", "unreadable_current_price"],
+        coin(current_price="NaN"): ["missing_price", "unreadable_current_price"],
+        coin(current_price=1e30): ["unreadable_current_price"],
+        coin(market_cap="abc"): ["unreadable_market_cap"],
+        coin(market_cap_rank=2.5): ["unreadable_market_cap_rank"],
+        coin(current_price=float("nan")): ["not_a_list"],
+        "[]": ["empty_list"],
+        "[7]": ["not_an_object"],
+        "[null]": ["not_an_object"],
+        "{}": ["not_a_list"],
+    }
+    df = landings(spark, [(PL.MARKETS, None, body) for body in bodies])
+    staged = {r.landing_id: r.coin_id for r in W.snapshot_ingest(df).collect()}
+    refused = {r.landing_id: r.reasons for r in W.quarantine(df).collect()}
+    assert staged == {1: "a", 2: "b", 3: "a"}
+    assert refused == {i + 1: reasons for i, reasons in enumerate(bodies.values()) if reasons}
+    parsed = {r.landing_id: r for r in PL.parse_snapshots(df).collect()}
+    assert parsed[2].coin_id == "b" and parsed[8].market_cap_rank is None and parsed[4].current_price is None
+    assert not parsed[9].is_list and 10 not in parsed and parsed[11].coin_id is None
+
+
+def test_repeated_keys_keep_chart_points(spark):
+    body = '{"prices": [], "prices": [[1000, 1.5]], "market_caps": [], "total_volumes": []}'
+    assert [r.price for r in PL.parse_chart(landings(spark, [(PL.CHART, "x", body)])).collect()] == [1.5]

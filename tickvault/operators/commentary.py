@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import text_trim
 from tickvault.functions.scalars import with_scalars
-from tickvault.sources.payloads import json_kind
+from tickvault.sources.payloads import with_json
 
 # Required sections of each response kind, in order.
 SECTIONS = {
@@ -118,8 +118,8 @@ def parse_insights(responses: DataFrame) -> DataFrame:
     """Each response as its kind's sections (first three strings each), or ``valid`` false and NULL sections."""
     body = strip_fence(F.col("text"))
     rows = responses.select("response_id", "kind", "subject_id", body.alias("_body"))
-    rows = rows.withColumn("_object", F.coalesce(json_kind("_body") == "object", F.lit(False)))
-    v = F.when(F.col("_object"), F.try_parse_json("_body"))
+    rows = with_json(rows, "_body").withColumn("_object", F.coalesce(F.col("_kind") == "object", F.lit(False))).drop("_kind")
+    v = F.when(F.col("_object"), F.col("_v"))
     valid_by_kind = []
     map_by_kind = []
     for kind, sections in SECTIONS.items():

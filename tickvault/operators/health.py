@@ -108,10 +108,12 @@ def health_report(
 
     both_facts = with_scalars(facts_present, intraday_present.withColumnRenamed("_rows", "_r2")).select(
         (F.col("_rows") + F.col("_r2")).alias("_rows"))
+    coins_present = coin_versions.agg(F.count(F.lit(1)).alias("_r2"))
+    facts_and_coins = with_scalars(facts_present, coins_present).select(F.least("_rows", "_r2").alias("_rows"))
     checks = (
         check("recent_failures", failures, runs_present, "warning", "failed runs in the last 7 days")
         .unionByName(check("duplicates", dup, both_facts, "error", "repeated fact keys"))
-        .unionByName(check("stale_coins", stale, facts_present, "warning", "stale coins"))
+        .unionByName(check("stale_coins", stale, facts_and_coins, "warning", "stale coins"))
         .unionByName(check("date_gaps", gaps, facts_present, "warning", "missing dates"))
     )
     severity = F.array_position(F.array(*[F.lit(s) for s in SEVERITY]), F.col("status"))

@@ -67,40 +67,49 @@ def validate_quotes(parsed: DataFrame) -> DataFrame:
     return rows.join(per_payload, "landing_id").select("landing_id", "position", "coin_id", "reasons", "payload_valid")
 
 
-def quarantine(validated: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Rejected market-list landings with the distinct reasons of their bad elements (or ``not_a_list``)."""
-    bad_elements = validated.filter(~F.col("payload_valid")).groupBy("landing_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"))
-    not_list = parsed.filter(~F.col("is_list")).select("landing_id", F.array(F.lit("not_a_list")).alias("reasons"))
-    return bad_elements.unionByName(not_list)
+# ------------------------------------------------------------------ staging
 
+# Numbers of a staged quote with their exact types; all but the price may be absent.
+STAGED_NUMBERS = {
+    "current_price": "decimal(38,18)", "market_cap": "decimal(38,8)", "total_volume": "decimal(38,8)",
+    "circulating_supply": "decimal(38,8)",
+}
 
-# ------------------------------------------------------------------ staging
 
-def _strict_element_ok(e: Column) -> Column:
-    """Stricter staging rules on the raw element: typed text, numbers (or numeric strings), integer rank."""
-    def present(path):
-        return ~PL.is_json_null(PL.field(e, path))
-
-    def number(path):
-        return F.try_variant_get(e, path, "double")
-
-    def non_negative_or_null(path):
-        return ~present(path) | F.coalesce(number(path) >= 0, F.lit(False))
-
-    rank = number("$.market_cap_rank")
-    text_ok = F.lit(True)
-    for path in ("$.id", "$.symbol", "$.name"):
-        text_ok = text_ok & PL.is_string(PL.field(e, path))
-    return (
-        F.coalesce(PL.variant_type(e).startswith("OBJECT"), F.lit(False))
-        & text_ok
-        & F.coalesce(number("$.current_price") >= 0, F.lit(False))
-        & non_negative_or_null("$.market_cap")
-        & non_negative_or_null("$.total_volume")
-        & non_negative_or_null("$.circulating_supply")
-        & (~present("$.market_cap_rank") | F.coalesce((rank > 0) & (rank == F.floor(rank)), F.lit(False)))
+def checked_elements(landings: DataFrame) -> DataFrame:
+    """Market-list elements with their staged values and ``reasons``, all that keeps them out of staging.
+
+    Staging and quarantine both follow these reasons. Beyond the quote rules, a value
+    that is given but is no number its staged type can hold, an element that is no
+    object, an empty list and a body that is no list are reasons.
+    """
+    rows = PL.snapshot_values(PL.snapshot_elements(distinct_payloads(landings)))
+    e = F.col("_elem")
+    exact = {name: PL.as_number(e, f"$.{name}", kind) for name, kind in STAGED_NUMBERS.items()}
+    given = [
+        F.when(~PL.is_json_null(PL.field(e, f"$.{name}")) & value.isNull(), F.lit(f"unreadable_{name}"))
+        for name, value in {**exact, "market_cap_rank": F.col("market_cap_rank")}.items()
+    ]
+    is_object = F.coalesce(PL.variant_type(e).startswith("OBJECT"), F.lit(False))
+    reasons = (
+        F.when(~F.col("is_list"), F.array(F.lit("not_a_list")))
+        .when(F.col("position").isNull(), F.array(F.lit("empty_list")))
+        .when(~is_object, F.array(F.lit("not_an_object")))
+        .otherwise(F.concat(element_reasons(rows), F.array_compact(F.array(*given))))
     )
+    change = PL.as_number(e, "$.price_change_percentage_24h", "decimal(38,18)")
+    return rows.select(
+        "landing_id", F.col("position").cast("int").alias("position"), "run_id", F.lit(STAGING_SOURCE).alias("source"),
+        F.col("fetched_at").alias("ingested_at"), "coin_id", "symbol", "name", exact["current_price"].alias("current_price"),
+        exact["market_cap"].alias("market_cap"), "market_cap_rank", exact["total_volume"].alias("total_volume"),
+        exact["circulating_supply"].alias("circulating_supply"), "image_url", change.alias("price_change_percentage_24h"),
+        reasons.alias("reasons"))
+
+
+def quarantine(landings: DataFrame) -> DataFrame:
+    """Market-list payloads that are not staged, each with the distinct reasons of its elements."""
+    reasons = F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons"))))
+    return checked_elements(landings).groupBy("landing_id").agg(reasons.alias("reasons")).filter(F.size("reasons") > 0)
 
 
 def distinct_payloads(landings: DataFrame, endpoint: str = PL.MARKETS) -> DataFrame:
@@ -116,26 +125,8 @@ def distinct_payloads(landings: DataFrame, endpoint: str = PL.MARKETS) -> DataFr
 
 def snapshot_ingest(landings: DataFrame) -> DataFrame:
     """Elements of valid market-list payloads as staging rows (one bad element rejects its whole payload)."""
-    elements = PL.snapshot_elements(distinct_payloads(landings))
-    checked = elements.withColumn("_ok", F.when(F.col("is_list"), _strict_element_ok(F.col("_elem"))).otherwise(F.lit(False)))
-    valid = checked.groupBy("landing_id").agg(F.bool_and("_ok").alias("_valid")).filter("_valid")
-    rows = checked.join(valid.select("landing_id"), "landing_id", "left_semi")
-    e = F.col("_elem")
-    return rows.select(
-        "landing_id", F.col("position").cast("int").alias("position"), "run_id",
-        F.lit(STAGING_SOURCE).alias("source"),
-        F.col("fetched_at").alias("ingested_at"),
-        F.try_variant_get(e, "$.id", "string").alias("coin_id"),
-        F.try_variant_get(e, "$.symbol", "string").alias("symbol"),
-        F.try_variant_get(e, "$.name", "string").alias("name"),
-        F.try_variant_get(e, "$.current_price", "decimal(38,18)").alias("current_price"),
-        F.try_variant_get(e, "$.market_cap", "decimal(38,8)").alias("market_cap"),
-        F.try_variant_get(e, "$.market_cap_rank", "int").alias("market_cap_rank"),
-        F.try_variant_get(e, "$.total_volume", "decimal(38,8)").alias("total_volume"),
-        F.try_variant_get(e, "$.circulating_supply", "decimal(38,8)").alias("circulating_supply"),
-        F.when(PL.is_string(PL.field(e, "$.image")), F.try_variant_get(e, "$.image", "string")).alias("image_url"),
-        F.try_variant_get(e, "$.price_change_percentage_24h", "decimal(38,18)").alias("price_change_percentage_24h"),
-    )
+    worst = F.max(F.size("reasons")).over(Window.partitionBy("landing_id"))
+    return checked_elements(landings).withColumn("_worst", worst).filter("_worst = 0").drop("_worst", "reasons")
 
 
 SNAPSHOT_INGEST_COLUMNS = [

@@ -75,8 +75,7 @@ def snapshot_ingest_job(spark: SparkSession, base, out: str) -> dict[str, int]:
     ingested = W.snapshot_ingest(wh.payload_landings)
     new_rows = W.not_staged(ingested, wh.staged_quotes)
     staged = W.as_staged_rows(new_rows, wh.staged_quotes)
-    parsed = PL.parse_snapshots(wh.payload_landings)
-    quarantine = W.quarantine(W.validate_quotes(parsed), parsed)
+    quarantine = W.quarantine(wh.payload_landings)
     counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     runs = W.runs_with_new_staging(wh.pipeline_runs, staged).join(counts, "run_id", "left").withColumn(
         "rows_processed", F.coalesce(F.col("_rows").cast("int"), F.col("rows_processed"))).drop("_rows")

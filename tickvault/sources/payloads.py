@@ -22,30 +22,46 @@ CHART = "coins/market_chart"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-def _json_kind(bodies: pd.Series) -> pd.Series:
-    out = []
-    for body in bodies:
-        if body is None or (isinstance(body, float) and body != body):
-            out.append(None)
-            continue
-        try:
-            value = json.loads(body)
-        except ValueError:
-            out.append("invalid")
-            continue
-        out.append("array" if isinstance(value, list) else "object" if isinstance(value, dict) else "scalar")
-    return pd.Series(out, dtype=object)
-
+def _strict_json(bodies: pd.Series) -> pd.DataFrame:
+    """Kind of each body, and its text written anew where an object repeats a key (the last value counts)."""
+    repeated = False
 
-_KIND_UDF = None
+    def members(pairs: list[tuple]) -> dict:
+        nonlocal repeated
+        found = dict(pairs)
+        repeated = repeated or len(found) < len(pairs)
+        return found
 
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
 
-def json_kind(body) -> Column:
-    """'array', 'object', 'scalar' or 'invalid' for a strictly valid JSON text; NULL for a NULL body."""
-    global _KIND_UDF
-    if _KIND_UDF is None:
-        _KIND_UDF = F.pandas_udf(_json_kind, "string")
-    return _KIND_UDF(F.col(body) if isinstance(body, str) else body)
+    kinds, texts = [], []
+    for body in bodies:
+        repeated, kind, text = False, None, None
+        if isinstance(body, str):
+            try:
+                value = json.loads(body, object_pairs_hook=members, parse_constant=refuse)
+                kind = "array" if isinstance(value, list) else "object" if isinstance(value, dict) else "scalar"
+                text = json.dumps(value) if repeated else None
+            except (ValueError, RecursionError):
+                kind = "invalid"
+        kinds.append(kind)
+        texts.append(text)
+    return pd.DataFrame({"kind": pd.Series(kinds, dtype=object), "text": pd.Series(texts, dtype=object)})
+
+
+def with_json(rows: DataFrame, body: str = "body") -> DataFrame:
+    """``rows`` with ``_kind`` ('array', 'object', 'scalar', 'invalid'; NULL for a NULL body) and ``_v``, its VARIANT.
+
+    A text is valid when the strict check and Spark's parser both accept it: one JSON
+    value, nothing after it, no NaN or Infinity. Repeated keys are valid; the last one counts.
+    """
+    check = F.pandas_udf(_strict_json, "kind string, text string")
+    checked = rows.withColumn("_json", check(F.col(body)))
+    value = F.when(F.col("_json.kind") != "invalid", F.try_parse_json(F.coalesce("_json.text", body)))
+    checked = checked.withColumn("_v", value)
+    unread = F.col("_json.kind").isNotNull() & F.col("_v").isNull()
+    return checked.withColumn("_kind", F.when(unread, "invalid").otherwise(F.col("_json.kind"))).drop("_json")
 
 
 def variant_type(v: Column) -> Column:
@@ -70,9 +86,18 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def as_double(v: Column) -> Column:
-    """A JSON number, or a string holding one, as a double; anything else NULL."""
-    return F.try_variant_get(v, "$", "double")
+def as_number(e: Column, path: str, kind: str = "double") -> Column:
+    """A finite JSON number, or a string holding one, as ``kind``; anything else (also true and false) NULL."""
+    v = field(e, path)
+    value = F.try_variant_get(e, path, "double")
+    finite = (is_number(v) | is_string(v)) & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return F.when(finite, value if kind == "double" else F.try_variant_get(e, path, kind))
+
+
+def as_whole(e: Column, path: str) -> Column:
+    """A whole JSON number, or a string holding one, as an int; 2.5 is NULL."""
+    value = as_number(e, path)
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 # ------------------------------------------------------------- market lists
@@ -95,17 +120,13 @@ def snapshot_elements(landings: DataFrame) -> DataFrame:
     """Market-list landings exploded into elements, keeping each element as a VARIANT (``_elem``).
 
     A landing whose body is NULL, not strictly valid JSON, or not an array gives
-    one row with a NULL position and ``is_list`` false.
+    one row with a NULL position and ``is_list`` false; an empty array gives one
+    with a NULL position and ``is_list`` true.
     """
-    rows = landings.filter(F.col("endpoint") == MARKETS).select(
-        "landing_id", "run_id", "fetched_at", "body", json_kind("body").alias("_kind"))
-    rows = rows.withColumn("is_list", F.coalesce(F.col("_kind") == "array", F.lit(False)))
-    keep = ["landing_id", "run_id", "fetched_at", "body", "is_list"]
-    lists = rows.filter(F.col("is_list")).select(
-        *keep, F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")).alias("position", "_elem"))
-    others = rows.filter(~F.col("is_list")).select(
-        *keep, F.lit(None).cast("int").alias("position"), F.lit(None).cast("variant").alias("_elem"))
-    return lists.unionByName(others)
+    rows = with_json(landings.filter(F.col("endpoint") == MARKETS).select("landing_id", "run_id", "fetched_at", "body"))
+    is_list = F.coalesce(F.col("_kind") == "array", F.lit(False))
+    items = F.when(is_list, F.try_variant_get("_v", "$", "array<variant>"))
+    return rows.select("landing_id", "run_id", "fetched_at", is_list.alias("is_list"), F.posexplode_outer(items).alias("position", "_elem"))
 
 
 def snapshot_values(elements: DataFrame) -> DataFrame:
@@ -117,13 +138,13 @@ def snapshot_values(elements: DataFrame) -> DataFrame:
             v = field(e, path)
             cols.append(F.when(is_string(v), F.try_variant_get(e, path, "string")).alias(name))
         else:
-            cols.append(F.try_variant_get(e, path, kind).alias(name))
+            cols.append((as_whole(e, path) if kind == "int" else as_number(e, path)).alias(name))
     return elements.select("*", *cols)
 
 
 def parse_snapshots(landings: DataFrame) -> DataFrame:
     """One row per element of each market-list landing (or one marker row for a landing that is not a list)."""
-    parsed = snapshot_values(snapshot_elements(landings))
+    parsed = snapshot_values(snapshot_elements(landings)).filter(~F.col("is_list") | F.col("position").isNotNull())
     return parsed.select(
         "landing_id", "run_id", "is_list", F.col("position").cast("int").alias("position"),
         *[name for name, _, _ in SNAPSHOT_FIELDS],
@@ -138,14 +159,13 @@ def parse_history(landings: DataFrame, currency: str = "usd") -> DataFrame:
     Price, cap and volume are the ``currency`` entries of the nested maps
     (NULL if absent); no price means "no data". Absent symbol or name becomes ''.
     """
-    rows = landings.filter((F.col("endpoint") == HISTORY) & F.col("body").isNotNull()).select(
-        "landing_id", "run_id", "fetched_at", "coin_id", "request_date", "body",
-        (F.coalesce(json_kind("body"), F.lit("invalid")) == "object").alias("parsed"))
-    v = F.when(F.col("parsed"), F.try_parse_json("body"))
+    rows = with_json(landings.filter((F.col("endpoint") == HISTORY) & F.col("body").isNotNull()).select(
+        "landing_id", "run_id", "fetched_at", "coin_id", "request_date", "body")).withColumn("parsed", F.col("_kind") == "object")
+    v = F.when(F.col("parsed"), F.col("_v"))
     data = field(v, "$.market_data")
 
     def money(name):
-        return F.try_variant_get(data, f"$.{name}.{currency}", "double")
+        return as_number(data, f"$.{name}.{currency}")
 
     def text(path):
         t = field(v, path)
@@ -161,7 +181,7 @@ def parse_history(landings: DataFrame, currency: str = "usd") -> DataFrame:
         price.alias("current_price"),
         money("market_cap").alias("market_cap"),
         money("total_volume").alias("total_volume"),
-        F.try_variant_get(v, "$.market_cap_rank", "int").alias("market_cap_rank"),
+        as_whole(v, "$.market_cap_rank").alias("market_cap_rank"),
         F.lit(None).cast("double").alias("circulating_supply"),
         F.when(F.col("parsed"), price.isNotNull()).alias("has_data"),
         "run_id", "fetched_at",
@@ -184,11 +204,9 @@ def _pair_parts(elem: Column):
 
 def chart_bodies(landings: DataFrame) -> DataFrame:
     """Price-chart landings whose body is strictly a JSON object, with the body as a VARIANT."""
-    rows = landings.filter((F.col("endpoint") == CHART) & F.col("body").isNotNull()).select(
-        "landing_id", "run_id", "fetched_at", "coin_id", "body",
-        (F.coalesce(json_kind("body"), F.lit("invalid")) == "object").alias("_object"))
-    return rows.filter("_object").select(
-        "landing_id", "run_id", "fetched_at", "coin_id", F.try_parse_json("body").alias("_v"))
+    rows = with_json(landings.filter((F.col("endpoint") == CHART) & F.col("body").isNotNull()).select(
+        "landing_id", "run_id", "fetched_at", "coin_id", "body"))
+    return rows.filter("_kind = 'object'").select("landing_id", "run_id", "fetched_at", "coin_id", "_v")
 
 
 def _series(bodies: DataFrame, path: str, name: str) -> DataFrame:
