@@ -658,7 +658,11 @@ def refresh_report(landings, staged_quotes, pipeline_runs, coin_versions, daily_
 def daily_load_batch(landings: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame,
                      pipeline_runs: DataFrame) -> DataFrame:
     """Stage every valid market-list payload and load it, in one batch: what the daily-load stream produces."""
-    ingested = snapshot_ingest(landings)
+    return load_ingested(snapshot_ingest(landings), coin_versions, daily_facts, pipeline_runs)
+
+
+def load_ingested(ingested: DataFrame, coin_versions: DataFrame, daily_facts: DataFrame, pipeline_runs: DataFrame) -> DataFrame:
+    """The daily facts that rows of ``snapshot_ingest`` add to the warehouse."""
     staged = global_position(ingested, [F.col("landing_id").asc(), F.col("position").asc()], "staging_id", "bigint")
     rows = staged.join(pipeline_runs.select("run_id", "started_at"), "run_id", "inner").withColumn(
         "snapshot_date", utc_date("started_at"))
@@ -666,10 +670,14 @@ def daily_load_batch(landings: DataFrame, coin_versions: DataFrame, daily_facts:
     return new_daily_facts(rows, versioned, dimension, daily_facts, coin_versions)
 
 
-def first_seen_points(landings: DataFrame, coin_versions: DataFrame) -> DataFrame:
-    """Chart points of tracked coins, each (coin, timestamp) once from the earliest fetched landing."""
-    current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
-    points = chart_points(landings).join(current, "coin_id", "inner")
+def earliest_fetched(points: DataFrame) -> DataFrame:
+    """Each (coin_id, observation_timestamp) once, from the earliest fetched landing."""
     w = Window.partitionBy("coin_id", "observation_timestamp").orderBy("fetched_at", "landing_id", "position")
-    first = points.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return first.select("coin_id", "observation_timestamp", "coin_key", *_intraday_values())
+    return points.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def first_seen_points(landings: DataFrame, coin_versions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Chart points of tracked coins, each (coin, timestamp) once from the earliest fetched landing; ``keep`` adds columns."""
+    current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
+    first = earliest_fetched(chart_points(landings).join(current, "coin_id", "inner"))
+    return first.select("coin_id", "observation_timestamp", "coin_key", *_intraday_values(), *(keep or []))
