@@ -53,12 +53,13 @@ def distinct_words(line: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, line): numbers, from 0, of the lines that are similar to an earlier line.
 
     Earlier is a smaller doc_id, or the same document and a smaller number. Every
     line with an earlier match counts, also when that match is removed itself. Lines
-    with equal word sets are represented by the first of them in the join.
+    with equal word sets are represented by the first of them in the join. Lines
+    without words are similar to none.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "lines")
@@ -76,7 +77,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
         .select("doc_id", "line", word_keys(F.col("words"), ranks).alias("keys"))
         .withColumn("n", F.size("keys"))
-        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), bits.alias("bits"), rare.alias("rare")), "lines").where(F.col("n") >= min_words)
+        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), bits.alias("bits"), rare.alias("rare")), "lines").where("n > 0")
 
     place = F.struct("doc_id", "line")
     equal = step(lines.groupBy("same", "n", "bits").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
@@ -84,7 +85,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     judged = lines.join(equal, ["same", "n", "bits"], "left")
     copies = step(judged.where(place > F.col("first")).select("doc_id", "line"), "copies")
     posted = step(
-        judged.where(F.col("first").isNull() | (place == F.col("first")))
+        # One word more or less already makes the shortest lines dissimilar, so only equal sets match them.
+        judged.where((F.col("first").isNull() | (place == F.col("first"))) & (F.col("n") >= threshold * (F.col("n") + 1) - 1e-9))
         .select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word")), "posted")
     scratch.drop("lines")
 
@@ -136,15 +138,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     return step(copies.union(matched).union(others).distinct(), "removed")
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with every line removed from ``text`` that is similar to an earlier line.
 
-    Lines end at line feeds and words at spaces; case and punctuation count. Lines of
-    fewer than ``min_words`` distinct words stay, and so do all documents, with an
-    empty text if need be. Null texts stay null, and rows without doc_id stay as they
+    Lines end at line feeds and words at spaces; case and punctuation count. Lines
+    without words stay, and so do all documents, with an empty text if need be. Null texts stay null, and rows without doc_id stay as they
     are. Rows that share a doc_id lose the same line numbers.
     """
-    removed = repeated_lines(docs, threshold, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_removed"))
+    removed = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_removed"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
     joined = docs.join(removed.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
