@@ -85,3 +85,12 @@ def test_odd_rows(spark):
     assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (4, 3), (9, 9)]
     assert sorted(r.doc_id for r in simhash.keep_first(docs).collect()) == [1, 3, 9]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids_lose_only_near_duplicates(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(200)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (None, c), (5, c), (7, c), (7, d), (7, e), (7, e), (8, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.text[0], r.doc_id) for r in simhash.keep_first(docs).collect())
+    assert got == [("a", None), ("b", None), ("c", 5), ("d", 7), ("e", 7)]
+    assert simhash.keep_first(docs.limit(0)).count() == 0

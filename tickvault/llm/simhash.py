@@ -177,8 +177,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, seed:
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, max_bits: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group left: the one with the smallest doc_id."""
-    found = near_duplicates(docs, shingle, max_bits, seed)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """``docs`` with one document of each near-duplicate group left: the one with the smallest doc_id.
+
+    Groups go by text alone, so rows without doc_id and different texts under one
+    doc_id lose only near duplicates. A row without doc_id stays if its whole group has none.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash")
+    print_of = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle, seed) for t in texts], dtype="uint64").astype("int64"), "bigint")
+    digest = F.xxhash64("text")
+    prints = scratch.save(docs.select("doc_id", digest.alias("digest"), print_of("text").alias("fingerprint")), "prints")
+    # Fingerprints are the nodes here: ids may be missing or shared.
+    distinct = scratch.save(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "distinct")
+    joined = connected_components(link_fingerprints(distinct, max_bits), scratch)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = (
+        prints.join(joined, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("_group")).agg(F.min(order).alias("first"))
+        .select("_group", F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest"))
+    )
+    first = scratch.save(first, "first")
+    kept = docs.join(first, (digest == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Equal texts under one doc_id all match their group's first row.
+    return kept.dropDuplicates(["_group"]).select(*docs.columns)
