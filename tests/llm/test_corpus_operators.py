@@ -140,6 +140,17 @@ def test_classifiers_on_held_out_documents(spark):
     assert toxicity.score_documents(docs, toxicity.fit_tagger(docs, nothing)).where("score >= 0.5").count() == 0
 
 
+def test_toxic_words_in_text_without_spaces():
+    # A made-up insult for the test.
+    tagger = toxicity.Tagger({"grumblefool": 12.0, "gru-": 1.0}, scale=(-4.0, 8.0))
+    for plain, sign in (("word", ","), ("word", "/"), ("天気は晴れです", "")):
+        clean = sign.join([plain] * 100)
+        toxic = sign.join([clean, "grumblefool", clean])
+        assert tagger.tag(toxic)[0] > 0.5 > tagger.tag(clean)[0] and tagger.tag(toxic)[1] == [(0, len(toxic))]
+        assert not any(len(t) >= 200 for t in tagger.seen)
+    assert tagger.tag("/".join(f"gru{chr(97 + i)}" for i in range(26)) * 9)[0] < 0.5
+
+
 def test_long_runs_of_common_words(spark):
     text = "the of " * 200_000 + "old house stands"
     row = spark.createDataFrame([(text,)], "text string").select(spots.spot_signatures(F.col("text")).alias("s")).first()

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tickvault.llm.common import Scratch
 from tickvault.llm.labelled import labelled_sample
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Thai to Lao, Burmese, Khmer, kana, and Chinese characters: written without spaces, so other letters next to them are words of their own.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+LETTERS = re.compile(rf"[^\W\d_{UNSPACED}]+|(?:(?=[{UNSPACED}])[^\W\d_])+")
 STEMS = (3, 4, 5, 6)
 REACH = 4  # tokens on each side of a tagged word in a training window
+LONG = 200  # characters from which a token is text without white space
 GAPS = 512  # runs of plain tokens beyond this length have forgotten what came before
 
 
@@ -36,15 +39,24 @@ class Tagger:
     seen: dict[str, float] = field(default_factory=dict, repr=False)
 
     def weigh(self, token: str) -> float:
-        """Weight of a raw token for the toxic state beyond the bias; 0 for plain tokens."""
+        """Weight of a raw token for the toxic state beyond the bias; 0 for plain tokens.
+
+        Short tokens are weighed by all their letter runs and remembered. Long ones are
+        text without white space and weigh as much as their heaviest run, so that
+        chance stems in long codes do not add up.
+        """
+        if len(token) >= LONG:
+            return max((self.weigh_runs([run]) for run in set(LETTERS.findall(token.lower()))), default=0.0)
         found = self.seen.get(token)
         if found is None:
             if len(self.seen) > 1_000_000:
                 self.seen.clear()
-            parts = {u for run in LETTERS.findall(token.lower()) for u in units(run)} if len(token) < 200 else set()
-            found = self.seen[token] = sum(self.weights.get(u, 0.0) for u in sorted(parts))
+            found = self.seen[token] = self.weigh_runs(LETTERS.findall(token.lower()))
         return found
 
+    def weigh_runs(self, runs: list[str]) -> float:
+        return sum(self.weights.get(u, 0.0) for u in sorted({u for run in runs for u in units(run)}))
+
     def marginals(self, extra: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the tokens that carry weight, and each one's probability to be toxic.
 
@@ -147,7 +159,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_u
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     sample = scratch.save(labelled_sample(docs, labels, "toxic", max_rows), "sample")
-    sequence = sample.select("label", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)).alias("words"))
+    sequence = sample.select("label", F.regexp_extract_all(F.lower("text"), F.lit(rf"[\p{{L}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]+"), F.lit(0)).alias("words"))
     triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     single = (
         sequence.withColumn("low", F.coalesce(F.array_min(triples), F.lit(0)))
