@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickvault.llm import mixing, packing, quality, sharding, spots, topk, toxicity
+from tickvault.llm.labelled import held_out
 
 SCHEMA = "doc_id bigint, text string, source string, size int, shard string, length int"
 ODD = [(1, None, None, 1, "a", 1), (2, "", "x", 1, "a", 1), (3, "one two", "x", 1, "a", 1), (3, "one two", "x", 1, "a", 1),
@@ -140,6 +141,15 @@ def test_classifiers_on_held_out_documents(spark):
     assert toxicity.score_documents(docs, toxicity.fit_tagger(docs, nothing)).where("score >= 0.5").count() == 0
 
 
+def test_grades_rest_on_all_of_8000_ratings(spark):
+    ids = spark.range(11_000).select(F.col("id").alias("doc_id")).where(~held_out()).orderBy(F.xxhash64("doc_id")).limit(8000).collect()
+    # Only the last ratings of the sample have the upper grade.
+    rows = [(r.doc_id, "fine words" if k < 6000 else "other signs", int(k >= 6000)) for k, r in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    grader = quality.fit_grader(docs, docs.select("doc_id", "quality"))
+    assert grader.above("other signs")[0] > 0.9 and grader.above("fine words")[0] < 0.1
+
+
 def test_toxic_words_in_text_without_spaces():
     # A made-up insult for the test.
     tagger = toxicity.Tagger({"grumblefool": 12.0, "gru-": 1.0}, scale=(-4.0, 8.0))

@@ -10,7 +10,9 @@ from operator import eq
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tickvault.llm.common import Scratch
 from tickvault.llm.labelled import labelled_sample
@@ -65,24 +67,48 @@ class Grader:
         return 1 / (1 + np.exp(self.thresholds - self.weights[places] @ shares))
 
 
-def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grade: np.ndarray, grades: int, width: int, rounds: int = 300, rate: float = 0.5, decay: float = 1e-5) -> Grader:
-    """Fit weights and ordered thresholds by gradient steps on the likelihood of ``grade`` (0 to ``grades`` - 1)."""
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(p) for p, _ in rows])
-    place, share = np.concatenate([p for p, _ in rows]), np.concatenate([s for _, s in rows])
+def pack(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
+    """All hashed documents of a partition as one block: row, place and share of each feature, and the rows' grades."""
+    held = [(np.frombuffer(r.places, np.int32), np.frombuffer(r.shares, np.float32), r.label) for r in rows]
+    if held:
+        places, shares, grade = zip(*held)
+        row = np.repeat(np.arange(len(held), dtype=np.int32), [len(p) for p in places])
+        yield row, np.concatenate(places), np.concatenate(shares), np.array(grade)
+
+
+def slopes(block: tuple[np.ndarray, ...], weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Slope of a block's log-likelihood in each weight, then in each threshold."""
+    row, place, share, grade = block
+    size, grades = len(grade), len(thresholds) + 1
+    pull = np.bincount(row, weights[place] * share, size)
+    edge = np.r_[-np.inf, thresholds, np.inf]
+    with np.errstate(over="ignore"):
+        at = 1 / (1 + np.exp(-(edge[None] - pull[:, None])))
+    low, high = at[np.arange(size), grade], at[np.arange(size), grade + 1]
+    chance = np.maximum(high - low, 1e-12)
+    dlow, dhigh = low * (1 - low) / chance, high * (1 - high) / chance
+    return np.r_[
+        np.bincount(place, (dlow - dhigh)[row] * share, len(weights)),
+        np.bincount(grade, dhigh, grades)[:-1] - np.bincount(grade, dlow, grades)[1:],
+    ]
+
+
+def fit_grades(blocks: RDD, counts: np.ndarray, width: int, rounds: int = 300, rate: float = 0.5, decay: float = 1e-5) -> Grader:
+    """Fit weights and ordered thresholds by gradient steps on the likelihood of the grades in ``blocks``.
+
+    ``counts`` has the number of documents of each grade. Every step sums the blocks'
+    slopes, so the driver holds weights only.
+    """
+    total = counts.sum()
     weights = np.zeros(width)
-    below = np.array([(grade <= k).mean() for k in range(grades - 1)]).clip(1e-3, 1 - 1e-3)
+    below = (counts.cumsum()[:-1] / total).clip(1e-3, 1 - 1e-3)
     thresholds = np.log(below / (1 - below))
-    speed, speed_t = np.full(width, 1e-10), np.full(grades - 1, 1e-10)
+    speed, speed_t = np.full(width, 1e-10), np.full(len(thresholds), 1e-10)
     for _ in range(rounds):
-        pull = np.bincount(row, weights[place] * share, len(rows))
-        edge = np.r_[-np.inf, thresholds, np.inf]
-        with np.errstate(over="ignore"):
-            at = 1 / (1 + np.exp(-(edge[None] - pull[:, None])))
-        low, high = at[np.arange(len(rows)), grade], at[np.arange(len(rows)), grade + 1]
-        chance = np.maximum(high - low, 1e-12)
-        dlow, dhigh = low * (1 - low) / chance, high * (1 - high) / chance
-        slope = np.bincount(place, (dlow - dhigh)[row] * share, width) / len(rows) - decay * weights
-        slope_t = (np.bincount(grade, dhigh, grades)[:-1] - np.bincount(grade, dlow, grades)[1:]) / len(rows)
+        model = blocks.context.broadcast((weights, thresholds))
+        slope, slope_t = np.split(blocks.map(lambda block, model=model: slopes(block, *model.value)).reduce(np.add) / total, [width])
+        model.destroy()
+        slope = slope - decay * weights
         speed += slope**2
         speed_t += slope_t**2
         weights += rate * slope / np.sqrt(speed)
@@ -90,26 +116,36 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grade: np.ndarray, gra
     return Grader(weights, thresholds)
 
 
-def fit_grader(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4000, width: int = 1 << 16) -> Grader:
+def fit_grader(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 8000, width: int = 1 << 16) -> Grader:
     """Fit on the graded ratings (doc_id, ``label`` from 0 up) of at most ``max_rows`` documents.
 
-    The driver holds the sample's hashed words, so ``max_rows`` bounds its memory.
+    The sample's hashed words stay in Spark, in blocks of at least about 500 documents.
     Any number of grades is allowed; with fewer than two, every document gets the grade seen.
     """
-    sample = Scratch(docs.sparkSession, "quality").save(labelled_sample(docs, labels, label, max_rows), "sample")
+    spark = docs.sparkSession
+    sample = Scratch(spark, "quality").save(labelled_sample(docs, labels, label, max_rows), "sample")
     blank = Grader(np.zeros(width), np.zeros(0))
+    seen = {r.grade: r["count"] for r in sample.groupBy(F.greatest("label", F.lit(0)).alias("grade")).count().collect()}
+    counts = np.array([seen.get(k, 0) for k in range(max(seen, default=0) + 1)])
+    if len(counts) < 2:
+        return blank
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [blank.features(t) for t in batch["text"]]
-            yield pd.DataFrame({"places": [p for p, _ in rows], "shares": [s for _, s in rows], "label": batch["label"].clip(lower=0)})
-
-    rows = sample.mapInPandas(run, "places array<int>, shares array<float>, label int").toPandas()
-    grades = int(rows["label"].max()) + 1 if len(rows) else 1
-    if grades < 2:
-        return blank
-    pairs = [(np.asarray(p, np.int32), np.asarray(s, np.float32)) for p, s in zip(rows["places"], rows["shares"])]
-    return fit_grades(pairs, rows["label"].to_numpy(int), grades, width)
+            rows = []
+            for text in batch["text"]:
+                places, shares = blank.features(text)
+                places, own = np.unique(places, return_inverse=True)
+                rows.append((places.astype(np.int32).tobytes(), np.bincount(own, shares, len(places)).astype(np.float32).tobytes()))
+            yield pd.DataFrame(rows, columns=["places", "shares"]).assign(label=batch["label"].clip(lower=0).to_numpy())
+
+    parts = int(max(1, min(spark.sparkContext.defaultParallelism, counts.sum() // 500)))
+    hashed = sample.mapInPandas(run, "places binary, shares binary, label int").repartition(parts)
+    blocks = hashed.rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_grades(blocks, counts, width)
+    finally:
+        blocks.unpersist()
 
 
 def grade_documents(docs: DataFrame, grader: Grader, grade: int = 1, least: float = 0.5) -> DataFrame:
