@@ -1,15 +1,14 @@
-"""Remove passages that also start earlier, by a depth-limited radix sort of text positions.
+"""Remove passages that also start earlier, by grouping text positions by hashes.
 
 Two positions hold the same window when their next ``length`` bytes are equal.
-Suffixes are ordered no deeper than that, one digit after the other, and a
-position leaves the sort as soon as it is alone in its group:
+Positions are grouped in three steps, and one leaves as soon as it is alone in its group:
 
-1. The first digit is the gram of ``GRAM`` bytes with the lowest hash within the
+1. The first key is the gram of ``GRAM`` bytes with the lowest hash within the
    window. Equal windows choose the same gram, and neighbouring windows mostly share
    it, so a run of windows costs one row instead of one row for each byte.
-2. The second digit is the run's whole text. A run found in an earlier document is
+2. The second key is the run's whole text. A run found in an earlier document is
    repeated in full.
-3. Only runs that share a gram but differ in text are ordered window by window.
+3. Only runs that share a gram but differ in text are compared window by window, by a hash of each.
 """
 
 from __future__ import annotations
