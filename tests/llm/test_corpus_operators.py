@@ -150,6 +150,19 @@ def test_grades_rest_on_all_of_8000_ratings(spark):
     assert grader.above("other signs")[0] > 0.9 and grader.above("fine words")[0] < 0.1
 
 
+def test_documents_that_share_a_passage_are_no_copies(spark):
+    # Made-up words and a made-up insult for the test; the passage has the lowest hash of all three-word sequences.
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    passage = spark.range(200_000).select(F.min_by(word, F.xxhash64(word, F.lit("of"), F.lit("it")))).first()[0] + " of it"
+    rng = random.Random(6)
+    rows = []
+    for i in range(100):
+        own = ["".join(rng.choices("klmnopqrst", k=8)) for _ in range(30)]
+        rows.append((i, " ".join([passage, *own, "grumblefool"] if i % 4 == 0 else own), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert toxicity.fit_tagger(docs, docs.select("doc_id", "toxic")).weigh("grumblefool") > 0
+
+
 def test_toxic_words_in_text_without_spaces():
     # A made-up insult for the test.
     tagger = toxicity.Tagger({"grumblefool": 12.0, "gru-": 1.0}, scale=(-4.0, 8.0))

@@ -153,17 +153,20 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_u
 
     A token counts as toxic when its document is labelled so and the token has a word
     part that is found, among the sampled documents, nearly only in toxic ones. For
-    that count, documents that share the lowest hash of their three-word
-    sequences (mostly copies of each other) count once. Each document gives up to ``windows`` windows of tokens. With
+    that count, copies count once: documents that share the lowest hash of their
+    three-word sequences, and half of all these sequences. Each document gives up to ``windows`` windows of tokens. With
     no toxic label every document gets the same low score.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     sample = scratch.save(labelled_sample(docs, labels, "toxic", max_rows), "sample")
     sequence = sample.select("label", F.regexp_extract_all(F.lower("text"), F.lit(rf"[\p{{L}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]+"), F.lit(0)).alias("words"))
     triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    sequence = sequence.withColumn("triples", F.array_distinct(triples)).withColumn("low", F.coalesce(F.array_min("triples"), F.lit(0)))
+    first = sequence.groupBy("label", "low").agg(F.max("triples").alias("first"))
+    copy = 3 * F.size(F.array_intersect("triples", "first")) >= F.size("triples") + F.size("first")
     single = (
-        sequence.withColumn("low", F.coalesce(F.array_min(triples), F.lit(0)))
-        .groupBy("label", "low").agg(F.array_distinct(F.max("words")).alias("words"))
+        sequence.join(first, ["label", "low"]).withColumn("own", F.when(~copy, F.xxhash64("triples")))
+        .groupBy("label", "low", "own").agg(F.array_distinct(F.max("words")).alias("words"))
     )
     stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS]
     counted = single.select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("unit")).groupBy("unit").agg(
