@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import line_dedup, mixing, packing, quality, repeats, sharding, simhash, spots, topk, toxicity
+from tickvault.llm import clustering, codes, line_dedup, mixing, packing, passages, quality, repeats, sharding, simhash, spots, topk, toxicity
 from tickvault.llm.common import documents
 from tickvault.llm.labelled import held_out
+from tickvault.llm.vectors import whole_vectors
 
 
 def tokenizer_files(folder: str | None = None) -> tuple[str, str]:
@@ -80,3 +82,30 @@ def distinct_lines(spark: SparkSession, base: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Every document's spot-signature fingerprint, compared with its edited text's and the next document's."""
     return spots.compare_edited(documents(spark, base))
+
+
+def embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The embeddings in whole 1024ths of each component."""
+    return whole_vectors(spark.read.parquet(os.path.join(base, "embeddings.parquet")), "embedding", 1024)
+
+
+def shared_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the words of 13-word passages that a document with a smaller id holds."""
+    return passages.remove_shared(documents(spark, base), 13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Eight clusters of the 64-component embeddings after ten rounds, started from vectors picked by a hash of their id."""
+    vectors = embeddings(spark, base).where(F.size("vector") == 64)
+    picked = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return clustering.cluster_vectors(vectors, clustering.first_centroids(vectors, 8, picked), 10)
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as a four-byte code, with its error and that of all embeddings with its label."""
+    coded, codebooks = codes.compress_vectors(embeddings(spark, base), 4, 256, 4)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
