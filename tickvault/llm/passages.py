@@ -93,7 +93,7 @@ def _per_document(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
 
 def shared_windows(docs: DataFrame, length: int, scratch: Scratch, shard_words: int, crowd: int) -> DataFrame:
     """(doc_id, starts): the windows of each document whose words a document with a smaller id holds too."""
-    gram = max(1, (length + 1) // 2)
+    gram = max(1, length // 3)  # shorter grams make longer and fewer runs, but stand in more documents by chance
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def step(df: DataFrame, name: str) -> DataFrame:
