@@ -3,15 +3,14 @@
 import csv
 import glob
 
-from pyspark.sql import functions as F
-
 from tickvault.operators import warehouse as W
 from tickvault.plans import jobs
-from tickvault.sources.tables import Warehouse, appended_path, table_path
+from tickvault.sources.tables import Warehouse
+
+AS_OF = "2026-03-31T00:00:00Z"
 
 
-def _rows(spark, path):
-    df = spark.read.parquet(path)
+def _rows(df):
     return sorted((tuple(str(v) for v in r) for r in df.select(*sorted(df.columns)).collect()))
 
 
@@ -20,10 +19,9 @@ def test_warehouse_load_is_repeatable_and_complete(spark, data_dir, tmp_path):
     first, second = str(tmp_path / "a"), str(tmp_path / "b")
     counts = jobs.warehouse_load_job(spark, base, first, "2026-03-31T18:00:00Z")
     jobs.warehouse_load_job(spark, base, second, "2026-03-31T18:00:00Z")
-    for table in ("coin_versions", "pipeline_runs"):
-        assert _rows(spark, table_path(first, table)) == _rows(spark, table_path(second, table))
-    assert _rows(spark, appended_path(first, "daily_facts")) == _rows(spark, appended_path(second, "daily_facts"))
-    after = Warehouse(spark, [first, base])
+    after, other = Warehouse(spark, [first, base]), Warehouse(spark, [second, base])
+    for table in ("coin_versions", "pipeline_runs", "daily_facts", "dim_date"):
+        assert _rows(after.table(table)) == _rows(other.table(table))
     assert W.pending_runs(after.pipeline_runs).count() == 0
     assert after.daily_facts.count() == Warehouse(spark, base).daily_facts.count() + counts["facts_inserted"]
     assert after.coin_versions.filter("is_current").groupBy("coin_id").count().filter("count > 1").count() == 0
@@ -35,14 +33,13 @@ def test_prune_and_settle_and_changes(spark, data_dir, tmp_path):
     base = f"{data_dir}/odd"
     out = str(tmp_path / "o")
     removed = jobs.prune_intraday_job(spark, base, out, "2026-03-31T00:00:00Z", 2)
-    kept = spark.read.parquet(table_path(out, "intraday_facts")).count()
-    assert kept + removed == Warehouse(spark, base).intraday_facts.count()
-    jobs.settle_job(spark, base, out)
-    ledger = spark.read.parquet(table_path(out, "paper_transactions"))
-    assert ledger.filter(F.col("status") != "accepted").count() == 0
-    jobs.apply_changes_job(spark, base, out)
-    holdings = spark.read.parquet(table_path(out, "portfolio_holdings"))
-    portfolios = spark.read.parquet(table_path(out, "portfolios"))
+    kept = Warehouse(spark, [out, base]).intraday_facts.count()
+    assert removed > 0 and kept + removed == Warehouse(spark, base).intraday_facts.count()
+    jobs.settle_job(spark, base, out, AS_OF)
+    jobs.apply_changes_job(spark, base, out, AS_OF)
+    after = Warehouse(spark, [out, base])
+    assert after.order_outcomes.count() == after.trade_orders.count()
+    holdings, portfolios = after.portfolio_holdings, after.portfolios
     assert holdings.join(portfolios, holdings.portfolio_id == portfolios.id, "left_anti").count() == 0
     assert holdings.groupBy("portfolio_id", "coin_symbol").count().filter("count > 1").count() == 0
 
@@ -77,7 +74,7 @@ def test_appended_rows_are_read_with_the_table(spark, data_dir, tmp_path):
     again = W.intraday_ingest(after.payload_landings, after.coin_versions, after.intraday_facts)["points"]
     assert again.count() == 0
     staged_out = str(tmp_path / "s")
-    jobs.snapshot_ingest_job(spark, base, staged_out)
+    jobs.snapshot_ingest_job(spark, base, staged_out, AS_OF)
     rerun = Warehouse(spark, [staged_out, base])
     new = W.snapshot_ingest(rerun.payload_landings).join(rerun.staged_quotes.select("run_id").distinct(), "run_id", "left_anti")
     assert new.count() == 0

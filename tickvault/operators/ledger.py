@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.metrics import dbl, symbol_key, utc_date
 from tickvault.operators.fold import KeyFold, ordered_fold
 from tickvault.operators.ordering import pick_first
+from tickvault.sources.tables import JOB_TABLES
 
 CENT = Decimal("0.01")
 DEFAULT_INITIAL_CASH = Decimal("100000.00")
@@ -118,11 +119,7 @@ PRICE_ORDER_COLUMNS = ["order_id", "run_id", "symbol", "price", "total_value"]
 
 # ------------------------------------------------------------------ settling
 
-LEDGER_SCHEMA = (
-    "order_id bigint, account_id bigint, seq bigint, symbol string, side string, status string, reason string, "
-    "price decimal(38,18), quantity decimal(30,8), total_value decimal(20,2), realized_profit decimal(20,2), "
-    "cash_after decimal(20,2), held_after decimal(30,8), average_cost_after double"
-)
+LEDGER_SCHEMA = JOB_TABLES["order_outcomes"]
 
 
 class AccountFold(KeyFold):

@@ -136,9 +136,9 @@ SNAPSHOT_INGEST_COLUMNS = [
 
 
 def not_staged(ingested: DataFrame, staged_quotes: DataFrame) -> DataFrame:
-    """Rows of payloads that are not staged yet: none of the run's stored rows has the payload's fetch time."""
-    known = staged_quotes.select("run_id", "ingested_at").distinct()
-    return ingested.join(known, ["run_id", "ingested_at"], "left_anti").select(*ingested.columns)
+    """Rows of payloads that are not staged yet: some coin has no row with the payload's run and fetch time."""
+    missing = ingested.join(staged_quotes.select("run_id", "ingested_at", "coin_id"), ["run_id", "ingested_at", "coin_id"], "left_anti")
+    return ingested.join(missing.select("landing_id").distinct(), "landing_id", "left_semi").select(*ingested.columns)
 
 
 def as_staged_rows(ingested: DataFrame, staged_quotes: DataFrame) -> DataFrame:
@@ -240,8 +240,8 @@ def version_staged_rows(coin_versions: DataFrame, staged_rows: DataFrame) -> tup
     seq = seq.withColumn("_idx", F.row_number().over(order)).withColumn(
         "action",
         F.when(F.col("_seed"), F.lit(None).cast("string"))
-        .when(first, F.lit("inserted"))
-        .when((F.col("symbol") != prev_symbol) | (F.col("name") != prev_name), F.lit("updated"))
+        .when(first & (F.col("_base") == 0), F.lit("inserted"))
+        .when(first | (F.col("symbol") != prev_symbol) | (F.col("name") != prev_name), F.lit("updated"))
         .otherwise(F.lit("unchanged")),
     )
     opens = F.coalesce(F.col("action").isin("inserted", "updated"), F.lit(False))
@@ -313,9 +313,15 @@ def _fact_values(rows: DataFrame) -> list[Column]:
     ]
 
 
-def existing_coin_dates(daily_facts: DataFrame, coin_versions: DataFrame) -> DataFrame:
-    """(coin_id, snapshot_date) pairs that already have a fact under any version of the coin."""
-    return daily_facts.select("coin_key", date_from_key("date_key").alias("snapshot_date")).join(
+def existing_coin_dates(daily_facts: DataFrame, coin_versions: DataFrame, planned: DataFrame) -> DataFrame:
+    """(coin_id, snapshot_date) pairs that already have a fact under any version of the coin.
+
+    Only dates between the first and the last ``snapshot_date`` of ``planned`` are
+    looked up; the two bounds are scalars, so the scan skips the rest of the history.
+    """
+    first, last = scalar_columns(planned.agg(
+        F.min(date_key_of("snapshot_date")).alias("_first"), F.max(date_key_of("snapshot_date")).alias("_last")))
+    return daily_facts.filter(F.col("date_key").between(first, last)).select("coin_key", date_from_key("date_key").alias("snapshot_date")).join(
         coin_versions.select("coin_key", "coin_id"), "coin_key").select("coin_id", "snapshot_date").distinct()
 
 
@@ -326,7 +332,7 @@ def new_daily_facts(staged_rows: DataFrame, versioned_rows: DataFrame, dimension
                             ["coin_id", "run_id", "staging_id"])
     w = Window.partitionBy("coin_id", "snapshot_date").orderBy("run_id", "staging_id")
     firsts = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    fresh = firsts.join(existing_coin_dates(daily_facts, coin_versions), ["coin_id", "snapshot_date"], "left_anti")
+    fresh = firsts.join(existing_coin_dates(daily_facts, coin_versions, staged_rows), ["coin_id", "snapshot_date"], "left_anti")
     keys = dimension.select("coin_id", "version_no", "coin_key")
     return fresh.join(keys, ["coin_id", "version_no"], "left").select(
         "coin_id", date_key_of("snapshot_date").alias("date_key"), "run_id", "staging_id", *_fact_values(fresh),
@@ -442,19 +448,23 @@ def intraday_ingest(landings: DataFrame, coin_versions: DataFrame, intraday_fact
     return {"points": new, "counts": counts}
 
 
+def retention_start(as_of, retention_days: int) -> Column:
+    """The oldest observation time that a retention window keeps."""
+    return ts_lit(as_datetime(as_of) - _dt.timedelta(days=retention_days))
+
+
 def prune_intraday(intraday_facts: DataFrame, as_of, retention_days: int | None = 2) -> DataFrame:
     """Rows kept by the retention window: not strictly older than as_of minus ``retention_days`` days."""
     if retention_days is None:
         return intraday_facts
-    cutoff = as_datetime(as_of) - _dt.timedelta(days=retention_days)
-    return intraday_facts.filter(F.col("observation_timestamp") >= ts_lit(cutoff))
+    return intraday_facts.filter(F.col("observation_timestamp") >= retention_start(as_of, retention_days))
 
 
 def pruned_count(intraday_facts: DataFrame, as_of, retention_days: int | None = 2) -> DataFrame:
     if retention_days is None:
         return intraday_facts.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("rows_pruned"))
-    cutoff = as_datetime(as_of) - _dt.timedelta(days=retention_days)
-    return intraday_facts.agg(F.count_if(F.col("observation_timestamp") < ts_lit(cutoff)).alias("rows_pruned"))
+    old = F.col("observation_timestamp") < retention_start(as_of, retention_days)
+    return intraday_facts.agg(F.count_if(old).alias("rows_pruned"))
 
 
 # ---------------------------------------------------------------- backfill
@@ -471,7 +481,7 @@ def backfill_plan(coin_versions: DataFrame, daily_facts: DataFrame, end_date, da
     start = as_date(end_date) - _dt.timedelta(days=days - 1)
     coins = coin_versions.select("coin_id").distinct()
     plan = date_range_plan(coins, start, end_date)
-    return plan.join(existing_coin_dates(daily_facts, coin_versions), ["coin_id", "snapshot_date"], "left_anti")
+    return plan.join(existing_coin_dates(daily_facts, coin_versions, plan), ["coin_id", "snapshot_date"], "left_anti")
 
 
 def history_outcomes(plan: DataFrame, landings: DataFrame, daily_facts: DataFrame, coin_versions: DataFrame) -> DataFrame:
@@ -484,7 +494,7 @@ def history_outcomes(plan: DataFrame, landings: DataFrame, daily_facts: DataFram
         "landing_id", "parsed", "has_data", "symbol", "name", "current_price", "market_cap", "total_volume",
         "market_cap_rank", "run_id", "fetched_at")
     payload = newest.join(parsed, "landing_id", "left")
-    present = existing_coin_dates(daily_facts, coin_versions).withColumn("_present", F.lit(True))
+    present = existing_coin_dates(daily_facts, coin_versions, plan).withColumn("_present", F.lit(True))
     j = plan.join(present, ["coin_id", "snapshot_date"], "left").join(payload, ["coin_id", "snapshot_date"], "left")
     outcome = (
         F.when(F.coalesce("_present", F.lit(False)), "skipped")
@@ -593,9 +603,14 @@ def gap_recovery(landings: DataFrame, coin_versions: DataFrame, daily_facts: Dat
 
 # ------------------------------------------------------------------ refresh
 
-def runs_with_new_staging(pipeline_runs: DataFrame, new_staged: DataFrame) -> DataFrame:
-    """The run audit as a refresh sees it: runs that just staged rows count as succeeded, unloaded snapshot runs."""
-    new_runs = new_staged.groupBy("run_id").agg(F.min("ingested_at").alias("_at"), F.count(F.lit(1)).alias("_rows"))
+def runs_with_new_staging(pipeline_runs: DataFrame, new_staged: DataFrame, staged_quotes: DataFrame) -> DataFrame:
+    """The run audit as a refresh sees it: runs that just staged rows count as succeeded, unloaded snapshot runs.
+
+    Their row count covers all their staged rows, those stored before (``staged_quotes``) included.
+    """
+    new_runs = new_staged.groupBy("run_id").agg(F.min("ingested_at").alias("_at"), F.count(F.lit(1)).alias("_new"))
+    before = staged_quotes.join(new_runs, "run_id", "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("_before"))
+    new_runs = new_runs.join(before, "run_id", "left").select("run_id", "_at", (F.col("_new") + F.coalesce("_before", F.lit(0))).alias("_rows"))
     known = pipeline_runs.join(new_runs, "run_id", "left").select(
         "run_id",
         F.when(F.col("_rows").isNotNull(), F.lit(SNAPSHOT_PIPELINE)).otherwise(F.col("pipeline_name")).alias("pipeline_name"),
@@ -626,7 +641,7 @@ def refresh_cycle(landings: DataFrame, staged_quotes: DataFrame, pipeline_runs:
     # The new staging rows feed the run audit, the load and the intraday points; write them once.
     new_staged = materialize(as_staged_rows(new_rows, staged_quotes), "refresh-staged")
     staging = staged_quotes.unionByName(new_staged)
-    runs = runs_with_new_staging(pipeline_runs, new_staged)
+    runs = runs_with_new_staging(pipeline_runs, new_staged, staged_quotes)
     load = warehouse_load(coin_versions, staging, runs, daily_facts)
     dimension = load["dimension"].select(
         "coin_key", "coin_id", "symbol", "name", "valid_from", "valid_to", "is_current", "image_url")

@@ -1,208 +1,330 @@
-"""Jobs that write: staging, warehouse load, backfill, pruning, the trade ledger, change requests, CSV export.
-
-Every job reads the warehouse under ``base`` (one folder or a list, see
-``Warehouse``) and writes the tables it changes under ``out``, a different
-folder, so no plan overwrites a path it reads. Tables are written whole in
-overwrite mode and every value is derived from the inputs and the ``as_of``
-argument (never the clock), so rerunning a job after a crash writes the same
-tables. Reading ``[out, base]`` afterwards gives the new warehouse state.
+"""Jobs that write: refreshes, staging, warehouse load, backfill, gap recovery, pruning, the trade ledger, change requests.
+
+Every job reads the warehouse ``[out, base]`` and writes what changes under
+``out``. It opens a run in the log of ``out`` and closes it once; what it wrote
+counts from then on (see ``sources.runs``). A job that fails or crashes changes
+nothing, and a rerun completes it. Times come from the ``as_of`` argument, never the clock.
 """
 
 from __future__ import annotations
 
 import argparse
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import ts_lit, utc_date
-from tickvault.functions.scalars import with_scalars
 from tickvault.operators import ledger as L
 from tickvault.operators import portfolio as PF
+from tickvault.operators import refresh as RF
 from tickvault.operators import screener as S
 from tickvault.operators import warehouse as W
 from tickvault.operators.ordering import global_position
 from tickvault.plans.analytics import _prices
 from tickvault.session import ship_package
 from tickvault.sources import payloads as PL
-from tickvault.sources.storage import has_rows
-from tickvault.sources.tables import SCHEMAS, Warehouse, appended_path, table_path
+from tickvault.sources.runs import Job, run_job
+from tickvault.sources.tables import JOB_TABLES, SCHEMAS, Warehouse, table_path
 
 
-def _write(df: DataFrame, out: str, name: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(table_path(out, name))
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    """Columns of a stored table in its declared order and types."""
+    ddl = SCHEMAS.get(name) or JOB_TABLES[name]
+    cols = [f.strip().split(" ", 1) for f in re.split(r",(?![^()<>]*[)>])", ddl)]
+    return df.select(*[F.col(c).cast(t) for c, t in cols])
 
 
-def _append(df: DataFrame, out: str, name: str, partition_by: str) -> None:
-    """Write only the new rows of an append-only table, partitioned for pruning."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(appended_path(out, name))
+def state(spark: SparkSession, base, out: str) -> Warehouse:
+    """The warehouse ``base`` with all that jobs have written to ``out``."""
+    return Warehouse(spark, [out, *([base] if isinstance(base, str) else base)])
 
 
-def _typed(df: DataFrame, name: str) -> DataFrame:
-    """Columns of a stored table in its declared order and types."""
-    cols = [f.strip().split(" ", 1) for f in _split_ddl(SCHEMAS[name])]
-    return df.select(*[F.col(c).cast(t) for c, t in cols])
+def _run(spark: SparkSession, base, out: str, pipeline: str, as_of, work, runs=None) -> Warehouse:
+    return run_job(lambda: state(spark, base, out), spark, out, pipeline, as_of, work, runs)
+
+
+def _closed(job: Job, pipeline: str, as_of, rows: int, status: str = "succeeded", message: str | None = None) -> DataFrame:
+    """The log entry that closes a job's own run."""
+    row = job.warehouse.spark.createDataFrame([(job.run_id, pipeline, status, rows, message)],
+                                              "run_id bigint, pipeline_name string, status string, rows_processed int, error_message string")
+    return row.withColumn("at", ts_lit(as_of))
+
+
+def _with(entries: DataFrame, more: DataFrame) -> DataFrame:
+    return entries.unionByName(more, allowMissingColumns=True)
 
 
-def _split_ddl(ddl: str) -> list[str]:
-    import re
+# ------------------------------------------------------- tables that loads write
 
-    return re.split(r",(?![^()]*\))", ddl)
+def _write_facts(job: Job, facts: DataFrame, order: list[str], as_of) -> DataFrame:
+    """Append daily facts, numbered after the stored ones."""
+    top = job.warehouse.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(facts, [F.col(c).asc() for c in order], "_n", "bigint")
+    rows = numbered.withColumn("fact_key", top + F.col("_n")).withColumn("dw_loaded_at", ts_lit(as_of))
+    return job.write("daily_facts", _typed(rows, "daily_facts"), "date_key")
 
 
-def _audit_row(spark: SparkSession, runs: DataFrame, pipeline: str, as_of, status: DataFrame,
-               rows: DataFrame) -> DataFrame:
-    """One audit row for a job run: the next run_id, started and finished at ``as_of``."""
-    next_id = runs.agg((F.coalesce(F.max("run_id"), F.lit(0)) + 1).alias("run_id"))
-    return with_scalars(next_id, status, rows).select(
-        "run_id", F.lit(pipeline).alias("pipeline_name"), ts_lit(as_of).alias("started_at"),
-        ts_lit(as_of).alias("finished_at"), "status", F.col("rows_processed").cast("int"), "error_message",
-        F.lit(None).cast("timestamp").alias("loaded_at"))
+def _write_points(job: Job, points: DataFrame, as_of) -> DataFrame:
+    """Append intraday points, numbered after the stored ones and partitioned by observation date."""
+    top = job.warehouse.intraday_facts.agg(F.coalesce(F.max("intraday_key"), F.lit(0)).alias("_top")).scalar()
+    numbered = global_position(points, [F.col("coin_id").asc(), F.col("observation_timestamp").asc()], "_n", "bigint")
+    rows = numbered.withColumn("intraday_key", top + F.col("_n")).withColumn("loaded_at", ts_lit(as_of))
+    return job.write("intraday_facts", _typed(rows, "intraday_facts").withColumn("observation_date", utc_date("observation_timestamp")), "observation_date")
+
+
+def _write_versions(job: Job, dimension: DataFrame, actions: DataFrame) -> DataFrame:
+    """Write the versions of the coins that the load touched."""
+    touched = dimension.join(actions.select("coin_id").distinct(), "coin_id", "left_semi")
+    return job.write("coin_versions", _typed(touched, "coin_versions"))
 
 
 # ------------------------------------------------------------------ staging
 
-def snapshot_ingest_job(spark: SparkSession, base, out: str) -> dict[str, int]:
-    """Append valid market-list payloads to staging, quarantine rejected ones, count staged rows per run.
+def snapshot_ingest_job(spark: SparkSession, base, out: str, as_of) -> dict[str, int]:
+    """Stage the valid market-list payloads that are not staged yet and quarantine the rejected ones.
 
-    A payload that is staged already is skipped, so a rerun stages nothing twice; another payload of its run is added.
+    Runs that staged rows count as succeeded from then on, with all their staged rows.
     """
-    wh = Warehouse(spark, base)
-    ingested = W.snapshot_ingest(wh.payload_landings)
-    new_rows = W.not_staged(ingested, wh.staged_quotes)
-    staged = W.as_staged_rows(new_rows, wh.staged_quotes)
-    quarantine = W.quarantine(wh.payload_landings)
-    counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
-    runs = W.runs_with_new_staging(wh.pipeline_runs, staged).join(counts, "run_id", "left").withColumn(
-        "rows_processed", F.coalesce(F.col("_rows").cast("int"), F.col("rows_processed"))).drop("_rows")
-    _append(_typed(staged, "staged_quotes"), out, "staged_quotes", "run_id")
-    _write(quarantine, out, "payload_quarantine")
-    _write(_typed(runs, "pipeline_runs"), out, "pipeline_runs")
-    written = appended_path(out, "staged_quotes")
-    return {"rows_staged": spark.read.parquet(written).count() if has_rows(spark, written) else 0}
+    found: dict[str, int] = {}
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        new_rows = W.not_staged(W.snapshot_ingest(wh.payload_landings), wh.staged_quotes)
+        staged = job.write("staged_quotes", _typed(W.as_staged_rows(new_rows, wh.staged_quotes), "staged_quotes"))
+        rejected = W.quarantine(wh.payload_landings).join(wh.payload_quarantine, "landing_id", "left_anti")
+        job.write("payload_quarantine", _typed(rejected.join(wh.payload_landings.select("landing_id", "run_id"), "landing_id"), "payload_quarantine"))
+        runs = W.runs_with_new_staging(wh.pipeline_runs, staged, wh.staged_quotes).join(staged, "run_id", "left_semi")
+        found["rows_staged"] = staged.count()
+        return _with(_closed(job, "snapshot_ingest", as_of, found["rows_staged"]), runs.select(
+            "run_id", "pipeline_name", "status", F.coalesce("finished_at", "started_at").alias("at"), "rows_processed"))
+
+    _run(spark, base, out, "snapshot_ingest", as_of, work)
+    return found
 
 
 # ----------------------------------------------------------- warehouse load
 
 def warehouse_load_job(spark: SparkSession, base, out: str, as_of) -> dict[str, int]:
-    """Load all pending runs: new dimension, appended facts, new calendar dates, runs marked loaded, audit row."""
-    wh = Warehouse(spark, base)
-    load = W.warehouse_load(wh.coin_versions, wh.staged_quotes, wh.pipeline_runs, wh.daily_facts)
-    top_fact = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
-    numbered = global_position(load["facts"], [F.col("run_id").asc(), F.col("staging_id").asc()], "_n", "bigint")
-    new_facts = numbered.select(
-        (top_fact + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
-        "market_cap_usd", "volume_24h_usd", "circulating_supply", "market_cap_rank",
-        ts_lit(as_of).alias("dw_loaded_at"))
-    dimension = load["dimension"].select(*[c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS["coin_versions"])])
-    loaded = W.pending_runs(wh.pipeline_runs).select("run_id", F.lit(True).alias("_loaded"))
-    actions = load["actions"].agg(
-        F.count_if(F.col("action") == "inserted").alias("coins_inserted"),
-        F.count_if(F.col("action") == "updated").alias("coins_updated"))
-    counts = with_scalars(new_facts.agg(F.count(F.lit(1)).alias("rows_processed")), actions)
-    status = counts.select(F.lit("succeeded").alias("status"), F.lit(None).cast("string").alias("error_message"))
-    runs = wh.pipeline_runs.join(loaded, "run_id", "left").withColumn(
-        "loaded_at", F.when(F.col("_loaded"), ts_lit(as_of)).otherwise(F.col("loaded_at"))).drop("_loaded")
-    audit = _audit_row(spark, wh.pipeline_runs, "warehouse_load", as_of, status, counts.select("rows_processed"))
-    # The dimension and the facts go first; marking runs loaded comes last, so a crash in between
-    # leaves the runs pending and a rerun recomputes the same tables.
-    _write(_typed(dimension, "coin_versions"), out, "coin_versions")
-    _append(_typed(new_facts, "daily_facts"), out, "daily_facts", "date_key")
-    _write(load["dates"], out, "dim_date")
-    _write(_typed(runs.unionByName(audit), "pipeline_runs"), out, "pipeline_runs")
-    row = counts.first()
-    return {"facts_inserted": row.rows_processed, "coins_inserted": row.coins_inserted,
-            "coins_updated": row.coins_updated}
+    """Load all pending runs: changed coin versions, new facts and calendar dates; the runs count as loaded."""
+    found: dict[str, int] = {}
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        load = W.warehouse_load(wh.coin_versions, wh.staged_quotes, wh.pipeline_runs, wh.daily_facts)
+        facts = _write_facts(job, load["facts"], ["run_id", "staging_id"], as_of)
+        _write_versions(job, load["dimension"], load["actions"])
+        job.write("dim_date", _typed(load["dates"].join(wh.dim_date, "date_key", "left_anti"), "dim_date"))
+        actions = load["actions"].agg(F.count_if(F.col("action") == "inserted"), F.count_if(F.col("action") == "updated")).first()
+        found.update(facts_inserted=facts.count(), coins_inserted=actions[0], coins_updated=actions[1])
+        loaded = W.pending_runs(wh.pipeline_runs).select(
+            "run_id", "pipeline_name", F.lit("loaded").alias("status"), ts_lit(as_of).alias("at"), ts_lit(as_of).alias("loaded_at"))
+        return _with(_closed(job, "warehouse_load", as_of, found["facts_inserted"]), loaded)
+
+    _run(spark, base, out, "warehouse_load", as_of, work)
+    return found
+
+
+def refresh_runs_job(spark: SparkSession, base, out: str, as_of) -> DataFrame:
+    """Take every fetched market list that has no result yet through staging, dimension, facts and intraday points.
+
+    Each fetch is a run of its own: opened with its fetch, closed as succeeded and
+    loaded, or as failed with the reasons for which its list was rejected. Returns
+    one row for each run handled now.
+    """
+    report: list[DataFrame] = []
+
+    def waiting(wh: Warehouse) -> DataFrame:
+        done = wh.pipeline_runs.where("status <> 'running'").join(wh.run_results, "run_id", "left_semi")
+        return RF.as_landings(wh.snapshot_fetches).join(done, "run_id", "left_anti")
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        landings = waiting(wh)
+        elements, reasons = RF.judge_fetches(landings)
+        staged = job.write("staged_quotes", _typed(W.as_staged_rows(RF.valid_rows(elements, reasons), wh.staged_quotes), "staged_quotes"))
+        rejected = reasons.where(F.size("reasons") > 0).withColumn("landing_id", F.lit(None))
+        job.write("payload_quarantine", _typed(rejected, "payload_quarantine"))
+        load = RF.load_runs(staged, landings, wh.coin_versions, wh.daily_facts, wh.intraday_facts)
+        _write_facts(job, load["facts"], ["run_id", "staging_id"], as_of)
+        _write_versions(job, load["dimension"], load["actions"])
+        _write_points(job, load["points"].withColumn("source", F.lit("snapshot")), as_of)
+        job.write("dim_date", _typed(load["dates"].join(wh.dim_date, "date_key", "left_anti"), "dim_date"))
+        outcomes = job.write("run_results", RF.run_outcomes(landings, reasons, staged, load))
+        report.append(outcomes)
+        return outcomes.join(landings.select("run_id", "fetched_at"), "run_id").select(
+            "run_id", F.lit(W.SNAPSHOT_PIPELINE).alias("pipeline_name"), "status", F.col("fetched_at").alias("at"),
+            F.col("rows_staged").alias("rows_processed"), "error_message", F.when(F.col("status") == "succeeded", ts_lit(as_of)).alias("loaded_at"))
+
+    after = _run(spark, base, out, W.SNAPSHOT_PIPELINE, as_of, work, lambda wh: waiting(wh).select("run_id", F.col("started_at").alias("at")))
+    return report[0] if report else after.run_results.where("false")
+
+
+# ------------------------------------------------------------------ backfill
+
+def _backfill(job: Job, outcomes: DataFrame, as_of) -> DataFrame:
+    """Load the payloads of ``outcomes`` through the dimension and fact rules; return the facts written.
+
+    A payload without symbol or name says nothing about the coin, so it takes those of the current version.
+    """
+    wh = job.warehouse
+    current = wh.coin_versions.where("is_current").select("coin_id", F.col("symbol").alias("_symbol"), F.col("name").alias("_name"))
+    landed = wh.payload_landings.select("landing_id", "fetched_at")
+    rows = outcomes.where("outcome = 'loaded'").join(landed, "landing_id").join(current, "coin_id", "left").select(
+        "coin_id", *[F.when(F.trim(c) != "", F.col(c)).otherwise(F.coalesce(f"_{c}", c)).alias(c) for c in ("symbol", "name")],
+        F.lit(None).cast("string").alias("image_url"), "run_id", F.col("landing_id").alias("staging_id"),
+        F.col("fetched_at").alias("ingested_at"), F.col("price_usd").alias("current_price"), F.col("market_cap_usd").alias("market_cap"),
+        F.col("volume_24h_usd").alias("total_volume"), F.lit(None).cast("decimal(30,8)").alias("circulating_supply"), "market_cap_rank", "snapshot_date")
+    versioned, dimension = W.version_staged_rows(wh.coin_versions, rows)
+    facts = W.new_daily_facts(rows, versioned, dimension, wh.daily_facts, wh.coin_versions)
+    history = W.stage_history(PL.parse_history(wh.payload_landings)).join(wh.staged_history, ["coin_id", "snapshot_date"], "left_anti")
+    job.write("staged_history", _typed(history, "staged_history"))
+    _write_versions(job, dimension, versioned)
+    return _write_facts(job, facts, ["coin_id", "date_key"], as_of)
+
+
+def _backfill_closed(job: Job, outcomes: DataFrame, as_of) -> tuple[dict, DataFrame]:
+    summary = W.backfill_run_summary(outcomes).first().asDict()
+    return summary, _closed(job, "history_backfill", as_of, summary["loaded"], summary["status"], summary["error_message"])
 
 
 def history_backfill_job(spark: SparkSession, base, out: str, start_date, end_date, as_of) -> dict:
-    """Backfill daily facts from landed history payloads and record a history_backfill run."""
-    wh = Warehouse(spark, base)
-    outcomes = W.history_backfill(wh.payload_landings, wh.coin_versions, wh.daily_facts, start_date, end_date)
-    loaded = outcomes.filter(F.col("outcome") == "loaded").join(
-        wh.payload_landings.select("landing_id", "fetched_at"), "landing_id")
-    rows = loaded.select(
-        "coin_id", "symbol", "name", F.lit(None).cast("string").alias("image_url"), "run_id",
-        F.col("landing_id").alias("staging_id"), F.col("fetched_at").alias("ingested_at"),
-        F.col("price_usd").alias("current_price"), F.col("market_cap_usd").alias("market_cap"),
-        F.col("volume_24h_usd").alias("total_volume"), F.lit(None).cast("decimal(30,8)").alias("circulating_supply"),
-        "market_cap_rank", "snapshot_date")
-    versioned, dimension = W.version_staged_rows(wh.coin_versions, rows)
-    facts = W.new_daily_facts(rows, versioned, dimension, wh.daily_facts, wh.coin_versions)
-    top = wh.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
-    numbered = global_position(facts, [F.col("coin_id").asc(), F.col("date_key").asc()], "_n", "bigint")
-    new_facts = numbered.select(
-        (top + F.col("_n")).cast("bigint").alias("fact_key"), "date_key", "coin_key", "price_usd",
-        "market_cap_usd", "volume_24h_usd", "circulating_supply", "market_cap_rank", ts_lit(as_of).alias("dw_loaded_at"))
-    summary = W.backfill_run_summary(outcomes)
-    audit = _audit_row(spark, wh.pipeline_runs, "history_backfill", as_of,
-                       summary.select("status", "error_message"), summary.select(F.col("loaded").alias("rows_processed")))
-    _write(W.stage_history(PL.parse_history(wh.payload_landings)), out, "staged_history")
-    _write(_typed(dimension.select(*[c.strip().split(" ")[0] for c in _split_ddl(SCHEMAS["coin_versions"])]), "coin_versions"),
-           out, "coin_versions")
-    _append(_typed(new_facts, "daily_facts"), out, "daily_facts", "date_key")
-    _write(_typed(wh.pipeline_runs.unionByName(audit), "pipeline_runs"), out, "pipeline_runs")
-    return summary.first().asDict()
+    """Backfill daily facts from landed history payloads; the run fails only if nothing loaded and something failed."""
+    found: dict = {}
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        outcomes = W.history_backfill(wh.payload_landings, wh.coin_versions, wh.daily_facts, start_date, end_date)
+        _backfill(job, outcomes, as_of)
+        summary, closed = _backfill_closed(job, outcomes, as_of)
+        found.update(summary)
+        return closed
+
+    _run(spark, base, out, "history_backfill", as_of, work)
+    return found
+
+
+def gap_recovery_job(spark: SparkSession, base, out: str, today, as_of) -> DataFrame:
+    """Backfill the dates missing since the newest loaded one for every current coin; return each date's outcome counts."""
+    report: list[DataFrame] = []
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        outcomes = W.gap_outcomes(wh.payload_landings, wh.coin_versions, wh.daily_facts, today)
+        _backfill(job, outcomes, as_of)
+        report.append(job.write("recovered_dates", W.gap_recovery(wh.payload_landings, wh.coin_versions, wh.daily_facts, today)))
+        return _backfill_closed(job, outcomes, as_of)[1]
+
+    _run(spark, base, out, "history_backfill", as_of, work)
+    return report[0]
 
 
 # ------------------------------------------------------------------ intraday
 
 def prune_intraday_job(spark: SparkSession, base, out: str, as_of, retention_days: int | None = 2) -> int:
-    """Rewrite intraday facts without rows older than the retention window; return how many were removed.
+    """Remove intraday facts older than the retention window; return how many.
 
-    The table is written partitioned by observation date, so the next prune
-    can drop whole expired partitions instead of reading them.
+    The job stores the oldest time that still counts, and every read applies it to
+    the scan. ``compact_job`` writes the tables without the removed rows.
     """
-    wh = Warehouse(spark, base)
-    removed = W.pruned_count(wh.intraday_facts, as_of, retention_days).first().rows_pruned
-    kept = W.prune_intraday(wh.intraday_facts, as_of, retention_days)
-    _write(_typed(kept, "intraday_facts"), out, "intraday_facts")
-    return removed
+    found = [0]
+
+    def work(job: Job) -> DataFrame:
+        facts = job.warehouse.intraday_facts
+        found[0] = W.pruned_count(facts, as_of, retention_days).first().rows_pruned
+        if found[0]:
+            job.write("intraday_bounds", spark.range(1).select(W.retention_start(as_of, retention_days).alias("oldest")))
+        return _closed(job, "prune_intraday", as_of, found[0])
+
+    _run(spark, base, out, "prune_intraday", as_of, work)
+    return found[0]
 
 
 def intraday_ingest_job(spark: SparkSession, base, out: str, as_of) -> DataFrame:
-    """Append new chart points to intraday facts; return the per-coin loaded, skipped and status counts."""
-    wh = Warehouse(spark, base)
-    result = W.intraday_ingest(wh.payload_landings, wh.coin_versions, wh.intraday_facts)
-    top = wh.intraday_facts.agg(F.coalesce(F.max("intraday_key"), F.lit(0)).alias("_top")).scalar()
-    numbered = global_position(result["points"], [F.col("coin_id").asc(), F.col("observation_timestamp").asc()], "_n",
-                               "bigint")
-    points = numbered.select(
-        (top + F.col("_n")).cast("bigint").alias("intraday_key"), "coin_key", "observation_timestamp",
-        "price_usd", "market_cap_usd", "volume_24h_usd", F.lit("market_chart").alias("source"),
-        ts_lit(as_of).alias("loaded_at"), "run_id")
-    _append(_typed(points, "intraday_facts").withColumn("observation_date", utc_date("observation_timestamp")),
-            out, "intraday_facts", "observation_date")
-    return result["counts"]
+    """Append new chart points; return each coin's loaded and skipped points. The run fails only if every coin fails."""
+    report: list[DataFrame] = []
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        result = W.intraday_ingest(wh.payload_landings, wh.coin_versions, wh.intraday_facts)
+        _write_points(job, result["points"].withColumn("source", F.lit("market_chart")), as_of)
+        counts = job.write("intraday_counts", result["counts"])
+        report.append(counts)
+        loaded, coins, failed = counts.agg(F.coalesce(F.sum("loaded"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("status") == "failed")).first()
+        all_failed = coins > 0 and failed == coins
+        return _closed(job, "intraday_ingest", as_of, loaded, "failed" if all_failed else "succeeded",
+                       f"{failed} of {coins} coins are not tracked" if failed else None)
+
+    _run(spark, base, out, "intraday_ingest", as_of, work)
+    return report[0]
+
+
+def intraday_append_job(spark: SparkSession, base, out: str, as_of) -> int:
+    """Add one intraday point, stamped ``as_of``, for each coin of the newest staged run; return how many."""
+    found = [0]
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        points = W.intraday_from_staging(wh.staged_quotes, wh.coin_versions, wh.intraday_facts, as_of)
+        found[0] = _write_points(job, points, as_of).count()
+        return _closed(job, "intraday_from_staging", as_of, found[0])
+
+    _run(spark, base, out, "intraday_from_staging", as_of, work)
+    return found[0]
+
+
+def refresh_cycle_job(spark: SparkSession, base, out: str, as_of, retention_days: int | None = 2, insert_intraday: bool = True) -> dict[str, int]:
+    """Stage new market payloads, load pending runs, add intraday points and prune old ones.
+
+    Each step is a job with a run of its own. After a crash, a rerun finds the
+    finished steps done and goes on with the rest.
+    """
+    counts = snapshot_ingest_job(spark, base, out, as_of)
+    load = warehouse_load_job(spark, base, out, as_of)
+    return {
+        "rows_staged": counts["rows_staged"], "daily_rows_inserted": load["facts_inserted"],
+        "intraday_rows_inserted": intraday_append_job(spark, base, out, as_of) if insert_intraday else 0,
+        "rows_pruned": prune_intraday_job(spark, base, out, as_of, retention_days),
+        "coins_updated": load["coins_inserted"] + load["coins_updated"],
+    }
+
+
+def compact_job(spark: SparkSession, base, out: str, target: str) -> None:
+    """Write every table of ``[out, base]`` as one full copy under ``target``, a new folder that can serve as the next base."""
+    wh = state(spark, base, out)
+    for name in [*SCHEMAS, *JOB_TABLES]:
+        rows = wh.table(name)
+        if name in JOB_TABLES and rows.isEmpty():
+            continue
+        rows.write.parquet(table_path(target, name))
 
 
 # -------------------------------------------------------- ledger and changes
 
-def settle_job(spark: SparkSession, base, out: str) -> None:
-    """Write the trade ledger (accepted orders) and the outcome of every order."""
-    wh = Warehouse(spark, base)
-    ledger = L.settle_ledger(L.price_orders(wh.trade_orders, wh.staged_quotes, wh.pipeline_runs), wh.paper_accounts)
-    _write(ledger, out, "order_outcomes")
-    _write(L.trades(spark.read.parquet(table_path(out, "order_outcomes"))), out, "paper_transactions")
+def settle_job(spark: SparkSession, base, out: str, as_of) -> None:
+    """Write the outcome of every order; accepted ones are the trade ledger."""
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        ledger = L.settle_ledger(L.price_orders(wh.trade_orders, wh.staged_quotes, wh.pipeline_runs), wh.paper_accounts)
+        written = job.write("order_outcomes", ledger)
+        return _closed(job, "settle_orders", as_of, written.count())
 
+    _run(spark, base, out, "settle_orders", as_of, work)
 
-def apply_changes_job(spark: SparkSession, base, out: str) -> None:
+
+def apply_changes_job(spark: SparkSession, base, out: str, as_of) -> None:
     """Apply portfolio and holding change requests; write both tables and each request's outcome."""
-    wh = Warehouse(spark, base)
-    plog = PF.portfolio_change_log(wh.portfolios, wh.portfolio_edits)
-    _write(plog, out, "portfolio_change_log")
-    plog = spark.read.parquet(table_path(out, "portfolio_change_log"))
-    final = PF.resulting_portfolios(wh.portfolios, wh.portfolio_edits, plog)
-    hlog = PF.holding_change_log(wh.portfolio_holdings, wh.portfolio_edits, final, plog, _prices(wh))
-    _write(hlog, out, "holding_change_log")
-    hlog = spark.read.parquet(table_path(out, "holding_change_log"))
-    _write(_typed(final, "portfolios"), out, "portfolios")
-    _write(_typed(PF.resulting_holdings(wh.portfolio_holdings, wh.portfolio_edits, plog, hlog), "portfolio_holdings"),
-           out, "portfolio_holdings")
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        plog = job.write("portfolio_change_log", PF.portfolio_change_log(wh.portfolios, wh.portfolio_edits))
+        final = PF.resulting_portfolios(wh.portfolios, wh.portfolio_edits, plog)
+        hlog = job.write("holding_change_log", PF.holding_change_log(wh.portfolio_holdings, wh.portfolio_edits, final, plog, _prices(wh)))
+        job.write("portfolios", _typed(final, "portfolios"))
+        job.write("portfolio_holdings", _typed(PF.resulting_holdings(wh.portfolio_holdings, wh.portfolio_edits, plog, hlog), "portfolio_holdings"))
+        return _closed(job, "apply_changes", as_of, wh.portfolio_edits.count())
+
+    _run(spark, base, out, "apply_changes", as_of, work)
 
 
 def export_csv_job(spark: SparkSession, base, path: str) -> None:
@@ -213,14 +335,19 @@ def export_csv_job(spark: SparkSession, base, path: str) -> None:
 
 
 JOBS = {
-    "snapshot_ingest": lambda spark, a: snapshot_ingest_job(spark, a.base, a.out),
+    "refresh": lambda spark, a: refresh_runs_job(spark, a.base, a.out, a.as_of).show(),
+    "refresh_cycle": lambda spark, a: refresh_cycle_job(spark, a.base, a.out, a.as_of, a.retention_days),
+    "snapshot_ingest": lambda spark, a: snapshot_ingest_job(spark, a.base, a.out, a.as_of),
     "warehouse_load": lambda spark, a: warehouse_load_job(spark, a.base, a.out, a.as_of),
     "history_backfill": lambda spark, a: history_backfill_job(spark, a.base, a.out, a.start, a.end, a.as_of),
+    "gap_recovery": lambda spark, a: gap_recovery_job(spark, a.base, a.out, a.as_of[:10], a.as_of).show(),
     "prune_intraday": lambda spark, a: prune_intraday_job(spark, a.base, a.out, a.as_of, a.retention_days),
     "intraday_ingest": lambda spark, a: intraday_ingest_job(spark, a.base, a.out, a.as_of).show(),
-    "settle": lambda spark, a: settle_job(spark, a.base, a.out),
-    "apply_changes": lambda spark, a: apply_changes_job(spark, a.base, a.out),
+    "intraday_from_staging": lambda spark, a: intraday_append_job(spark, a.base, a.out, a.as_of),
+    "settle": lambda spark, a: settle_job(spark, a.base, a.out, a.as_of),
+    "apply_changes": lambda spark, a: apply_changes_job(spark, a.base, a.out, a.as_of),
     "export_csv": lambda spark, a: export_csv_job(spark, a.base, os.path.join(a.out, "screener.csv")),
+    "compact": lambda spark, a: compact_job(spark, a.base, a.out, a.target),
 }
 
 
@@ -229,6 +356,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--base", required=True, help="warehouse folder to read")
     parser.add_argument("--out", required=True, help="folder to write (must differ from --base)")
+    parser.add_argument("--target", help="new folder for the compacted tables")
     parser.add_argument("--as-of", dest="as_of", default="2026-03-31T00:00:00Z")
     parser.add_argument("--start", default="2026-01-01")
     parser.add_argument("--end", default="2026-03-30")

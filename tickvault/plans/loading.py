@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickvault.operators import health as H
+from tickvault.operators import refresh as RF
 from tickvault.operators import warehouse as W
 from tickvault.plans.analytics import AS_OF, HEALTH_TODAY, _wh
 from tickvault.sources import payloads as PL
@@ -129,6 +130,12 @@ def refresh_cycle(spark, base) -> DataFrame:
                             wh.daily_facts, wh.intraday_facts, AS_OF, RETENTION_DAYS)
 
 
+def refresh_runs(spark, base) -> DataFrame:
+    """What each newly fetched market list would bring into the warehouse, one row per run (nothing is written)."""
+    wh = _wh(spark, base)
+    return RF.refresh_runs(wh.snapshot_fetches, wh.coin_versions, wh.daily_facts, wh.intraday_facts)
+
+
 def run_audit(spark, base) -> DataFrame:
     return H.run_audit(_wh(spark, base).pipeline_runs)
 

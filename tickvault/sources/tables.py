@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickvault.sources import storage
+from tickvault.sources import runs, storage
 
 SCHEMAS: dict[str, str] = {
     "payload_landings": (
@@ -60,11 +60,37 @@ SCHEMAS: dict[str, str] = {
         "description string, coin_symbol string, quantity decimal(30,8), average_buy_price decimal(20,8)"
     ),
     "model_responses": "response_id bigint, kind string, subject_id string, received_at timestamp, text string",
+    "snapshot_fetches": (
+        "run_id bigint, started_at timestamp, fetched_at timestamp, vs_currency string, body string, fetch_error string"
+    ),
+}
+
+# Tables that only jobs write.
+JOB_TABLES: dict[str, str] = {
+    "dim_date": (
+        "date_key int, full_date date, year smallint, quarter smallint, month smallint, day smallint, day_of_week smallint, "
+        "week_of_year smallint, month_name string, day_name string, is_weekend boolean"
+    ),
+    "payload_quarantine": "landing_id bigint, run_id bigint, reasons array<string>",
+    "intraday_bounds": "oldest timestamp",
+    "run_results": (
+        "run_id bigint, status string, rows_staged bigint, coins_inserted bigint, coins_updated bigint, facts_inserted bigint, "
+        "intraday_inserted bigint, error_message string"
+    ),
+    "staged_history": (
+        "coin_id string, snapshot_date date, landing_id bigint, run_id bigint, symbol string, name string, current_price double, "
+        "market_cap double, total_volume double, market_cap_rank int, circulating_supply double"
+    ),
+    "order_outcomes": (
+        "order_id bigint, account_id bigint, seq bigint, symbol string, side string, status string, reason string, "
+        "price decimal(38,18), quantity decimal(30,8), total_value decimal(20,2), realized_profit decimal(20,2), "
+        "cash_after decimal(20,2), held_after decimal(30,8), average_cost_after double"
+    ),
 }
 
 
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL(SCHEMAS.get(name) or JOB_TABLES[name])
 
 
 def table_path(base: str, name: str) -> str:
@@ -73,49 +99,77 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema(schema_of(name)).parquet(table_path(base, name))
 
 
-def appended_path(base: str, name: str) -> str:
-    """Rows a job added to an append-only table, kept beside the table in the job's output folder."""
-    return os.path.join(base, f"{name}.appended.parquet")
+# Tables of which a job writes only changed rows: the newest row of each key counts.
+KEYS = {"coin_versions": "coin_key"}
+# Tables that a job writes whole: the newest copy counts.
+REPLACED = {"portfolios", "portfolio_holdings", "portfolio_change_log", "holding_change_log", "order_outcomes", "intraday_bounds"}
 
 
 class Warehouse:
-    """Lazy access to the tables of a warehouse: ``wh.daily_facts``.
+    """The tables of a warehouse as they are now: ``wh.daily_facts``.
 
     ``base`` is one folder or a list of folders, newest first. A table is the
-    newest folder's full copy (``<table>.parquet``) plus every newer folder's
-    appended rows (``<table>.appended.parquet``). Jobs therefore write only
-    what they change: a replaced dimension-sized table, or the new rows of an
-    append-only fact or staging table, never a rewrite of the whole history.
+    newest full copy (``<table>.parquet``) plus what jobs have written to the folders
+    up to that one (see ``sources.runs``). Jobs write new or changed rows only, never
+    the whole history. The object shows the state at the time it was made.
     """
 
     def __init__(self, spark: SparkSession, base):
         self.spark = spark
-        self.bases = [base] if isinstance(base, str) else list(base)
+        self.bases = [base] if isinstance(base, str) else list(dict.fromkeys(base))
         self.base = self.bases[0]
         self._cache: dict[str, DataFrame] = {}
+        self._events = {folder: runs.read_events(spark, folder) for folder in self.bases if storage.exists(spark, runs.log_path(folder))}
+        self._writes = {folder: runs.committed_writes(events) for folder, events in self._events.items()}
+
+    def written(self, name: str, folder: str) -> list[str]:
+        """Folders that hold rows of ``name`` from jobs that succeeded, oldest first."""
+        root = runs.runs_path(folder, name)
+        there = set(storage.list_names(self.spark, root)) if self._writes.get(folder) else set()
+        paths = [f"write_id={w}" for w in self._writes.get(folder, [])]
+        return [f"{root}/{p}" for p in paths if p in there and storage.has_rows(self.spark, f"{root}/{p}")]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            appended: list[DataFrame] = []
-            full = None
-            for folder in self.bases:
-                if storage.has_rows(self.spark, appended_path(folder, name)):
-                    rows = self.spark.read.parquet(appended_path(folder, name))
-                    appended.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields]))
-                if storage.exists(self.spark, table_path(folder, name)):
-                    full = read_table(self.spark, folder, name)
-                    break
-            if full is None:
-                full = read_table(self.spark, self.bases[-1], name)
-            for extra in appended:
-                full = full.unionByName(extra)
-            self._cache[name] = full
+            self._cache[name] = self._read(name)
         return self._cache[name]
 
+    def _read(self, name: str) -> DataFrame:
+        schema = schema_of(name)
+        layers: list[DataFrame] = []
+        for age, folder in enumerate(self.bases):
+            paths = self.written(name, folder)
+            if name in REPLACED and paths:
+                return self.spark.read.schema(schema).parquet(paths[-1])
+            if paths:
+                rows = self.spark.read.schema(schema).option("basePath", runs.runs_path(folder, name)).parquet(*paths)
+                layers.append(rows.withColumn("_order", F.concat(F.lit(f"{len(self.bases) - age:04d}-"), "write_id")).select(*schema.names, "_order"))
+            if storage.exists(self.spark, table_path(folder, name)):
+                layers.append(read_table(self.spark, folder, name).withColumn("_order", F.lit("")))
+                break
+        if not layers:
+            return self.spark.createDataFrame([], schema)
+        rows = layers[0]
+        for layer in layers[1:]:
+            rows = rows.unionByName(layer)
+        if name in KEYS and len(layers) > 1:
+            newest = rows.groupBy(KEYS[name]).agg(F.max_by(F.struct(*schema.names), "_order").alias("_row"))
+            rows = newest.select("_row.*")
+        rows = rows.select(*schema.names)
+        if name == "pipeline_runs":
+            for folder in reversed(self.bases):
+                if folder in self._events:
+                    rows = runs.current_runs(rows, self._events[folder])
+        if name == "intraday_facts" and self._events:
+            # Pruned rows are hidden by a bound that reaches the scan; a compacted copy leaves them out.
+            oldest = self.table("intraday_bounds").agg(F.max("oldest")).first()[0]
+            rows = rows if oldest is None else rows.where(F.col("observation_timestamp") >= F.lit(oldest))
+        return rows
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in JOB_TABLES:
             return self.table(name)
         raise AttributeError(name)
