@@ -37,12 +37,12 @@ class WaveletMatrix:
 def sorted_places(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``text`` ordered by their next ``depth`` numbers, and whether each starts a new group of equals."""
     rank, width = text.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     while width < depth:
         step = min(width, depth - width)
         key = rank * (int(rank.max(initial=0)) + 2)
         key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])

@@ -5,8 +5,8 @@ where its passages can be found:
 
 1. Every window of words chooses the gram with the lowest hash in it. Equal windows
    choose the same gram, and neighbouring windows mostly share it; they form a run.
-2. Runs whose gram occurs once in the corpus match nothing. The others are dealt to
-   shards by their gram, equal runs as one with the smallest document that holds them.
+2. Runs whose gram occurs once in the corpus match nothing. Of the others, equal runs
+   count as one, with the text of the smallest document that holds them, and are dealt to shards by their gram.
 3. Each shard builds an index of its runs and streams them through it. For every
    window the index gives the smallest document that holds the same words.
 """
@@ -25,6 +25,7 @@ from tickvault.llm.common import Scratch, release_shuffles
 from tickvault.llm.fm_index import Index
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -32,11 +33,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def runs(words: list[bytes], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows that choose the same gram: first window, number of windows, gram hash."""
+def runs(words: list[bytes], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows that choose the same gram: first window, number of windows, hash of the gram, hash of the run."""
     windows = len(words) - length + 1
     if windows < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     grams = np.zeros(len(words) - gram + 1, np.uint64)
     for i in range(gram):
@@ -48,7 +49,12 @@ def runs(words: list[bytes], length: int, gram: int) -> tuple[np.ndarray, np.nda
         lowest = np.where(lower, grams[i:i + windows], lowest)
         chosen = np.where(lower, np.arange(i, i + windows), chosen)
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-    return first, np.diff(np.r_[first, windows]), grams[chosen[first]].view(np.int64)
+    count = np.diff(np.r_[first, windows])
+    # Sums of word hashes, each times a power of an odd number for its place, give a run's hash from two of them.
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * np.multiply.accumulate(np.full(len(words), ODD)))]
+    back = np.multiply.accumulate(np.full(len(words), ODD_INVERSE))
+    whole = (sums[first + count + length - 1] - sums[first]) * back[first]
+    return first, count, grams[chosen[first]].view(np.int64), whole.view(np.int64)
 
 
 def first_holders(passages: pd.DataFrame, length: int) -> list[np.ndarray]:
@@ -102,26 +108,24 @@ def shared_windows(docs: DataFrame, length: int, scratch: Scratch, shard_words:
         return saved
 
     def list_grams(row):
-        first, _, chosen = runs(words_of(row.text), length, gram)
-        return np.full(len(first), row.doc_id), first, chosen
+        first, _, chosen, whole = runs(words_of(row.text), length, gram)
+        return np.full(len(first), row.doc_id), first, chosen, whole
 
-    grams = _per_document(docs, list_grams, "doc_id bigint, start int, gram bigint")
-    shared = step(grams.groupBy("gram").count().where("count > 1").select("gram"), "grams")
-    marked = step(grams.join(shared, "gram").select("doc_id", "start"), "marked")
+    grams = step(_per_document(docs, list_grams, "doc_id bigint, start int, gram bigint, run bigint"), "grams")
+    shared = step(grams.groupBy("gram").count().where("count > 1").select("gram"), "shared")
+    found = step(grams.join(shared, "gram"), "found")
+    scratch.drop("grams")
 
-    def list_runs(row):
+    def list_texts(row):
         words = words_of(row.text)
-        first, count, chosen = runs(words, length, gram)
+        first, count, chosen, whole = runs(words, length, gram)
         here = np.isin(first, row.starts)
-        first, count, chosen = first[here], count[here], chosen[here]
-        texts = np.array([b" ".join(words[a:a + n + length - 1]) for a, n in zip(first.tolist(), count.tolist())], object)
-        return np.full(len(first), row.doc_id), first, chosen, texts
+        texts = [b" ".join(words[a:a + n + length - 1]) for a, n in zip(first[here].tolist(), count[here].tolist())]
+        return np.full(len(texts), row.doc_id), chosen[here], whole[here], np.array(texts, object)
 
-    with_marks = docs.join(marked.groupBy("doc_id").agg(F.collect_set("start").alias("starts")).hint("shuffle_hash"), "doc_id")
-    found = _per_document(with_marks, list_runs, "doc_id bigint, start int, gram bigint, text binary")
-    found = step(found.withColumn("run", F.xxhash64("text")), "found")
-    scratch.drop("marked")
-    distinct = step(found.groupBy("gram", "run", "text").agg(F.min("doc_id").alias("owner")), "distinct")
+    firsts = found.groupBy("gram", "run").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    marked = docs.join(firsts.groupBy("doc_id").agg(F.collect_set("start").alias("starts")).hint("shuffle_hash"), "doc_id")
+    distinct = step(_per_document(marked, list_texts, "owner bigint, gram bigint, run bigint, text binary"), "distinct")
 
     # A gram with very many different runs would fill one shard. Their windows are
     # taken one by one and dealt by all their words; equal windows still meet.
@@ -157,7 +161,7 @@ def remove_shared(docs: DataFrame, length: int = 13, shard_words: int = 500_000,
     document with a smaller doc_id; all are judged on the input. Words end at spaces
     and the characters tab to carriage return, and are compared as they are. A null
     text has no words, and shorter texts stay whole, as do rows without doc_id. Rows
-    that share a doc_id are not compared with each other. Further columns are
+    that share a doc_id are not compared with each other and lose the same places. Further columns are
     ignored, and an empty table gives an empty result. ``shard_words`` bounds what
     one task indexes; a gram in more than ``crowd`` different runs is spread over shards.
     """
@@ -171,8 +175,9 @@ def remove_shared(docs: DataFrame, length: int = 13, shard_words: int = 500_000,
                 words = words_of(text)
                 change = np.zeros(len(words) + 1, np.int64)
                 if marks is not None:
+                    marks = marks[marks + length <= len(words)]
                     np.add.at(change, marks, 1)
-                    np.add.at(change, np.minimum(marks + length, len(words)), -1)
+                    np.add.at(change, marks + length, -1)
                 stay = np.cumsum(change)[:-1] == 0
                 kept = words if stay.all() else [words[i] for i in np.flatnonzero(stay)]
                 rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept)))
