@@ -303,7 +303,8 @@ def dim_coin_scd2(coin_versions: DataFrame, staged_quotes: DataFrame, pipeline_r
 
 # ------------------------------------------------------------------- facts
 
-def _fact_values(rows: DataFrame) -> list[Column]:
+def fact_values() -> list[Column]:
+    """The figures of a daily fact from those of a staged row."""
     return [
         F.round("current_price", 8).cast("decimal(20,8)").alias("price_usd"),
         F.round("market_cap", 2).cast("decimal(24,2)").alias("market_cap_usd"),
@@ -335,7 +336,7 @@ def new_daily_facts(staged_rows: DataFrame, versioned_rows: DataFrame, dimension
     fresh = firsts.join(existing_coin_dates(daily_facts, coin_versions, staged_rows), ["coin_id", "snapshot_date"], "left_anti")
     keys = dimension.select("coin_id", "version_no", "coin_key")
     return fresh.join(keys, ["coin_id", "version_no"], "left").select(
-        "coin_id", date_key_of("snapshot_date").alias("date_key"), "run_id", "staging_id", *_fact_values(fresh),
+        "coin_id", date_key_of("snapshot_date").alias("date_key"), "run_id", "staging_id", *fact_values(),
         "symbol", "name", "coin_key", "snapshot_date")
 
 
@@ -403,7 +404,7 @@ def chart_points(landings: DataFrame) -> DataFrame:
     )
 
 
-def _intraday_values() -> list[Column]:
+def intraday_values() -> list[Column]:
     return [
         F.round(F.col("price").cast("decimal(38,18)"), 8).cast("decimal(20,8)").alias("price_usd"),
         F.round(F.col("market_cap").cast("decimal(38,8)"), 2).cast("decimal(24,2)").alias("market_cap_usd"),
@@ -435,7 +436,7 @@ def intraday_ingest(landings: DataFrame, coin_versions: DataFrame, intraday_fact
     stored = stored_rows.select("coin_key", "observation_timestamp").join(
         coin_versions.select("coin_key", "coin_id"), "coin_key").select("coin_id", "observation_timestamp").distinct()
     new = latest.join(stored, ["coin_id", "observation_timestamp"], "left_anti").select(
-        "coin_id", "observation_timestamp", "coin_key", *_intraday_values(), "landing_id", "run_id")
+        "coin_id", "observation_timestamp", "coin_key", *intraday_values(), "landing_id", "run_id")
     all_points = points.select("coin_id").groupBy("coin_id").agg(F.count(F.lit(1)).alias("points"))
     loaded = new.groupBy("coin_id").agg(F.count(F.lit(1)).alias("loaded"))
     counts = all_points.join(loaded, "coin_id", "left").join(
@@ -695,4 +696,4 @@ def first_seen_points(landings: DataFrame, coin_versions: DataFrame, keep: list[
     """Chart points of tracked coins, each (coin, timestamp) once from the earliest fetched landing; ``keep`` adds columns."""
     current = coin_versions.filter(F.col("is_current")).select("coin_id", "coin_key")
     first = earliest_fetched(chart_points(landings).join(current, "coin_id", "inner"))
-    return first.select("coin_id", "observation_timestamp", "coin_key", *_intraday_values(), *(keep or []))
+    return first.select("coin_id", "observation_timestamp", "coin_key", *intraday_values(), *(keep or []))

@@ -209,32 +209,38 @@ def chart_bodies(landings: DataFrame) -> DataFrame:
     return rows.filter("_kind = 'object'").select("landing_id", "run_id", "fetched_at", "coin_id", "_v")
 
 
-def _series(bodies: DataFrame, path: str, name: str) -> DataFrame:
-    """Two-number pairs of one series, one row per (landing, ms): the last-listed pair wins."""
-    exploded = bodies.select("landing_id", F.posexplode(
-        F.coalesce(F.try_variant_get("_v", path, "array<variant>"), F.array())).alias("_pos", "_e"))
-    ok, ms, value = _pair_parts(F.col("_e"))
-    pairs = exploded.select("landing_id", "_pos", ok.alias("_ok"), ms.alias("_ms"), value.alias("_val")).filter("_ok")
-    return pairs.groupBy("landing_id", "_ms").agg(F.max_by("_val", "_pos").alias(name))
+def _pairs(path: str) -> Column:
+    """The two-number pairs of one series, in list order, as (ms, position, value)."""
+    listed = F.coalesce(F.try_variant_get("_v", path, "array<variant>"), F.array())
+
+    def pair(elem: Column, position: Column) -> Column:
+        ok, ms, value = _pair_parts(elem)
+        return F.struct(ok.alias("ok"), ms.alias("ms"), position.alias("position"), value.alias("value"))
+
+    return F.filter(F.transform(listed, pair), lambda p: p["ok"])
+
+
+def _by_time(pairs: str) -> Column:
+    """A map from millisecond to value; of a repeated millisecond the last-listed pair counts."""
+    ordered = F.array_sort(F.transform(pairs, lambda p: F.struct(p["ms"].alias("ms"), p["position"].alias("position"), p["value"].alias("value"))))
+    last = F.filter(ordered, lambda p, i: ~F.coalesce(F.get(ordered["ms"], i + 1) == p["ms"], F.lit(False)))
+    return F.map_from_entries(F.transform(last, lambda p: F.struct(p["ms"], p["value"])))
 
 
 def parse_chart(landings: DataFrame) -> DataFrame:
-    """One row per two-number price pair (repeats kept), with cap and volume matched on the exact millisecond."""
-    bodies = chart_bodies(landings)
-    exploded = bodies.select(
-        "landing_id", "coin_id", "run_id", "fetched_at",
-        F.posexplode(F.coalesce(F.try_variant_get("_v", "$.prices", "array<variant>"), F.array())).alias("_pos", "_e"))
-    ok, ms, value = _pair_parts(F.col("_e"))
-    prices = exploded.select(
-        "landing_id", "coin_id", "run_id", "fetched_at", F.col("_pos").cast("int").alias("position"),
-        ok.alias("_ok"), ms.alias("_ms"), value.alias("price")).filter("_ok")
-    caps = _series(bodies, "$.market_caps", "market_cap")
-    volumes = _series(bodies, "$.total_volumes", "volume")
-    return (
-        prices.join(caps, ["landing_id", "_ms"], "left").join(volumes, ["landing_id", "_ms"], "left")
-        .select("landing_id", "coin_id", "position", F.timestamp_millis("_ms").alias("observation_timestamp"),
-                "price", "market_cap", "volume", "run_id", "fetched_at")
-    )
+    """One row per two-number price pair (repeats kept), with cap and volume matched on the exact millisecond.
+
+    Everything happens inside a landing's row: nothing is shuffled, and the plan also runs on a stream.
+    """
+    keys = ["landing_id", "coin_id", "run_id", "fetched_at"]
+    series = chart_bodies(landings).select(
+        *keys, _pairs("$.prices").alias("prices"), _pairs("$.market_caps").alias("caps"), _pairs("$.total_volumes").alias("volumes"))
+    matched = series.select(*keys, "prices", _by_time("caps").alias("caps"), _by_time("volumes").alias("volumes"))
+    points = F.transform("prices", lambda p: F.struct(
+        p["position"].alias("position"), F.timestamp_millis(p["ms"]).alias("observation_timestamp"), p["value"].alias("price"),
+        F.try_element_at("caps", p["ms"]).alias("market_cap"), F.try_element_at("volumes", p["ms"]).alias("volume")))
+    return matched.select(*keys, F.explode(points).alias("point")).select(
+        "landing_id", "coin_id", "point.*", "run_id", "fetched_at")
 
 
 CHART_COLUMNS = ["landing_id", "coin_id", "position", "observation_timestamp", "price", "market_cap", "volume"]
