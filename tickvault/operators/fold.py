@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 class KeyFold:
     """One key's fold: created from the key's first row, then fed every row in order."""
 
-    def step(self, row: dict) -> dict:
+    def step(self, row: dict) -> dict | None:
         raise NotImplementedError
 
 
@@ -40,7 +40,7 @@ def ordered_fold(
 ) -> DataFrame:
     """Fold ``df`` per ``keys`` in ``order`` with one ``KeyFold`` per key; one output row per input row.
 
-    ``schema`` is a DDL string of flat columns.
+    A step that returns None gives no row. ``schema`` is a DDL string of flat columns.
     """
     names = [field.strip().split(" ", 1)[0] for field in re.split(r",(?![^()]*\))", schema)]
 
@@ -56,6 +56,6 @@ def ordered_fold(
                 if key != current:
                     current, state = key, start(row)
                 out.append(state.step(row))
-            yield pd.DataFrame(out, columns=names)
+            yield pd.DataFrame([row for row in out if row is not None], columns=names)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

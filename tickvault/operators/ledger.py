@@ -16,6 +16,7 @@ computed exactly before rounding.
 from __future__ import annotations
 
 import decimal
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -104,7 +105,8 @@ def price_orders(trade_orders: DataFrame, staged_quotes: DataFrame, pipeline_run
         "left",
     ).select(orders["*"], by_day["run_id"])
 
-    quotes = staged_quotes.select(
+    # Only runs that price an order are ranked.
+    quotes = staged_quotes.join(matched.select("run_id").distinct(), "run_id", "left_semi").select(
         "run_id", symbol_key("symbol").alias("symbol"), "coin_id", "staging_id", "market_cap_rank",
         F.col("current_price").alias("price"))
     w = Window.partitionBy("run_id", "symbol").orderBy(
@@ -131,7 +133,14 @@ class AccountFold(KeyFold):
         self.positions: dict[str, tuple[Decimal, Decimal]] = {}
         self.seq = 0
 
-    def step(self, row: dict) -> dict:
+    def resume(self, row: dict) -> None:
+        """Go on from a stored state instead of the initial cash."""
+        self.cash, self.seq = row["cash"], int(row["orders"])
+        self.positions = {s: (Decimal(p["quantity"]), Decimal(p["cost"])) for s, p in json.loads(row["positions"]).items()}
+
+    def step(self, row: dict) -> dict | None:
+        if row["positions"] is not None:
+            return self.resume(row)
         self.seq += 1
         symbol = row["symbol"]
         side = (row["side"] or "").strip().upper()
@@ -173,17 +182,77 @@ class AccountFold(KeyFold):
             "realized_profit": realized, "cash_after": self.cash,
             "held_after": held if reason is None else None,
             "average_cost_after": float(avg) if reason is None and held > 0 else None,
+            "exact_cost_after": str(avg) if reason is None and held > 0 else None, "placed_at": row["placed_at"],
         }
 
 
-def settle_ledger(priced_orders: DataFrame, paper_accounts: DataFrame) -> DataFrame:
-    """The full settled ledger: one row per order with its outcome and the state after it."""
+ORDER_COLUMNS = ["account_id", "order_id", "placed_at", "symbol", "side", "quantity", "price", "total_value"]
+
+
+def settle_ledger(priced_orders: DataFrame, paper_accounts: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """The settled ledger: one row per order with its outcome and the state after it.
+
+    Accounts in ``states`` go on from there; all others start from their initial cash.
+    """
     accounts = paper_accounts.select(F.col("id").alias("account_id"), "initial_cash")
-    rows = priced_orders.join(accounts, "account_id", "left").select(
-        "account_id", "order_id", "placed_at", "symbol", "side", "quantity", "price", "total_value", "initial_cash")
+    rows = priced_orders.join(accounts, "account_id", "left").select(*ORDER_COLUMNS, "initial_cash", F.lit(None).cast("string").alias("positions"))
+    if states is not None:
+        # A state sorts before its account's orders, since it has no time of its own.
+        positions = F.to_json(F.transform_values("positions", lambda _, p: F.struct(p["quantity"].cast("string").alias("quantity"), p["cost"].alias("cost"))))
+        rows = rows.unionByName(states.select(
+            "account_id", F.lit(-1).cast("bigint").alias("order_id"), "cash", "orders", positions.alias("positions")), allowMissingColumns=True)
     return ordered_fold(rows, ["account_id"], ["placed_at", "order_id"], AccountFold, LEDGER_SCHEMA)
 
 
+def settle_new_orders(orders: DataFrame, ledger: DataFrame, states: DataFrame, paper_accounts: DataFrame) -> DataFrame:
+    """Ledger rows that priced ``orders`` add to or change in a settled ``ledger``.
+
+    Orders settled before are left out. An account goes on from its stored state. Only
+    an account with an order placed before its last settled one is replayed from its start,
+    with the prices its earlier orders were settled at.
+    """
+    touched = ledger.join(orders.select("account_id").distinct(), "account_id", "left_semi")
+    new = orders.dropDuplicates(["order_id"]).join(touched.select("order_id"), "order_id", "left_anti").select(*ORDER_COLUMNS)
+    first = new.groupBy("account_id").agg(F.min(F.struct("placed_at", "order_id")).alias("_first"))
+    known = states.join(first, "account_id").withColumn(
+        "_late", F.col("_first") < F.struct(F.col("last_placed_at").alias("placed_at"), F.col("last_order_id").alias("order_id")))
+    replayed = touched.join(known.where("_late").select("account_id"), "account_id", "left_semi").select(*ORDER_COLUMNS)
+    return settle_ledger(new.unionByName(replayed), paper_accounts, known.where("not _late"))
+
+
+def account_states(settled: DataFrame, states: DataFrame) -> DataFrame:
+    """The state of each account in ``settled``, new ledger rows that follow on ``states`` or replay the account."""
+    last = settled.groupBy("account_id").agg(
+        F.max_by("cash_after", "seq").alias("cash"), F.max("seq").alias("orders"), F.min("seq").alias("_from"),
+        F.count_if(F.col("status") == "accepted").alias("_accepted"), F.coalesce(F.sum("realized_profit"), F.lit(0)).alias("_profit"),
+        F.max_by("placed_at", "seq").alias("last_placed_at"), F.max_by("order_id", "seq").alias("last_order_id"))
+    # A replayed account starts again at its first order; nothing of its old state counts.
+    before = states.join(last.where("_from > 1").select("account_id"), "account_id", "left_semi")
+    moved = trades(settled).groupBy("account_id", "symbol").agg(
+        F.max_by(F.struct(F.col("held_after").alias("quantity"), F.col("exact_cost_after").alias("cost")), "seq").alias("position"))
+    kept = before.select("account_id", F.explode("positions").alias("symbol", "position")).join(moved, ["account_id", "symbol"], "left_anti")
+    held = moved.unionByName(kept).where("position.quantity > 0").groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("symbol", "position"))).alias("_held"))
+    old = before.select("account_id", F.col("accepted_orders").alias("_old_accepted"), F.col("realized_profit").alias("_old_profit"))
+    none = F.from_json(F.lit("{}"), "map<string,struct<quantity:decimal(30,8),cost:string>>")
+    return last.join(held, "account_id", "left").join(old, "account_id", "left").select(
+        "account_id", "cash", "orders", (F.col("_accepted") + F.coalesce("_old_accepted", F.lit(0))).alias("accepted_orders"),
+        (F.col("_profit") + F.coalesce("_old_profit", F.lit(0))).cast("decimal(20,2)").alias("realized_profit"),
+        F.coalesce("_held", none).alias("positions"), "last_placed_at", "last_order_id")
+
+
+def account_balances(states: DataFrame, paper_accounts: DataFrame) -> DataFrame:
+    """Cash, order counts, realized profit and holdings of every account; one without orders has its initial cash."""
+    accounts = paper_accounts.select(F.col("id").alias("account_id"), "initial_cash").join(states, "account_id", "left")
+    rejected = F.col("orders") - F.col("accepted_orders")
+    return accounts.select(
+        "account_id", F.coalesce("cash", "initial_cash").alias("cash"), F.coalesce("accepted_orders", F.lit(0)).alias("accepted_orders"),
+        F.coalesce(rejected, F.lit(0)).alias("rejected_orders"),
+        F.coalesce("realized_profit", F.lit(0)).cast("decimal(20,2)").alias("realized_profit"),
+        F.coalesce(F.transform_values("positions", lambda _, p: p["quantity"]), F.from_json(F.lit("{}"), "map<string,decimal(30,8)>")).alias("holdings"),
+        "last_order_id")
+
+
 SETTLE_COLUMNS = ["order_id", "account_id", "symbol", "side", "status", "reason", "price", "total_value",
                   "realized_profit", "cash_after"]
 

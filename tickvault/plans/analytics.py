@@ -345,6 +345,9 @@ def apply_holding_changes(spark, base) -> DataFrame:
 # -------------------------------------------------------------------- ledger
 
 def _ledger(wh: Warehouse) -> DataFrame:
+    """The ledger as last settled; where no settlement was ever written, all orders are settled now."""
+    if wh.holds("order_outcomes"):
+        return wh.order_outcomes
     priced = L.price_orders(wh.trade_orders, wh.staged_quotes, wh.pipeline_runs)
     return L.settle_ledger(priced, wh.paper_accounts)
 
@@ -376,8 +379,12 @@ def _valued(wh: Warehouse):
     # it once to the shared checkpoint folder runs the fold once and cuts the
     # lineage. The valued positions feed every account figure and are written
     # once too; the per-account figures are one aggregate over them and stay lazy.
-    ledger = materialize(_ledger(wh), "ledger")
+    # A settled warehouse has the ledger already, so nothing runs while the plan is built.
     prices = _prices(wh)
+    if wh.holds("order_outcomes"):
+        valued = L.value_positions(wh.order_outcomes, wh.paper_accounts, prices)
+        return wh.order_outcomes, valued, L.account_figures(wh.order_outcomes, wh.paper_accounts, prices, valued)
+    ledger = materialize(_ledger(wh), "ledger")
     valued = materialize(L.value_positions(ledger, wh.paper_accounts, prices), "valued-positions")
     figures = L.account_figures(ledger, wh.paper_accounts, prices, valued)
     return ledger, valued, figures

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import argparse
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +25,12 @@ from tickvault.plans.analytics import _prices
 from tickvault.session import ship_package
 from tickvault.sources import payloads as PL
 from tickvault.sources.runs import Job, run_job
-from tickvault.sources.tables import JOB_TABLES, SCHEMAS, Warehouse, table_path
+from tickvault.sources.tables import JOB_TABLES, SCHEMAS, Warehouse, schema_of, table_path
 
 
 def _typed(df: DataFrame, name: str) -> DataFrame:
     """Columns of a stored table in its declared order and types."""
-    ddl = SCHEMAS.get(name) or JOB_TABLES[name]
-    cols = [f.strip().split(" ", 1) for f in re.split(r",(?![^()<>]*[)>])", ddl)]
-    return df.select(*[F.col(c).cast(t) for c, t in cols])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
 
 
 def state(spark: SparkSession, base, out: str) -> Warehouse:
@@ -302,13 +299,19 @@ def compact_job(spark: SparkSession, base, out: str, target: str) -> None:
 
 # -------------------------------------------------------- ledger and changes
 
-def settle_job(spark: SparkSession, base, out: str, as_of) -> None:
-    """Write the outcome of every order; accepted ones are the trade ledger."""
+def settle_job(spark: SparkSession, base, out: str, as_of, orders: DataFrame | None = None) -> None:
+    """Settle the orders that have no outcome yet, of the order table or of ``orders``, from the stored state of their accounts.
+
+    Accepted outcomes are the trade ledger. An order that arrives late replays its account alone.
+    """
     def work(job: Job) -> DataFrame:
         wh = job.warehouse
-        ledger = L.settle_ledger(L.price_orders(wh.trade_orders, wh.staged_quotes, wh.pipeline_runs), wh.paper_accounts)
-        written = job.write("order_outcomes", ledger)
-        return _closed(job, "settle_orders", as_of, written.count())
+        ledger, states = wh.order_outcomes, wh.account_states
+        waiting = (wh.trade_orders if orders is None else orders).join(ledger.select("order_id"), "order_id", "left_anti")
+        priced = L.price_orders(waiting, wh.staged_quotes, wh.pipeline_runs)
+        settled = job.write("order_outcomes", L.settle_new_orders(priced, ledger, states, wh.paper_accounts))
+        job.write("account_states", _typed(L.account_states(settled, states), "account_states"))
+        return _closed(job, "settle_orders", as_of, settled.count())
 
     _run(spark, base, out, "settle_orders", as_of, work)
 

@@ -84,7 +84,11 @@ JOB_TABLES: dict[str, str] = {
     "order_outcomes": (
         "order_id bigint, account_id bigint, seq bigint, symbol string, side string, status string, reason string, "
         "price decimal(38,18), quantity decimal(30,8), total_value decimal(20,2), realized_profit decimal(20,2), "
-        "cash_after decimal(20,2), held_after decimal(30,8), average_cost_after double"
+        "cash_after decimal(20,2), held_after decimal(30,8), average_cost_after double, exact_cost_after string, placed_at timestamp"
+    ),
+    "account_states": (
+        "account_id bigint, cash decimal(20,2), orders bigint, accepted_orders bigint, realized_profit decimal(20,2), "
+        "positions map<string,struct<quantity:decimal(30,8),cost:string>>, last_placed_at timestamp, last_order_id bigint"
     ),
 }
 
@@ -103,9 +107,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 # Tables of which a job writes only changed rows: the newest row of each key counts.
-KEYS = {"coin_versions": "coin_key"}
+KEYS = {"coin_versions": "coin_key", "order_outcomes": "order_id", "account_states": "account_id"}
 # Tables that a job writes whole: the newest copy counts.
-REPLACED = {"portfolios", "portfolio_holdings", "portfolio_change_log", "holding_change_log", "order_outcomes", "intraday_bounds"}
+REPLACED = {"portfolios", "portfolio_holdings", "portfolio_change_log", "holding_change_log", "intraday_bounds"}
 
 
 class Warehouse:
@@ -132,6 +136,10 @@ class Warehouse:
         paths = [f"write_id={w}" for w in self._writes.get(folder, [])]
         return [f"{root}/{p}" for p in paths if p in there and storage.has_rows(self.spark, f"{root}/{p}")]
 
+    def holds(self, name: str) -> bool:
+        """Whether the table was ever written, as a full copy or by a job."""
+        return any(storage.exists(self.spark, table_path(folder, name)) or self.written(name, folder) for folder in self.bases)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self._read(name)
@@ -140,22 +148,25 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         schema = schema_of(name)
         layers: list[DataFrame] = []
+        writes = 0
         for age, folder in enumerate(self.bases):
             paths = self.written(name, folder)
             if name in REPLACED and paths:
                 return self.spark.read.schema(schema).parquet(paths[-1])
+            writes += len(paths)
             if paths:
                 rows = self.spark.read.schema(schema).option("basePath", runs.runs_path(folder, name)).parquet(*paths)
                 layers.append(rows.withColumn("_order", F.concat(F.lit(f"{len(self.bases) - age:04d}-"), "write_id")).select(*schema.names, "_order"))
             if storage.exists(self.spark, table_path(folder, name)):
                 layers.append(read_table(self.spark, folder, name).withColumn("_order", F.lit("")))
+                writes += 1
                 break
         if not layers:
             return self.spark.createDataFrame([], schema)
         rows = layers[0]
         for layer in layers[1:]:
             rows = rows.unionByName(layer)
-        if name in KEYS and len(layers) > 1:
+        if name in KEYS and writes > 1:
             newest = rows.groupBy(KEYS[name]).agg(F.max_by(F.struct(*schema.names), "_order").alias("_row"))
             rows = newest.select("_row.*")
         rows = rows.select(*schema.names)
