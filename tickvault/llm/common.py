@@ -5,6 +5,8 @@ from __future__ import annotations
 import gc
 import os
 import uuid
+from itertools import count as itertools_count
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,12 @@ def dense_number(df: DataFrame, group: str, key: Column, name: str, per_part: in
     )
 
 
+def free_names(df: DataFrame, count: int) -> list[str]:
+    """Names for ``count`` helper columns that no column of ``df`` has, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    return list(islice((name for i in itertools_count() if (name := f"_helper{i}") not in taken), count))
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 

@@ -7,13 +7,18 @@ these are joined. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import Scratch, release_shuffles
+from tickvault.llm.common import Scratch, free_names, release_shuffles
 
 BUCKETS = 1 << 18
+WORDS = 4  # 64-bit numbers that mark a line's words: enough to tell lines of some hundred words apart
+SHARES = 4  # shares of all words that are joined one after the other
 
 
 def _bucket(key: Column) -> Column:
@@ -49,6 +54,17 @@ def word_keys(line: Column, ranks: bytes) -> Column:
     return F.sort_array(F.transform(F.transform(distinct_words(line), _hash), ranked))
 
 
+def bits(number: int) -> Column:
+    """One of ``WORDS`` 64-bit numbers in which each of the line's ``keys`` sets a bit by its hash."""
+    one = F.lit(1).cast("bigint")
+
+    def add(found: Column, key: Column) -> Column:
+        here = F.shiftright(key, 6).bitwiseAND(WORDS - 1) == number
+        return F.when(here, found.bitwiseOR(F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int")))).otherwise(found)
+
+    return F.aggregate("keys", F.lit(0).cast("bigint"), add)
+
+
 def distinct_words(line: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
@@ -71,24 +87,28 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     ranks = rarity(docs)
-    bits = F.aggregate("keys", F.lit(0).cast("bigint"), lambda found, key: found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))))
     rare = F.slice("keys", 1, F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1)
     lines = step(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
         .select("doc_id", "line", word_keys(F.col("words"), ranks).alias("keys"))
         .withColumn("n", F.size("keys"))
-        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), bits.alias("bits"), rare.alias("rare")), "lines").where("n > 0")
+        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), *[bits(i).alias(f"bits{i}") for i in range(WORDS)], rare.alias("rare")), "lines").where("n > 0")
 
     place = F.struct("doc_id", "line")
-    equal = step(lines.groupBy("same", "n", "bits").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
+    equal = step(lines.groupBy("same", "n", "bits0").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
                  .where("lines > 1").drop("lines"), "equal")
-    judged = lines.join(equal, ["same", "n", "bits"], "left")
+    judged = lines.join(equal, ["same", "n", "bits0"], "left")
     copies = step(judged.where(place > F.col("first")).select("doc_id", "line"), "copies")
-    posted = step(
-        # One word more or less already makes the shortest lines dissimilar, so only equal sets match them.
-        judged.where((F.col("first").isNull() | (place == F.col("first"))) & (F.col("n") >= threshold * (F.col("n") + 1) - 1e-9))
-        .select("doc_id", "line", "n", "bits", F.posexplode("rare").alias("at", "word")), "posted")
+    # One word more or less already makes the shortest lines dissimilar, so only equal sets match them.
+    single = step(judged.where((F.col("first").isNull() | (place == F.col("first"))) & (F.col("n") >= threshold * (F.col("n") + 1) - 1e-9))
+                  .drop("same", "first"), "single")
     scratch.drop("lines")
+    scratch.drop("equal")
+
+    def posted(rows: DataFrame, share: int) -> DataFrame:
+        """A row for each rare word of each line, for one of ``SHARES`` shares of all words."""
+        return rows.select(*[c for c in rows.columns if c != "rare"], F.posexplode("rare").alias("at", "word")).where(
+            F.shiftright("word", 24).bitwiseAND(SHARES - 1) == share)
 
     def alike(a: str, b: str) -> Column:
         """Whether line ``b`` is earlier than ``a`` and may be similar, given a common word at their places ``at``."""
@@ -97,16 +117,32 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
         total = of(a, "n") + of(b, "n")
         overlap = threshold / (1 + threshold) * total - 1e-9  # words that similar lines share at least
+        apart = sum((F.bit_count(of(a, f"bits{i}").bitwiseXOR(of(b, f"bits{i}"))) for i in range(WORDS)), F.lit(0))
         return (
             ((of(b, "doc_id") < of(a, "doc_id")) | ((of(b, "doc_id") == of(a, "doc_id")) & (of(b, "line") < of(a, "line"))))
-            # Length, position, and words found in one line only (by their hash modulo 64).
+            # Length, position, and words found in one line only (by their hash modulo the bits).
             & (F.least(of(a, "n"), of(b, "n")) >= threshold * F.greatest(of(a, "n"), of(b, "n")) - 1e-9)
             & (F.least(of(a, "n") - of(a, "at"), of(b, "n") - of(b, "at")) >= overlap)
-            & (F.bit_count(of(a, "bits").bitwiseXOR(of(b, "bits"))) <= total - 2 * overlap)
+            & (apart <= total - 2 * overlap)
         )
 
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The later lines of those ``pairs`` (later, earlier) whose whole word sets are similar."""
+    later, earlier = F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")
+
+    def guess(share: int) -> DataFrame:
+        """Lines with the first line of their length that has the same rare word."""
+        rows = posted(single, share)
+        head = F.min(F.struct("doc_id", "line", "at", *[f"bits{i}" for i in range(WORDS)])).alias("head")
+        heads = rows.groupBy("word", "n").agg(head, F.count(F.lit(1)).alias("lines")).where("lines > 1").select("word", "n", "head.*")
+        same = (F.col("a.word") == F.col("b.word")) & (F.col("a.n") == F.col("b.n"))
+        return rows.alias("a").join(heads.alias("b"), same & alike("a", "b")).select(later, earlier)
+
+    def similar(pairs_of: Callable[[int], DataFrame], name: str) -> DataFrame:
+        """The later lines of all pairs (later, earlier) whose whole word sets are similar.
+
+        The shares of words are joined one after the other, so that the shuffle files of one share exist at a time.
+        """
+        parts = [step(pairs_of(share).distinct(), f"{name}-{share}") for share in range(SHARES)]
+        pairs = reduce(DataFrame.union, parts).distinct()
         ends = pairs.select("later.*").union(pairs.select("earlier.*"))
         needed = ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
         texts = docs.join(needed.hint("shuffle_hash"), "doc_id").withColumn("text", F.split("text", "\n"))
@@ -118,23 +154,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         # Jaccard similarity, written so that the common words are found once for each pair.
         shared = F.size(F.array_intersect(F.array_remove(F.split("x", " "), ""), F.split("y", " ")))
         found = step(both.where(shared * (1 + threshold) >= threshold * (F.col("nx") + F.col("ny")) - 1e-9).select("later.*").distinct(), name)
-        scratch.drop(f"{name}-sets")
+        for done in (f"{name}-sets", *[f"{name}-{share}" for share in range(SHARES)]):
+            scratch.drop(done)
         return found
 
-    later, earlier = F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")
     # Most lines with a match are similar to the first line of their length that has the
     # same rare word. This settles large groups of near copies at no more pairs than rare words.
-    heads = posted.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line", "at", "bits")).alias("head"), F.count(F.lit(1)).alias("lines"))
-    heads = heads.where("lines > 1").select("word", "n", "head.*")
-    same = (F.col("a.word") == F.col("b.word")) & (F.col("a.n") == F.col("b.n"))
-    guesses = posted.alias("a").join(heads.alias("b"), same & alike("a", "b")).select(later, earlier)
-    matched = similar(step(guesses.distinct(), "guesses"), "matched")
-
+    matched = similar(guess, "matched")
     # The others are compared with every earlier line that may be similar.
-    open_lines = posted.join(matched, ["doc_id", "line"], "left_anti")
-    candidates = open_lines.alias("a").join(posted.alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b"))
-    others = similar(step(candidates.select(later, earlier).distinct(), "candidates"), "others")
-    scratch.drop("posted")
+    open_lines = step(single.join(matched, ["doc_id", "line"], "left_anti"), "open")
+    others = similar(lambda share: posted(open_lines, share).alias("a").join(
+        posted(single, share).alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier), "others")
+    scratch.drop("single")
+    scratch.drop("open")
     return step(copies.union(matched).union(others).distinct(), "removed")
 
 
@@ -145,11 +177,12 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     without words stay, and so do all documents, with an empty text if need be. Null texts stay null, and rows without doc_id stay as they
     are. Rows that share a doc_id lose the same line numbers.
     """
-    removed = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_removed"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
-    kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    joined = docs.join(removed.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_removed").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
+    own, removed, lines = free_names(docs, 3)
+    gone = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias(own)).agg(F.collect_set("line").alias(removed))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    joined = docs.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col(own), "left")
+    text = F.when(F.col(removed).isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
     # Only documents that lose a line are split.
-    split = F.when(F.col("_removed").isNotNull(), F.split("text", "\n"))
-    return joined.withColumn("_lines", split).withColumn("text", text).select(*docs.columns)
+    split = F.when(F.col(removed).isNotNull(), F.split("text", "\n"))
+    return joined.withColumn(lines, split).withColumn("text", text).select(*docs.columns)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import WORD, Scratch
+from tickvault.llm.common import WORD, Scratch, free_names
 
 
 def water_fill(sizes: np.ndarray, weights: np.ndarray, budget: float, max_epochs: float) -> np.ndarray:
@@ -104,6 +104,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], budget_ratio: flo
 
     Rows that share a doc_id all get the largest number of copies found for it.
     """
-    copies = mix_sources(docs, weights, budget_ratio, max_epochs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    own, copies, copy = free_names(docs, 3)
+    mix = mix_sources(docs, weights, budget_ratio, max_epochs, seed).groupBy(F.col("doc_id").alias(own)).agg(F.max("copies").alias(copies))
+    joined = docs.join(mix.where(F.col(copies) > 0), F.col("doc_id").eqNullSafe(F.col(own)))
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[docs[c] for c in docs.columns])

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import Scratch
+from tickvault.llm.common import Scratch, free_names
 from tickvault.llm.components import connected_components
 
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -190,12 +190,13 @@ def keep_first(docs: DataFrame, shingle: int = 4, max_bits: int = 4, seed: int =
     distinct = scratch.save(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "distinct")
     joined = connected_components(link_fingerprints(distinct, max_bits), scratch)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    group, own, own_digest = free_names(docs, 3)
     first = (
         prints.join(joined, F.col("fingerprint") == F.col("node"), "left")
-        .groupBy(F.coalesce("component", "fingerprint").alias("_group")).agg(F.min(order).alias("first"))
-        .select("_group", F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest"))
+        .groupBy(F.coalesce("component", "fingerprint").alias(group)).agg(F.min(order).alias("first"))
+        .select(group, F.col("first.doc_id").alias(own), F.col("first.digest").alias(own_digest))
     )
     first = scratch.save(first, "first")
-    kept = docs.join(first, (digest == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    kept = docs.join(first, (digest == F.col(own_digest)) & F.col("doc_id").eqNullSafe(F.col(own)))
     # Equal texts under one doc_id all match their group's first row.
-    return kept.dropDuplicates(["_group"]).select(*docs.columns)
+    return kept.dropDuplicates([group]).select(*docs.columns)
