@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.common import Scratch, free_names, release_shuffles
 
 BUCKETS = 1 << 18
-WORDS = 4  # 64-bit numbers that mark a line's words: enough to tell lines of some hundred words apart
+WORDS = 2  # 64-bit numbers that mark a line's words: enough to tell lines of a hundred words apart
 SHARES = 4  # shares of all words that are joined one after the other
 
 
@@ -129,19 +129,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     later, earlier = F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")
 
     def guess(share: int) -> DataFrame:
-        """Lines with the first line of their length that has the same rare word."""
+        """Lines with the first line of each length that has the same rare word."""
         rows = posted(single, share)
         head = F.min(F.struct("doc_id", "line", "at", *[f"bits{i}" for i in range(WORDS)])).alias("head")
-        heads = rows.groupBy("word", "n").agg(head, F.count(F.lit(1)).alias("lines")).where("lines > 1").select("word", "n", "head.*")
-        same = (F.col("a.word") == F.col("b.word")) & (F.col("a.n") == F.col("b.n"))
-        return rows.alias("a").join(heads.alias("b"), same & alike("a", "b")).select(later, earlier)
+        heads = rows.groupBy("word", "n").agg(head).select("word", "n", "head.*")
+        return rows.alias("a").join(heads.alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier)
 
-    def similar(pairs_of: Callable[[int], DataFrame], name: str) -> DataFrame:
+    def similar(pairs_of: Callable[[int], DataFrame], name: str, read: tuple[str, ...] = ()) -> DataFrame:
         """The later lines of all pairs (later, earlier) whose whole word sets are similar.
 
         The shares of words are joined one after the other, so that the shuffle files of one share exist at a time.
+        The tables ``read`` for the pairs are dropped before the texts are fetched.
         """
         parts = [step(pairs_of(share).distinct(), f"{name}-{share}") for share in range(SHARES)]
+        for done in read:
+            scratch.drop(done)
         pairs = reduce(DataFrame.union, parts).distinct()
         ends = pairs.select("later.*").union(pairs.select("earlier.*"))
         needed = ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -158,15 +160,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             scratch.drop(done)
         return found
 
-    # Most lines with a match are similar to the first line of their length that has the
-    # same rare word. This settles large groups of near copies at no more pairs than rare words.
+    # Most lines with a match are similar to one of the first lines with the same rare word.
+    # This settles large groups of near copies with a number of pairs that grows with the lines, not their square.
     matched = similar(guess, "matched")
     # The others are compared with every earlier line that may be similar.
     open_lines = step(single.join(matched, ["doc_id", "line"], "left_anti"), "open")
     others = similar(lambda share: posted(open_lines, share).alias("a").join(
-        posted(single, share).alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier), "others")
-    scratch.drop("single")
-    scratch.drop("open")
+        posted(single, share).alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier), "others", ("single", "open"))
     return step(copies.union(matched).union(others).distinct(), "removed")
 
 

@@ -116,6 +116,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     grams = _per_document(docs, list_grams, "doc_id bigint, start bigint, gram bigint")
     shared = step(grams.groupBy("gram").count().where("count > 1").select("gram"), "grams")
     marked = step(grams.join(shared, "gram").select("doc_id", "start"), "marked")
+    scratch.drop("grams")
 
     def list_runs(doc_id, text, marks):
         first, count, gram = runs(text, length)
@@ -134,11 +135,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     held = step(once.groupBy("key").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "owner"), "held")
     judged = step(once.join(held, "key", "left").select("doc_id", "start", "windows", "gram", (F.col("owner") < F.col("doc_id")).alias("later")), "judged")
     whole = judged.where("later").union(found.where("again").select("doc_id", "start", "windows", "gram", "again"))
-    whole = whole.select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
+    whole = step(whole.select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop")), "whole")
+    scratch.drop("runs")
+    scratch.drop("held")
 
     firsts = judged.where("later is null or not later")
     mixed = firsts.groupBy("gram").count().where("count > 1").select("gram")
     open_runs = step(firsts.join(mixed, "gram").select("doc_id", "start"), "open")
+    scratch.drop("judged")
 
     def list_windows(doc_id, text, marks):
         first, count, _ = runs(text, length)
