@@ -88,7 +88,10 @@ def health_report(
     pipeline_runs: DataFrame, daily_facts: DataFrame, intraday_facts: DataFrame, coin_versions: DataFrame,
     as_of, today,
 ) -> DataFrame:
-    """A status and message per check, plus ``overall``, the most severe of them."""
+    """A status and message per check, plus ``overall``, the most severe of them.
+
+    A check that finds nothing is ``unknown`` when one of its tables is empty.
+    """
     runs_present = pipeline_runs.agg(F.count(F.lit(1)).alias("_rows"))
     failures = recent_failures(pipeline_runs, as_of).agg(F.count(F.lit(1)).alias("_n"))
     dup = duplicate_keys(daily_facts, intraday_facts).agg(F.sum("duplicate_keys").alias("_n"))
@@ -99,15 +102,16 @@ def health_report(
 
     def check(name, count_df, presence_df, bad_status, label):
         j = with_scalars(count_df, presence_df)
-        status = (F.when(F.col("_rows") == 0, "unknown")
-                  .when(F.col("_n") > 0, bad_status).otherwise("healthy"))
-        message = (F.when(F.col("_rows") == 0, F.lit(f"no data to check for {label}"))
-                   .when(F.col("_n") > 0, F.format_string(f"%d {label}", F.col("_n")))
+        # What is found counts even when another input of the check is empty.
+        status = (F.when(F.col("_n") > 0, bad_status)
+                  .when(F.col("_rows") == 0, "unknown").otherwise("healthy"))
+        message = (F.when(F.col("_n") > 0, F.format_string(f"%d {label}", F.col("_n")))
+                   .when(F.col("_rows") == 0, F.lit(f"no data to check for {label}"))
                    .otherwise(F.lit(f"no {label}")))
         return j.select(F.lit(name).alias("check"), status.alias("status"), message.alias("message"))
 
     both_facts = with_scalars(facts_present, intraday_present.withColumnRenamed("_rows", "_r2")).select(
-        (F.col("_rows") + F.col("_r2")).alias("_rows"))
+        F.least("_rows", "_r2").alias("_rows"))
     coins_present = coin_versions.agg(F.count(F.lit(1)).alias("_r2"))
     facts_and_coins = with_scalars(facts_present, coins_present).select(F.least("_rows", "_r2").alias("_rows"))
     checks = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvault.operators import equity as E
 from tickvault.operators import health as H
 from tickvault.operators import ledger as L
 from tickvault.operators import periods as P
@@ -17,6 +18,7 @@ from tickvault.operators import portfolio as PF
 from tickvault.operators import risk as R
 from tickvault.operators import screener as S
 from tickvault.operators import signals as M
+from tickvault.operators import trends as T
 from tickvault.operators import views as V
 from tickvault.session import materialize, ship_package
 from tickvault.sources.tables import Warehouse
@@ -38,6 +40,7 @@ AMOUNT_THRESHOLD = 1.0
 RANK_THRESHOLD = 3
 TOP_N = 25
 HEALTH_TODAY = "2026-03-31"
+EQUITY_FROM, EQUITY_TO = "2026-01-01", "2026-03-31"
 GAP_TODAY = "2026-04-03"
 
 
@@ -444,6 +447,29 @@ def account_review(spark, base) -> DataFrame:
     return R.account_review(valued, figures, wh.paper_accounts)
 
 
+def equity_history(spark, base) -> DataFrame:
+    """Cash, holdings value and equity of every account at the end of each day of the first quarter."""
+    wh = _wh(spark, base)
+    return E.equity_history(_ledger(wh), wh.paper_accounts, wh.daily_facts, wh.coin_versions, EQUITY_FROM, EQUITY_TO)
+
+
+# -------------------------------------------------------------------- trends
+
+def screen_backtest(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return T.screen_backtest(wh.daily_facts, wh.coin_versions, PERCENT_THRESHOLD, MOVER_DAYS)
+
+
+def unusual_volatility(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return T.unusual_volatility(wh.daily_facts, wh.coin_versions, MOVER_DAYS)
+
+
+def market_index(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return T.market_index(wh.daily_facts, wh.coin_versions)
+
+
 # -------------------------------------------------------------------- health
 
 def warehouse_counts(spark, base) -> DataFrame:
@@ -484,4 +510,4 @@ def run_audit(spark, base) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "materialize", "ship_package", "H", "L", "P", "PF", "R", "S", "M", "V", "Warehouse"}]
+    "annotations", "DataFrame", "SparkSession", "materialize", "ship_package", "E", "H", "L", "P", "PF", "R", "S", "M", "T", "V", "Warehouse"}]

@@ -11,13 +11,15 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.metrics import ts_lit, utc_date
+from tickvault.operators import candles as C
 from tickvault.operators import ledger as L
 from tickvault.operators import portfolio as PF
 from tickvault.operators import refresh as RF
+from tickvault.operators import repair as RP
 from tickvault.operators import screener as S
 from tickvault.operators import warehouse as W
 from tickvault.operators.ordering import global_position
@@ -25,7 +27,7 @@ from tickvault.plans.analytics import _prices
 from tickvault.session import ship_package
 from tickvault.sources import payloads as PL
 from tickvault.sources.runs import Job, run_job
-from tickvault.sources.tables import JOB_TABLES, SCHEMAS, Warehouse, schema_of, table_path
+from tickvault.sources.tables import FACT_KEYS, JOB_TABLES, SCHEMAS, Warehouse, schema_of, table_path
 
 
 def _typed(df: DataFrame, name: str) -> DataFrame:
@@ -55,9 +57,18 @@ def _with(entries: DataFrame, more: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- tables that loads write
 
+def _top_key(job: Job, table: str) -> Column:
+    """The highest key that a fact table has ever used, removed rows included."""
+    top = job.warehouse.table(table).agg(F.coalesce(F.max(FACT_KEYS[table]), F.lit(0)).alias("_top")).scalar()
+    if not job.warehouse.holds("removed_rows"):
+        return top
+    removed = job.warehouse.removed_rows.where(F.col("fact_table") == table).agg(F.max("row_key").alias("_top")).scalar()
+    return F.greatest(top, removed)
+
+
 def _write_facts(job: Job, facts: DataFrame, order: list[str], as_of) -> DataFrame:
     """Append daily facts, numbered after the stored ones."""
-    top = job.warehouse.daily_facts.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("_top")).scalar()
+    top = _top_key(job, "daily_facts")
     numbered = global_position(facts, [F.col(c).asc() for c in order], "_n", "bigint")
     rows = numbered.withColumn("fact_key", top + F.col("_n")).withColumn("dw_loaded_at", ts_lit(as_of))
     return job.write("daily_facts", _typed(rows, "daily_facts"), "date_key")
@@ -65,7 +76,7 @@ def _write_facts(job: Job, facts: DataFrame, order: list[str], as_of) -> DataFra
 
 def _write_points(job: Job, points: DataFrame, as_of) -> DataFrame:
     """Append intraday points, numbered after the stored ones and partitioned by observation date."""
-    top = job.warehouse.intraday_facts.agg(F.coalesce(F.max("intraday_key"), F.lit(0)).alias("_top")).scalar()
+    top = _top_key(job, "intraday_facts")
     numbered = global_position(points, [F.col("coin_id").asc(), F.col("observation_timestamp").asc()], "_n", "bigint")
     rows = numbered.withColumn("intraday_key", top + F.col("_n")).withColumn("loaded_at", ts_lit(as_of))
     return job.write("intraday_facts", _typed(rows, "intraday_facts").withColumn("observation_date", utc_date("observation_timestamp")), "observation_date")
@@ -238,6 +249,40 @@ def prune_intraday_job(spark: SparkSession, base, out: str, as_of, retention_day
     return found[0]
 
 
+def candles_job(spark: SparkSession, base, out: str, as_of) -> int:
+    """Store hourly candles of all intraday points; those of hours that were pruned since stay as they are."""
+    found = [0]
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        new = C.hourly_candles(wh.intraday_facts, wh.coin_versions)
+        if wh.oldest_intraday() is not None:
+            pruned = wh.intraday_candles.where(F.col("hour_start") < F.lit(wh.oldest_intraday()))
+            new = new.join(pruned, ["coin_id", "hour_start"], "left_anti")
+        found[0] = job.write("intraday_candles", _typed(new, "intraday_candles")).count()
+        return _closed(job, "intraday_candles", as_of, found[0])
+
+    _run(spark, base, out, "intraday_candles", as_of, work)
+    return found[0]
+
+
+def repair_duplicates_job(spark: SparkSession, base, out: str, as_of) -> DataFrame:
+    """Remove repeated observations from both fact tables; return the removed rows.
+
+    Only the keys of removed rows are written; every read leaves these rows out, and ``compact_job`` drops them.
+    """
+    report: list[DataFrame] = []
+
+    def work(job: Job) -> DataFrame:
+        wh = job.warehouse
+        report.append(job.write("repaired_rows", RP.repair_duplicates(wh.daily_facts, wh.intraday_facts, wh.coin_versions)))
+        removed = report[0].select(F.concat("fact_table", F.lit("_facts")).alias("fact_table"), F.col("removed_key").alias("row_key"))
+        return _closed(job, "repair_duplicates", as_of, job.write("removed_rows", removed).count())
+
+    _run(spark, base, out, "repair_duplicates", as_of, work)
+    return report[0]
+
+
 def intraday_ingest_job(spark: SparkSession, base, out: str, as_of) -> DataFrame:
     """Append new chart points; return each coin's loaded and skipped points. The run fails only if every coin fails."""
     report: list[DataFrame] = []
@@ -292,7 +337,8 @@ def compact_job(spark: SparkSession, base, out: str, target: str) -> None:
     wh = state(spark, base, out)
     for name in [*SCHEMAS, *JOB_TABLES]:
         rows = wh.table(name)
-        if name in JOB_TABLES and rows.isEmpty():
+        # Bounds and removed rows have done their work in a full copy.
+        if name in ("intraday_bounds", "removed_rows") or name in JOB_TABLES and rows.isEmpty():
             continue
         rows.write.parquet(table_path(target, name))
 
@@ -347,6 +393,8 @@ JOBS = {
     "prune_intraday": lambda spark, a: prune_intraday_job(spark, a.base, a.out, a.as_of, a.retention_days),
     "intraday_ingest": lambda spark, a: intraday_ingest_job(spark, a.base, a.out, a.as_of).show(),
     "intraday_from_staging": lambda spark, a: intraday_append_job(spark, a.base, a.out, a.as_of),
+    "candles": lambda spark, a: candles_job(spark, a.base, a.out, a.as_of),
+    "repair_duplicates": lambda spark, a: repair_duplicates_job(spark, a.base, a.out, a.as_of).show(),
     "settle": lambda spark, a: settle_job(spark, a.base, a.out, a.as_of),
     "apply_changes": lambda spark, a: apply_changes_job(spark, a.base, a.out, a.as_of),
     "export_csv": lambda spark, a: export_csv_job(spark, a.base, os.path.join(a.out, "screener.csv")),

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickvault.operators import candles as C
 from tickvault.operators import health as H
 from tickvault.operators import refresh as RF
+from tickvault.operators import repair as RP
 from tickvault.operators import warehouse as W
 from tickvault.plans.analytics import AS_OF, HEALTH_TODAY, _wh
 from tickvault.sources import payloads as PL
@@ -136,6 +138,24 @@ def refresh_runs(spark, base) -> DataFrame:
     return RF.refresh_runs(wh.snapshot_fetches, wh.coin_versions, wh.daily_facts, wh.intraday_facts)
 
 
+def intraday_candles(spark, base) -> DataFrame:
+    """Hourly candles of all intraday points, with the stored ones of points pruned since."""
+    wh = _wh(spark, base)
+    candles = C.hourly_candles(wh.intraday_facts, wh.coin_versions)
+    return C.kept_candles(candles, wh.intraday_candles, wh.oldest_intraday()) if wh.holds("intraday_candles") else candles
+
+
+def repair_duplicates(spark, base) -> DataFrame:
+    """Repeated observations in both fact tables, each with the row that stays (nothing is removed)."""
+    wh = _wh(spark, base)
+    return RP.repair_duplicates(wh.daily_facts, wh.intraday_facts, wh.coin_versions)
+
+
+def reconcile_facts(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return RP.reconcile_facts(wh.daily_facts, wh.coin_versions, wh.staged_quotes, wh.pipeline_runs)
+
+
 def run_audit(spark, base) -> DataFrame:
     return H.run_audit(_wh(spark, base).pipeline_runs)
 

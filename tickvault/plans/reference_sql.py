@@ -461,6 +461,110 @@ FROM d"""
 
 PRUNE_INTRADAY = f"SELECT * FROM intraday_facts WHERE observation_timestamp >= {AS_OF} - INTERVAL 2 DAY"
 
+INTRADAY_CANDLES = """
+WITH points AS (
+  SELECT v.coin_id, i.* FROM intraday_facts i JOIN coin_versions v ON v.coin_key = i.coin_key
+  QUALIFY row_number() OVER (PARTITION BY v.coin_id, observation_timestamp ORDER BY loaded_at, intraday_key) = 1
+), numbered AS (
+  SELECT *, date_trunc('hour', observation_timestamp) AS hour_start,
+         row_number() OVER (PARTITION BY coin_id, date_trunc('hour', observation_timestamp) ORDER BY observation_timestamp) AS up,
+         row_number() OVER (PARTITION BY coin_id, date_trunc('hour', observation_timestamp) ORDER BY observation_timestamp DESC) AS down
+  FROM points
+)
+SELECT coin_id, hour_start, max(price_usd) FILTER (up = 1) AS open_price, max(price_usd) AS high_price, min(price_usd) AS low_price,
+       max(price_usd) FILTER (down = 1) AS close_price, max(market_cap_usd) FILTER (down = 1) AS market_cap_usd,
+       max(volume_24h_usd) FILTER (down = 1) AS volume_24h_usd, count(*) AS point_count
+FROM numbered GROUP BY coin_id, hour_start"""
+
+REPAIR_DUPLICATES = """
+WITH facts AS (
+  SELECT 'daily' AS fact_table, fact_key AS k, coin_key, CAST(date_key AS VARCHAR) AS day, dw_loaded_at AS loaded_at, price_usd FROM daily_facts
+  UNION ALL
+  SELECT 'intraday', intraday_key, coin_key, CAST(observation_timestamp AS VARCHAR), loaded_at, price_usd FROM intraday_facts
+), ranked AS (
+  SELECT f.*, v.coin_id, row_number() OVER same AS rn, first_value(k) OVER same AS kept_key, first_value(price_usd) OVER same AS kept_price
+  FROM facts f LEFT JOIN coin_versions v ON v.coin_key = f.coin_key
+  WINDOW same AS (PARTITION BY fact_table, day, v.coin_id, CASE WHEN v.coin_id IS NULL THEN f.coin_key END ORDER BY loaded_at, k)
+)
+SELECT fact_table, k AS removed_key, kept_key, coin_id, price_usd <> kept_price AS price_differs FROM ranked WHERE rn > 1"""
+
+RECONCILE_FACTS = """
+WITH expected AS (
+  SELECT s.coin_id, CAST(strftime(timezone('UTC', r.started_at), '%Y%m%d') AS INTEGER) AS date_key, s.staging_id,
+         CAST(round(s.current_price, 8) AS DECIMAL(20,8)) AS price, CAST(round(s.market_cap, 2) AS DECIMAL(24,2)) AS cap,
+         CAST(round(s.total_volume, 2) AS DECIMAL(24,2)) AS volume, CAST(round(s.circulating_supply, 8) AS DECIMAL(30,8)) AS supply, s.market_cap_rank AS rank
+  FROM staged_quotes s JOIN pipeline_runs r ON r.run_id = s.run_id
+  WHERE r.pipeline_name = 'market_snapshot' AND r.status = 'succeeded' AND r.loaded_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.coin_id, CAST(timezone('UTC', r.started_at) AS DATE) ORDER BY s.run_id, s.staging_id) = 1
+), stored AS (
+  SELECT v.coin_id, f.* FROM daily_facts f JOIN coin_versions v ON v.coin_key = f.coin_key
+  QUALIFY row_number() OVER (PARTITION BY v.coin_id, date_key ORDER BY dw_loaded_at, fact_key) = 1
+), compared AS (
+  SELECT coalesce(e.coin_id, f.coin_id) AS coin_id, coalesce(e.date_key, f.date_key) AS date_key, staging_id, fact_key,
+         CASE WHEN staging_id IS NULL OR fact_key IS NULL THEN [] ELSE list_filter([
+           CASE WHEN price IS DISTINCT FROM price_usd THEN 'price_usd' END, CASE WHEN cap IS DISTINCT FROM market_cap_usd THEN 'market_cap_usd' END,
+           CASE WHEN volume IS DISTINCT FROM volume_24h_usd THEN 'volume_24h_usd' END,
+           CASE WHEN supply IS DISTINCT FROM circulating_supply THEN 'circulating_supply' END,
+           CASE WHEN rank IS DISTINCT FROM market_cap_rank THEN 'market_cap_rank' END], lambda x: x IS NOT NULL) END AS differing
+  FROM expected e FULL JOIN stored f ON f.coin_id = e.coin_id AND f.date_key = e.date_key
+)
+SELECT coin_id, date_key, CASE WHEN fact_key IS NULL THEN 'missing' WHEN staging_id IS NULL THEN 'unsourced'
+       WHEN len(differing) > 0 THEN 'differs' ELSE 'match' END AS outcome, differing, staging_id, fact_key
+FROM compared"""
+
+# The first and last price of each coin in the days before and after every date.
+SCREEN_BACKTEST = "WITH " + HISTORY_CTE + """,
+days AS (
+  SELECT CAST(d AS DATE) AS d
+  FROM generate_series((SELECT min(snapshot_date) + 7 FROM hist), (SELECT max(snapshot_date) - 7 FROM hist), INTERVAL 1 DAY) t(d)
+), moves AS (
+  SELECT d, coin_id, o.snapshot_date > d - 8 AND o.snapshot_date <= d AS is_past, o.snapshot_date >= d AND o.snapshot_date < d + 8 AS is_next,
+         o.snapshot_date AS day, o.price_usd AS price
+  FROM days JOIN obs o ON o.snapshot_date BETWEEN d - 7 AND d + 7
+), changes AS (
+  SELECT d, coin_id,
+         CASE WHEN count(*) FILTER (is_past) >= 2 THEN CAST(arg_max(price, day) FILTER (is_past) - arg_min(price, day) FILTER (is_past) AS DOUBLE)
+              / nullif(CAST(arg_min(price, day) FILTER (is_past) AS DOUBLE), 0) * 100 END AS past,
+         CASE WHEN count(*) FILTER (is_next) >= 2 THEN CAST(arg_max(price, day) FILTER (is_next) - arg_min(price, day) FILTER (is_next) AS DOUBLE)
+              / nullif(CAST(arg_min(price, day) FILTER (is_next) AS DOUBLE), 0) * 100 END AS next
+  FROM moves GROUP BY d, coin_id
+)
+SELECT d AS snapshot_date, count(*) AS coin_count, count(*) FILTER (past >= 5) AS pick_count, count(*) FILTER (past >= 5 AND next > 0) AS picks_risen,
+       avg(next) FILTER (past >= 5) AS pick_change, avg(next) AS market_change
+FROM changes WHERE past IS NOT NULL AND next IS NOT NULL GROUP BY d"""
+
+UNUSUAL_VOLATILITY = "WITH " + HISTORY_CTE + """,
+newest AS (SELECT max(snapshot_date) AS w FROM obs),
+spans AS (SELECT coin_id, min(snapshot_date) AS first_date FROM obs GROUP BY coin_id),
+dates AS (
+  SELECT coin_id, first_date, w, CAST(t.d AS DATE) AS d FROM spans, newest, generate_series(CAST(first_date AS TIMESTAMP), CAST(w AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+), ranges AS (
+  SELECT s.coin_id, s.d, s.first_date, s.w, CASE WHEN count(*) >= 2 THEN
+         CAST(max(price_usd) - min(price_usd) AS DOUBLE) / nullif(CAST(min(price_usd) AS DOUBLE), 0) * 100 END AS v
+  FROM dates s JOIN obs o ON o.coin_id = s.coin_id AND o.snapshot_date BETWEEN s.d - 7 AND s.d
+  GROUP BY s.coin_id, s.d, s.first_date, s.w
+), past AS (SELECT * FROM ranges WHERE v IS NOT NULL AND d >= first_date + 7 AND d <= w - 8)
+SELECT c.coin_id, c.v AS current_volatility, median(p.v) AS usual_volatility,
+       count(*) FILTER (p.v < c.v) * 100.0::DOUBLE / nullif(count(p.v), 0) AS lower_percent, count(p.v) AS past_count
+FROM ranges c LEFT JOIN past p ON p.coin_id = c.coin_id WHERE c.d = c.w AND c.v IS NOT NULL GROUP BY c.coin_id, c.v"""
+
+MARKET_INDEX = "WITH " + HISTORY_CTE + """,
+moves AS (
+  SELECT *, CAST(lag(price_usd) OVER own AS DOUBLE) AS p, CAST(lag(market_cap_usd) OVER own AS DOUBLE) AS w
+  FROM obs WINDOW own AS (PARTITION BY coin_id ORDER BY snapshot_date)
+), dates AS (
+  SELECT snapshot_date, count(*) AS coin_count, CAST(sum(market_cap_usd) AS DECIMAL(38,2)) AS total_market_cap,
+         sum(w * CAST(price_usd AS DOUBLE) / p) FILTER (p > 0 AND w > 0) / sum(w) FILTER (p > 0 AND w > 0) AS ratio,
+         max(market_cap_usd) AS top_cap
+  FROM moves GROUP BY snapshot_date
+), tops AS (
+  SELECT o.snapshot_date, min(o.coin_id) AS top_coin_id FROM obs o JOIN dates d ON d.snapshot_date = o.snapshot_date AND d.top_cap = o.market_cap_usd
+  GROUP BY o.snapshot_date
+)
+SELECT d.snapshot_date, coin_count, total_market_cap, 100 * product(coalesce(ratio, 1)) OVER (ORDER BY d.snapshot_date) AS index_value,
+       top_coin_id, CAST(top_cap AS DOUBLE) / nullif(CAST(total_market_cap AS DOUBLE), 0) * 100 AS top_share_percent
+FROM dates d LEFT JOIN tops t ON t.snapshot_date = d.snapshot_date"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "market_history": MARKET_HISTORY,
@@ -522,4 +626,10 @@ ORACLE_SQL = {
     "backfill_plan": BACKFILL_PLAN,
     "dim_date": DIM_DATE,
     "prune_intraday": PRUNE_INTRADAY,
+    "intraday_candles": INTRADAY_CANDLES,
+    "repair_duplicates": REPAIR_DUPLICATES,
+    "reconcile_facts": RECONCILE_FACTS,
+    "screen_backtest": SCREEN_BACKTEST,
+    "unusual_volatility": UNUSUAL_VOLATILITY,
+    "market_index": MARKET_INDEX,
 }

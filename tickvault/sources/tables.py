@@ -73,6 +73,11 @@ JOB_TABLES: dict[str, str] = {
     ),
     "payload_quarantine": "landing_id bigint, run_id bigint, reasons array<string>",
     "intraday_bounds": "oldest timestamp",
+    "removed_rows": "fact_table string, row_key bigint",
+    "intraday_candles": (
+        "coin_id string, hour_start timestamp, open_price decimal(20,8), high_price decimal(20,8), low_price decimal(20,8), "
+        "close_price decimal(20,8), market_cap_usd decimal(24,2), volume_24h_usd decimal(24,2), point_count bigint"
+    ),
     "run_results": (
         "run_id bigint, status string, rows_staged bigint, coins_inserted bigint, coins_updated bigint, facts_inserted bigint, "
         "intraday_inserted bigint, error_message string"
@@ -107,11 +112,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 # Tables of which a job writes only changed rows: the newest row of each key counts.
-KEYS = {"coin_versions": "coin_key", "order_outcomes": "order_id", "account_states": "account_id"}
+KEYS = {
+    "coin_versions": ["coin_key"], "order_outcomes": ["order_id"], "account_states": ["account_id"],
+    "intraday_candles": ["coin_id", "hour_start"],
+}
 # Tables that a job writes whole: the newest copy counts.
 REPLACED = {"portfolios", "portfolio_holdings", "portfolio_change_log", "holding_change_log", "intraday_bounds"}
 
 
+FACT_KEYS = {"daily_facts": "fact_key", "intraday_facts": "intraday_key"}
+
+
 class Warehouse:
     """The tables of a warehouse as they are now: ``wh.daily_facts``.
 
@@ -167,19 +178,25 @@ class Warehouse:
         for layer in layers[1:]:
             rows = rows.unionByName(layer)
         if name in KEYS and writes > 1:
-            newest = rows.groupBy(KEYS[name]).agg(F.max_by(F.struct(*schema.names), "_order").alias("_row"))
+            newest = rows.groupBy(*KEYS[name]).agg(F.max_by(F.struct(*schema.names), "_order").alias("_row"))
             rows = newest.select("_row.*")
         rows = rows.select(*schema.names)
         if name == "pipeline_runs":
             for folder in reversed(self.bases):
                 if folder in self._events:
                     rows = runs.current_runs(rows, self._events[folder])
-        if name == "intraday_facts" and self._events:
+        if name == "intraday_facts" and self.oldest_intraday() is not None:
             # Pruned rows are hidden by a bound that reaches the scan; a compacted copy leaves them out.
-            oldest = self.table("intraday_bounds").agg(F.max("oldest")).first()[0]
-            rows = rows if oldest is None else rows.where(F.col("observation_timestamp") >= F.lit(oldest))
+            rows = rows.where(F.col("observation_timestamp") >= F.lit(self.oldest_intraday()))
+        if name in FACT_KEYS and self._events and self.holds("removed_rows"):
+            removed = self.table("removed_rows").where(F.col("fact_table") == name).select(F.col("row_key").alias(FACT_KEYS[name]))
+            rows = rows.join(removed, FACT_KEYS[name], "left_anti").select(*schema.names)
         return rows
 
+    def oldest_intraday(self):
+        """The time before which intraday facts were pruned; None when they never were."""
+        return self.table("intraday_bounds").agg(F.max("oldest")).first()[0] if self._events else None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS or name in JOB_TABLES:
             return self.table(name)
