@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.metrics import ts_lit, as_datetime
+from tickvault.functions.metrics import as_datetime, dbl, symbol_key, ts_lit
+from tickvault.functions.scalars import scalar_columns
 from tickvault.operators.ledger import trades
 from tickvault.operators.ordering import pick_first
 
@@ -177,3 +178,42 @@ __all__ = [
     "diversification", "risk_level", "allocation", "position_extremes", "health_score", "account_milestones",
     "account_review",
 ]
+
+
+# ------------------------------------------------------------------ portfolios
+
+def portfolio_risk(portfolios: DataFrame, portfolio_holdings: DataFrame, prices: DataFrame, observations: DataFrame) -> DataFrame:
+    """How much each portfolio could lose in a day, had its present holdings gone through every past day.
+
+    A holding gains or loses by its coin's change since the coin's newest earlier price. The
+    loss that one day in twenty exceeds is the value at risk; the expected shortfall is the
+    mean of the losses up to it. Holdings without a live price or without any past price are
+    counted apart. ``observations`` hold one price per coin and date.
+    """
+    live = prices.select(F.col("symbol").alias("_key"), "coin_id", dbl("price_usd").alias("_price"))
+    past = observations.groupBy("coin_id").agg(F.lit(True).alias("_past"))
+    held = portfolio_holdings.withColumn("_key", symbol_key("coin_symbol")).join(live, "_key", "left").join(past, "coin_id", "left")
+    modelled = F.col("_price").isNotNull() & F.coalesce("_past", F.lit(False))
+    value = dbl("quantity") * F.col("_price")
+    sums = held.groupBy("portfolio_id").agg(F.sum(F.when(modelled, value)).alias("_value"), F.count_if(~modelled).alias("_unmodelled"))
+
+    # A price changes a day only where the coin has an observation; all other days are 0.
+    before = F.lag("price_usd").over(Window.partitionBy("coin_id").orderBy("snapshot_date"))
+    moves = observations.select("coin_id", "snapshot_date", "price_usd", before.alias("_before")).where("_before <> 0 and _before <> price_usd")
+    change = F.try_divide(dbl("price_usd"), dbl("_before")) - 1.0
+    gains = held.where(modelled).groupBy("portfolio_id", "coin_id").agg(F.sum(value).alias("_held")).join(
+        moves.select("coin_id", "snapshot_date", change.alias("_change")), "coin_id").groupBy("portfolio_id", "snapshot_date").agg(
+        F.sum(F.col("_held") * F.col("_change")).alias("_gain"))
+    first, last = scalar_columns(observations.agg(F.min("snapshot_date").alias("_first"), F.max("snapshot_date").alias("_last")))
+    days = sums.where("_value is not null").select("portfolio_id", first, last).where("_last > _first").select(
+        "portfolio_id", F.explode(F.sequence(F.date_add("_first", 1), "_last")).alias("snapshot_date"))
+    losses = days.join(gains, ["portfolio_id", "snapshot_date"], "left").withColumn("loss", -F.coalesce("_gain", F.lit(0.0)))
+    own = Window.partitionBy("portfolio_id")
+    ranked = losses.withColumn("_rank", F.row_number().over(own.orderBy(F.desc("loss"), "snapshot_date"))).withColumn(
+        "_least", F.floor(F.count(F.lit(1)).over(own) / 20) + 1)
+    worst = ranked.where("_rank <= _least").groupBy("portfolio_id").agg(
+        F.min("loss").alias("value_at_risk"), F.avg("loss").alias("expected_shortfall"), F.max("loss").alias("worst_loss"),
+        F.min_by("snapshot_date", "_rank").alias("worst_date"))
+    return portfolios.select(F.col("id").alias("portfolio_id")).join(sums, "portfolio_id", "left").join(worst, "portfolio_id", "left").select(
+        "portfolio_id", F.coalesce("_value", F.lit(0.0)).alias("portfolio_value"), "value_at_risk", "expected_shortfall", "worst_loss", "worst_date",
+        F.coalesce("_unmodelled", F.lit(0)).alias("unmodelled_holdings"))

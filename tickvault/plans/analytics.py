@@ -332,6 +332,11 @@ def portfolio_totals(spark, base) -> DataFrame:
     return PF.portfolio_totals(wh.portfolios, PF.value_holdings(wh.portfolio_holdings, _prices(wh)))
 
 
+def portfolio_risk(spark, base) -> DataFrame:
+    wh = _wh(spark, base)
+    return R.portfolio_risk(wh.portfolios, wh.portfolio_holdings, _prices(wh), V.daily_observations(wh.daily_facts, wh.coin_versions))
+
+
 def apply_portfolio_changes(spark, base) -> DataFrame:
     wh = _wh(spark, base)
     return PF.apply_portfolio_changes(PF.portfolio_change_log(wh.portfolios, wh.portfolio_edits))

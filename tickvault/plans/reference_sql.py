@@ -565,6 +565,31 @@ SELECT d.snapshot_date, coin_count, total_market_cap, 100 * product(coalesce(rat
        top_coin_id, CAST(top_cap AS DOUBLE) / nullif(CAST(total_market_cap AS DOUBLE), 0) * 100 AS top_share_percent
 FROM dates d LEFT JOIN tops t ON t.snapshot_date = d.snapshot_date"""
 
+PORTFOLIO_RISK = "WITH " + LIVE_CTE + ", " + HISTORY_CTE + """,
+prices AS (
+  SELECT upper(trim(symbol, ' \t\n\r')) AS symbol, coin_id, price_usd FROM live
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol, ' \t\n\r')) ORDER BY market_cap_rank NULLS LAST, coin_id, staging_id) = 1
+), held AS (
+  SELECT h.portfolio_id, p.coin_id, h.quantity::DOUBLE * p.price_usd::DOUBLE AS v,
+         p.price_usd IS NOT NULL AND p.coin_id IN (SELECT coin_id FROM obs) AS modelled
+  FROM portfolio_holdings h LEFT JOIN prices p ON p.symbol = upper(trim(h.coin_symbol, ' \t\n\r'))
+), days AS (
+  SELECT CAST(t.d AS DATE) AS d FROM generate_series((SELECT min(snapshot_date) + 1 FROM obs), (SELECT max(snapshot_date) FROM obs), INTERVAL 1 DAY) t(d)
+), moves AS (
+  SELECT d, coin_id, (SELECT arg_max(price_usd, snapshot_date) FROM obs o WHERE o.coin_id = c.coin_id AND o.snapshot_date <= d) AS now,
+         (SELECT arg_max(price_usd, snapshot_date) FROM obs o WHERE o.coin_id = c.coin_id AND o.snapshot_date < d) AS before
+  FROM days, (SELECT DISTINCT coin_id FROM held WHERE modelled) c
+), losses AS (
+  SELECT h.portfolio_id, d, -sum(CASE WHEN before <> 0 AND now <> before THEN v * (now::DOUBLE / before::DOUBLE - 1) ELSE 0 END) AS loss
+  FROM held h JOIN moves m ON m.coin_id = h.coin_id WHERE h.modelled GROUP BY h.portfolio_id, d
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY loss DESC, d) AS rn, count(*) OVER (PARTITION BY portfolio_id) // 20 + 1 AS k FROM losses
+)
+SELECT p.id AS portfolio_id, coalesce((SELECT sum(v) FROM held h WHERE h.portfolio_id = p.id AND modelled), 0) AS portfolio_value,
+       min(loss) AS value_at_risk, avg(loss) AS expected_shortfall, max(loss) AS worst_loss, arg_min(d, rn) AS worst_date,
+       (SELECT count(*) FROM held h WHERE h.portfolio_id = p.id AND modelled IS NOT TRUE) AS unmodelled_holdings
+FROM portfolios p LEFT JOIN ranked r ON r.portfolio_id = p.id AND rn <= k GROUP BY p.id"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "market_history": MARKET_HISTORY,
@@ -626,6 +651,7 @@ ORACLE_SQL = {
     "backfill_plan": BACKFILL_PLAN,
     "dim_date": DIM_DATE,
     "prune_intraday": PRUNE_INTRADAY,
+    "portfolio_risk": PORTFOLIO_RISK,
     "intraday_candles": INTRADAY_CANDLES,
     "repair_duplicates": REPAIR_DUPLICATES,
     "reconcile_facts": RECONCILE_FACTS,
