@@ -102,7 +102,9 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     asked = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("reader"), F.floor(F.col("n_chars") / 3).cast("int").alias("part"))
     handed = texts.join(asked.hint("shuffle_hash"), "doc_id").select(
         F.col("reader").alias("doc_id"), F.substring("text", F.lit(1), F.col("part")).alias("start"), spot_signatures(F.col("text")).alias("next_spots"))
-    handed = handed.groupBy("doc_id").agg(F.min(F.struct("start", "next_spots")).alias("next")).select("doc_id", "next.*")
+    # Written, so that the shuffled texts of this join are gone before the next one shuffles them again.
+    handed = scratch.save(handed.groupBy("doc_id").agg(F.min(F.struct("start", "next_spots")).alias("next")).select("doc_id", "next.*"), "handed")
+    release_shuffles(docs.sparkSession)
     third = F.floor(F.col("n_chars") / 3).cast("int")
     own = texts.withColumn("n_chars", F.length("text").cast("bigint")).join(handed.hint("shuffle_hash"), "doc_id")
     own = own.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("start", F.lit(1), third)))
