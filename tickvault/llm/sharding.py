@@ -31,8 +31,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, part_
     """One row per row of ``docs``: doc_id, size, tokens, text_crc32, shard and slot.
 
     Size is the text's UTF-8 bytes plus ``overhead``; tokens are words. Documents
-    of equal text stay in one shard, unless their group holds over an eighth of a
-    shard: such a group is split into slices below that. The items that hold over
+    of equal text stay in one shard, unless their group holds more than a whole
+    shard: such a group is split into slices of an eighth of one. The items that hold over
     1/256 of a shard (at most 512 per shard) are placed first; the rest is dealt to
     tasks of about ``part_items``, each of which fills its part of the room left.
     Slots number a shard's rows from 0 without gaps. A null text counts as an
@@ -51,9 +51,9 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, part_
     total = measured.agg(*[F.greatest(F.coalesce(F.sum(m), F.lit(0)), F.lit(1)).alias(m) for m in MEASURES]).first()
     whole = np.array([total[m] for m in MEASURES], float) / shards
 
-    # Groups over an eighth of a shard in any measure: at most 24 per shard.
+    # Groups over a whole shard in any measure: at most 3 per shard.
     share = F.greatest(*[F.col(m) / F.lit(float(w)) for m, w in zip(MEASURES, whole)])
-    large = measured.groupBy("text_key").agg(*sums).where(share > 0.125).select("text_key", F.ceil(share * 8).alias("slices"))
+    large = measured.groupBy("text_key").agg(*sums).where(share > 1).select("text_key", F.ceil(share * 8).alias("slices"))
     sliced = measured.join(F.broadcast(large), "text_key", "left").withColumn(
         "slice", F.coalesce(F.pmod(F.xxhash64("row"), F.col("slices")), F.lit(0))
     ).drop("slices")
