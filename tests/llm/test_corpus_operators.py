@@ -33,6 +33,21 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert few.count() == len(ODD) and sharding.shard_documents(odd.limit(0), 2).count() == 0
 
 
+def test_equal_texts_share_a_shard_up_to_its_size(spark):
+    rows = [(i, "same text " * 9 if i < 22 else f"own text {i} " * 9) for i in range(100)]  # most of one shard of 25 rows
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 4).toPandas()
+    assert got[got["doc_id"] < 22]["shard"].nunique() == 1
+    every = sharding.shard_documents(spark.createDataFrame([(i, "same") for i in range(100)], "doc_id bigint, text string"), 4).toPandas()
+    assert every["shard"].nunique() == 4
+
+
+def test_grades_read_text_without_spaces_to_its_end():
+    grader = quality.Grader(np.zeros(1 << 12), np.zeros(1))
+    start = "語" * 500
+    assert dict(zip(*grader.features(start))) != dict(zip(*grader.features(start + "###" * 200)))
+    assert max(map(len, grader.seen)) <= 64
+
+
 def test_water_filling_reshares_the_excess():
     target = mixing.water_fill(np.array([10.0, 100.0, 100.0]), np.array([3.0, 1.0, 2.0]), 150, 2.0)
     assert target.tolist() == pytest.approx([20, 130 / 3, 260 / 3])

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tickvault.llm.common import Scratch
 from tickvault.llm.labelled import labelled_sample
 
+LONGEST = 64  # characters of a token
 CLASSES = ((re.compile(r"[^\W\d_]+"), ""), (re.compile(r"\d+"), "0"))
 
 
 def shape(token: str) -> str:
     """How a token is written: upper case (A), capitalised (Aa), other letters (a), digits (0), and its other signs."""
-    token = token[:64]
     letters = "".join(c for c in token if c.isalpha())
     case = "" if not letters else "A" if letters.isupper() and len(letters) > 1 else "Aa" if letters[0].isupper() else "a"
     for pattern, sign in CLASSES:
@@ -52,6 +52,9 @@ class Grader:
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Buckets and their shares of the text's tokens."""
         tokens = text.split()
+        if tokens and len(max(tokens, key=len)) > LONGEST:
+            # Text without white space is read in pieces, all of it.
+            tokens = [t[i:i + LONGEST] for t in tokens for i in range(0, len(t), LONGEST)]
         if not tokens:
             return np.zeros(0, int), np.zeros(0)
         # Every distinct token is hashed once.
