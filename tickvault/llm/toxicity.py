@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.common import Scratch
@@ -148,6 +148,11 @@ def fit_chain(features: np.ndarray, toxic: np.ndarray, count: int, rounds: int =
     return theta[:count], float(theta[count + 1]), theta[-4:].reshape(2, 2)
 
 
+def stems(length: int) -> Column:
+    """The stems of one length of the column ``words``."""
+    return F.transform(F.filter("words", lambda w: F.length(w) >= length), lambda w: F.concat(F.substring(w, 1, length), F.lit("-")))
+
+
 def fit_tagger(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_units: int = 4096, windows: int = 4) -> Tagger:
     """Fit the field from document labels (doc_id, toxic) on at most ``max_rows`` labelled documents.
 
@@ -168,8 +173,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_u
         sequence.join(first, ["label", "low"]).withColumn("own", F.when(~copy, F.xxhash64("triples")))
         .groupBy("label", "low", "own").agg(F.array_distinct(F.max("words")).alias("words"))
     )
-    stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS]
-    counted = single.select("label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("unit")).groupBy("unit").agg(
+    counted = single.select("label", F.explode(F.array_distinct(F.concat("words", *map(stems, STEMS)))).alias("unit")).groupBy("unit").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     sizes = single.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
     if not sizes[0]:
