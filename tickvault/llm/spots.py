@@ -104,7 +104,8 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         F.col("reader").alias("doc_id"), F.substring("text", F.lit(1), F.col("part")).alias("start"), spot_signatures(F.col("text")).alias("next_spots"))
     handed = handed.groupBy("doc_id").agg(F.min(F.struct("start", "next_spots")).alias("next")).select("doc_id", "next.*")
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    own = texts.withColumn("n_chars", F.length("text").cast("bigint")).join(handed.hint("shuffle_hash"), "doc_id")
+    # Both joins take the same columns of the texts by doc_id, so Spark shuffles the texts once.
+    own = texts.join(handed.hint("shuffle_hash"), "doc_id").withColumn("n_chars", F.length("text").cast("bigint"))
     own = own.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("start", F.lit(1), third)))
     own = own.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), spot_signatures(F.col("text")).alias("spots"),
                      spot_signatures(F.col("edited")).alias("edited_spots"), "next_spots")
