@@ -26,6 +26,21 @@ def test_chart_last_duplicate_wins_and_bad_pairs_drop(spark):
     assert [(r.position, r.price, r.market_cap, r.volume) for r in rows] == [(0, 1.0, 6.0, 9.0), (3, 1.5, 6.0, 9.0)]
 
 
+def test_chart_work_grows_with_its_length(spark):
+    """Each pair meets the next one only; looking through the series for every pair takes minutes here."""
+    import json
+    import time
+    n = 20_000
+    series = [[1000 * i, i] for i in range(n)]
+    caps = [*series, [0, 7]]
+    df = landings(spark, [(PL.CHART, "x", json.dumps({"prices": series[-3:] + series[:1], "market_caps": caps, "total_volumes": series}))])
+    PL.parse_chart(landings(spark, [(PL.CHART, "x", '{"prices": [[1, 1]]}')])).orderBy("position").collect()  # Python workers start here
+    started = time.monotonic()
+    rows = PL.parse_chart(df).orderBy("position").collect()
+    assert [(r.price, r.market_cap, r.volume) for r in rows] == [(n - 3, n - 3, n - 3), (n - 2, n - 2, n - 2), (n - 1, n - 1, n - 1), (0, 7, 0)]
+    assert time.monotonic() - started < 30
+
+
 def test_snapshot_validation_reasons(spark):
     body = ('[{"id": "a", "symbol": "a", "name": "A", "current_price": -1},'
             ' {"id": "b", "symbol": "b", "name": "B", "current_price": 1, "market_cap_rank": 0},'
