@@ -68,6 +68,17 @@ def test_strict_json_and_numeric_strings(spark):
     assert len(staged) == 1 and str(staged[0].current_price).startswith("12.5")
 
 
+def test_exact_numbers_are_read_once_for_checks_and_values(spark):
+    """And only numbers, also as text, are numbers."""
+    values = ['1.5', '"2.5"', 'true', '"true"', '"NaN"', '"Infinity"', '1e999', '{"a": 1}', '[1]', 'null', '""', '-0']
+    body = ", ".join(f'{{"id": "c{i}", "symbol": "c", "name": "C", "current_price": 1, "market_cap": {v}}}' for i, v in enumerate(values))
+    checked = W.checked_elements(landings(spark, [(PL.MARKETS, None, f"[{body}]")]))
+    got = [None if r.market_cap is None else float(r.market_cap) for r in checked.orderBy("position").collect()]
+    assert got == [1.5, 2.5, *[None] * 9, 0.0]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.market_cap, DecimalType(38,8)") == 1
+
+
 def test_repeated_payload_is_staged_once(spark):
     good = '[{"id": "a", "symbol": "a", "name": "A", "current_price": 1}]'
     df = landings(spark, [(PL.MARKETS, None, good), (PL.MARKETS, None, good)])
