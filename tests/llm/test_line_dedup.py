@@ -38,6 +38,24 @@ def test_matches_all_pairs(spark):
     assert sum(map(len, got.values())) < sum(len(t) for _, t in rows)
 
 
+def test_frequent_rare_words(spark, monkeypatch):
+    """Lines whose rare words many lines hold are settled by a first guess; the result stays that of all pairs."""
+    monkeypatch.setattr(line_dedup, "FREQUENT", 3)
+    rng = random.Random(5)
+    bases = [[f"b{i}w{j}" for j in range(size)] for i, size in enumerate((9, 12, 30, 31))]
+    rows = []
+    for i in range(80):
+        lines = []
+        for _ in range(3):
+            line = list(rng.choice(bases))
+            for _ in range(rng.randrange(4)):
+                line[rng.randrange(len(line))] = f"x{rng.randrange(60)}"
+            lines.append(" ".join(line[rng.randrange(3):]))
+        rows.append((i, "\n".join(lines)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()} == plain(rows)
+
+
 def test_odd_rows(spark):
     line = "one two three four five six"
     rows = [(None, line, 1), (1, None, 2), (2, "", 3), (3, f"{line}\n\nshort\n{line}", 4), (4, f"short\n{line} ", 5), (5, line, 6), (5, line, 6)]

@@ -1,8 +1,8 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. Two sets with Jaccard similarity of at least t and
-n words in one of them share a word among its rarest ``n - ceil(t n) + 1``, so only
-these are joined. Everything runs as DataFrame expressions.
+n words in one of them share a word among its rarest ``n - ceil(t n) + 1``, and in the
+shorter one among its rarest ``n - ceil(2 t n / (1 + t)) + 1``, so only these are joined. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,53 +16,51 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.common import Scratch, free_names, release_shuffles
 
-BUCKETS = 1 << 18
+COUNTERS = 4  # counts in a row of the frequency table, so that its keys stay few enough to be summed up fast
+BUCKETS = COUNTERS << 16
 WORDS = 2  # 64-bit numbers that mark a line's words: enough to tell lines of a hundred words apart
 SHARES = 4  # shares of all words that are joined one after the other
+FREQUENT = 256  # so many lines with the same rare word are compared with each other without a first guess
 
 
-def _bucket(key: Column) -> Column:
-    return key.bitwiseAND(BUCKETS - 1)
+def rarity(docs: DataFrame) -> Column:
+    """An array with a number from 0 to 63 for each hash bucket of words, in the top bits: the logarithm of its count.
 
-
-def _hash(word: Column) -> Column:
-    """57 bits of a word's hash."""
-    return F.shiftrightunsigned(F.xxhash64(word), 7)
-
-
-def rarity(docs: DataFrame) -> bytes:
-    """One byte for each hash bucket of words: four times the binary logarithm of its count, at most 63.
-
-    Every word of the corpus is counted; the table has ``BUCKETS`` bytes whatever its size.
+    Every word of the corpus is counted; the table has ``BUCKETS`` entries whatever its size.
     """
     words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word <> ''")
-    counts = words.groupBy(_bucket(_hash(F.col("word"))).alias("bucket")).count().toPandas()
-    table = np.zeros(BUCKETS, np.uint8)
-    top = np.log2(max(2, counts["count"].max())) if len(counts) else 1.0
-    table[counts["bucket"].to_numpy(int)] = np.log2(counts["count"].to_numpy(float)) * (63 / top)
-    return table.tobytes()
+    bucket = F.xxhash64("word").bitwiseAND(BUCKETS - 1)
+    counted = words.select((bucket.bitwiseAND(BUCKETS // COUNTERS - 1)).alias("row"), F.shiftright(bucket, 16).alias("counter")).groupBy("row").agg(
+        *[F.count_if(F.col("counter") == i).alias(f"count{i}") for i in range(COUNTERS)]).toPandas()
+    counts = np.ones((COUNTERS, BUCKETS // COUNTERS))
+    for i in range(COUNTERS):
+        counts[i, counted["row"].to_numpy(int)] = np.maximum(1, counted[f"count{i}"].to_numpy(float))
+    ranks = (np.log2(counts) * (63 / np.log2(max(2, counts.max())))).astype(int).ravel()
+    return F.split(F.lit(",".join(map(str, ranks.tolist()))), ",").cast("array<tinyint>")
+
 
+def word_hashes(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
-def word_keys(line: Column, ranks: bytes) -> Column:
-    """A line's distinct words as sorted numbers, rarest first; equal numbers mean equal words."""
-    table = F.lit(ranks)
 
+def rarest_first(hashes: Column, ranks: Column) -> Column:
+    """Sorted numbers of the words with these hashes: the rank in 6 bits, then 57 bits of the hash."""
     def ranked(key: Column) -> Column:
-        rank = F.ascii(F.substring(table, _bucket(key).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("bigint"), 57).bitwiseOR(key)
+        rank = F.coalesce(F.get(ranks, key.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0).cast("tinyint"))
+        return F.shiftleft(rank.cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned(key, 7))
 
-    return F.sort_array(F.transform(F.transform(distinct_words(line), _hash), ranked))
+    return F.sort_array(F.transform(hashes, ranked))
 
 
 def bits(number: int) -> Column:
-    """One of ``WORDS`` 64-bit numbers in which each of the line's ``keys`` sets a bit by its hash."""
-    one = F.lit(1).cast("bigint")
+    """One of ``WORDS`` 64-bit numbers in which each of the line's ``hashes`` that belongs to it flips a bit."""
+    def flip(found: Column, key: Column) -> Column:
+        own = (key if number else F.bitwise_not(key)).bitwiseAND(1)
+        return found.bitwiseXOR(F.call_function("shiftleft", own, F.hash(key)))
 
-    def add(found: Column, key: Column) -> Column:
-        here = F.shiftright(key, 6).bitwiseAND(WORDS - 1) == number
-        return F.when(here, found.bitwiseOR(F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int")))).otherwise(found)
-
-    return F.aggregate("keys", F.lit(0).cast("bigint"), add)
+    return F.aggregate("hashes", F.lit(0).cast("bigint"), flip)
 
 
 def distinct_words(line: Column) -> Column:
@@ -90,9 +88,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rare = F.slice("keys", 1, F.col("n") - F.ceil(F.col("n") * threshold - 1e-9).cast("int") + 1)
     lines = step(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-        .select("doc_id", "line", word_keys(F.col("words"), ranks).alias("keys"))
-        .withColumn("n", F.size("keys"))
-        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), *[bits(i).alias(f"bits{i}") for i in range(WORDS)], rare.alias("rare")), "lines").where("n > 0")
+        .select("doc_id", "line", word_hashes(F.col("words")).alias("hashes"))
+        .select("doc_id", "line", F.size("hashes").alias("n"), rarest_first(F.col("hashes"), ranks).alias("keys"), *[bits(i).alias(f"bits{i}") for i in range(WORDS)])
+        .select("doc_id", "line", "n", F.xxhash64("keys").alias("same"), *[f"bits{i}" for i in range(WORDS)], rare.alias("rare")), "lines").where("n > 0")
 
     place = F.struct("doc_id", "line")
     equal = step(lines.groupBy("same", "n", "bits0").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
@@ -105,35 +103,54 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     scratch.drop("lines")
     scratch.drop("equal")
 
+    # The shorter of two similar lines has a common word among so many of its rarest words, the longer one among all in "rare".
+    rarest = F.col("n") - F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-9).cast("int") + 1
+
     def posted(rows: DataFrame, share: int) -> DataFrame:
         """A row for each rare word of each line, for one of ``SHARES`` shares of all words."""
         return rows.select(*[c for c in rows.columns if c != "rare"], F.posexplode("rare").alias("at", "word")).where(
             F.shiftright("word", 24).bitwiseAND(SHARES - 1) == share)
 
-    def alike(a: str, b: str) -> Column:
-        """Whether line ``b`` is earlier than ``a`` and may be similar, given a common word at their places ``at``."""
-        def of(side: str, name: str) -> Column:
-            return F.col(f"{side}.{name}")
+    def of(side: str, name: str) -> Column:
+        return F.col(f"{side}.{name}")
 
+    def before(a: str, b: str, *names: str) -> Column:
+        """Whether the columns ``names`` of ``a``, in this order, are less than those of ``b``."""
+        first, *rest = names
+        less = of(a, first) < of(b, first)
+        return less | ((of(a, first) == of(b, first)) & before(a, b, *rest)) if rest else less
+
+    def alike(a: str, b: str) -> Column:
+        """Whether lines ``a`` and ``b`` may be similar, given a common word at their places ``at``."""
         total = of(a, "n") + of(b, "n")
         overlap = threshold / (1 + threshold) * total - 1e-9  # words that similar lines share at least
         apart = sum((F.bit_count(of(a, f"bits{i}").bitwiseXOR(of(b, f"bits{i}"))) for i in range(WORDS)), F.lit(0))
         return (
-            ((of(b, "doc_id") < of(a, "doc_id")) | ((of(b, "doc_id") == of(a, "doc_id")) & (of(b, "line") < of(a, "line"))))
-            # Length, position, and words found in one line only (by their hash modulo the bits).
-            & (F.least(of(a, "n"), of(b, "n")) >= threshold * F.greatest(of(a, "n"), of(b, "n")) - 1e-9)
+            # Length, position, and words found in one line only (by the bits that they flip).
+            (F.least(of(a, "n"), of(b, "n")) >= threshold * F.greatest(of(a, "n"), of(b, "n")) - 1e-9)
             & (F.least(of(a, "n") - of(a, "at"), of(b, "n") - of(b, "at")) >= overlap)
             & (apart <= total - 2 * overlap)
         )
 
-    later, earlier = F.struct("a.doc_id", "a.line").alias("later"), F.struct("b.doc_id", "b.line").alias("earlier")
+    a, b = F.struct("a.doc_id", "a.line"), F.struct("b.doc_id", "b.line")
 
     def guess(share: int) -> DataFrame:
-        """Lines with the first line of each length that has the same rare word."""
-        rows = posted(single, share)
+        """Lines with the first line of each length that has the same frequent word among its rare ones."""
+        rows = step(posted(single, share).join(frequent, "word"), f"frequent-{share}")
         head = F.min(F.struct("doc_id", "line", "at", *[f"bits{i}" for i in range(WORDS)])).alias("head")
         heads = rows.groupBy("word", "n").agg(head).select("word", "n", "head.*")
-        return rows.alias("a").join(heads.alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier)
+        return rows.alias("a").join(heads.alias("b"), (of("a", "word") == of("b", "word")) & before("b", "a", "doc_id", "line") & alike("a", "b")).select(
+            a.alias("later"), b.alias("earlier"))
+
+    def compare(share: int) -> DataFrame:
+        """Open lines with every earlier line that may be similar."""
+        rows = posted(judged, share)
+        short = rows.where(F.col("at") < rarest)
+        swapped = before("a", "b", "doc_id", "line")
+        return rows.alias("a").join(
+            short.alias("b"), (of("a", "word") == of("b", "word")) & before("b", "a", "n", "doc_id", "line") & alike("a", "b")
+            & F.when(swapped, of("b", "open")).otherwise(of("a", "open"))
+        ).select(F.when(swapped, b).otherwise(a).alias("later"), F.when(swapped, a).otherwise(b).alias("earlier"))
 
     def similar(pairs_of: Callable[[int], DataFrame], name: str, read: tuple[str, ...] = ()) -> DataFrame:
         """The later lines of all pairs (later, earlier) whose whole word sets are similar.
@@ -160,14 +177,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             scratch.drop(done)
         return found
 
-    # Most lines with a match are similar to one of the first lines with the same rare word.
-    # This settles large groups of near copies with a number of pairs that grows with the lines, not their square.
-    matched = similar(guess, "matched")
-    # The others are compared with every earlier line that may be similar.
-    open_lines = step(single.join(matched, ["doc_id", "line"], "left_anti"), "open")
-    others = similar(lambda share: posted(open_lines, share).alias("a").join(
-        posted(single, share).alias("b"), (F.col("a.word") == F.col("b.word")) & alike("a", "b")).select(later, earlier), "others", ("single", "open"))
-    return step(copies.union(matched).union(others).distinct(), "removed")
+    # Most lines in large groups of near copies are similar to one of the first lines with the same rare word.
+    # This settles the groups with a number of pairs that grows with the lines, not their square.
+    held = single.select(F.explode(F.slice("rare", F.lit(1), rarest)).alias("word")).groupBy("word").count()
+    frequent = step(held.where(F.col("count") > FREQUENT).select("word"), "frequent")
+    removed, judged, read = copies, single.withColumn("open", F.lit(True)), "single"
+    if not frequent.isEmpty():
+        matched = similar(guess, "matched", tuple(f"frequent-{share}" for share in range(SHARES)))
+        removed = copies.union(matched)
+        settled = matched.withColumn("settled", F.lit(True))
+        judged = step(single.join(settled, ["doc_id", "line"], "left").withColumn("open", F.col("settled").isNull()).drop("settled"), "judged")
+        scratch.drop("single")
+        read = "judged"
+    return step(removed.union(similar(compare, "others", (read,))).distinct(), "removed")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
